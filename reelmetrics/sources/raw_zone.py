@@ -129,3 +129,20 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Store rejected documents by run date; rewriting a date replaces only that date."""
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("execution_date").parquet(path))
+
+
+def write_raw_zone(envelopes: DataFrame, root: str) -> None:
+    """Land envelopes as JSON Lines objects under `root/execution_date=D/`.
+
+    `envelopes` has execution_date and envelope (one-line JSON text). Writes append new
+    objects and never delete: a rerun's envelopes sit next to the earlier ones and win by
+    their newer ingestion time when read.
+    """
+    (envelopes.select("execution_date", F.col("envelope").alias("value"))
+     .write.mode("append").partitionBy("execution_date").text(root))
+
+
+def one_line(doc: Column) -> Column:
+    """A JSON document on one line. Line breaks can only occur between tokens of valid
+    JSON (inside strings they are escaped), so replacing them keeps the content."""
+    return F.regexp_replace(doc, r"[\r\n]+", " ")
