@@ -35,8 +35,8 @@ def list_raw_zone_files(spark: SparkSession, root: str) -> DataFrame:
     The object key is the file path; last_modified and size come from file metadata and
     the etag is the MD5 of the body, as object stores report it for single-part writes.
     """
-    df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-          .text(root).select("value", "_metadata"))
+    df = (spark.read.option("recursiveFileLookup", True)
+          .text(root, wholetext=True).select("value", "_metadata"))
     return df.select(
         F.col("_metadata.file_path").alias("object_key"),
         F.col("_metadata.file_modification_time").alias("last_modified"),
