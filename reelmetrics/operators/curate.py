@@ -39,8 +39,10 @@ def project_dim_media(latest: DataFrame, load_ts: dt.datetime | str | Column) ->
     )
 
 
-def project_fact_engagement(latest: DataFrame, load_ts: dt.datetime | str | Column) -> DataFrame:
-    """Engagement fact rows (10 columns): statistics copied and renamed, never computed."""
+def project_fact_engagement(latest: DataFrame, load_ts: dt.datetime | str | Column,
+                            keep: tuple[str, ...] = ()) -> DataFrame:
+    """Engagement fact rows (10 columns): statistics copied and renamed, never computed.
+    Columns named in `keep` are carried along after them."""
     return latest.select(
         F.col("media_id"),
         F.col("name").alias("media_name"),
@@ -52,6 +54,7 @@ def project_fact_engagement(latest: DataFrame, load_ts: dt.datetime | str | Colu
         F.col("visitors").alias("unique_visitors"),
         _ts(load_ts).alias("load_timestamp"),
         F.col("execution_date"),
+        *keep,
     )
 
 

@@ -116,3 +116,15 @@ RUN_STATUS_SCHEMA = T.StructType([
     T.StructField("end_time", T.StringType()),
     T.StructField("duration_seconds", T.DoubleType()),
 ])
+
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+          "double": T.DoubleType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType()}
+
+
+def struct_of(spec: str) -> T.StructType:
+    """A flat StructType from 'name type, name type, ...' without needing a session."""
+    fields = []
+    for part in spec.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _TYPES[typ]))
+    return T.StructType(fields)

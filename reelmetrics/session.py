@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Run dates are text everywhere; partition folders must not turn them into dates.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 
