@@ -256,3 +256,470 @@ UNION ALL SELECT media_id, 'negative_value' FROM fact
 UNION ALL SELECT media_id, 'missing_measures' FROM fact
   WHERE page_loads IS NULL AND plays IS NULL AND play_rate IS NULL AND hours_watched IS NULL
     AND engagement_pct IS NULL AND unique_visitors IS NULL"""
+
+# --- across run dates ----------------------------------------------------------------
+
+DAILY_PLAY_DELTAS = f"""WITH {CURATED_ALL},
+w AS (
+  SELECT media_id, execution_date,
+    lag(execution_date) OVER (PARTITION BY media_id ORDER BY execution_date) AS prev_execution_date,
+    plays - lag(plays) OVER (PARTITION BY media_id ORDER BY execution_date) AS plays_delta,
+    page_loads - lag(page_loads) OVER (PARTITION BY media_id ORDER BY execution_date) AS page_loads_delta,
+    hours_watched - lag(hours_watched) OVER (PARTITION BY media_id ORDER BY execution_date)
+      AS hours_watched_delta
+  FROM fact)
+SELECT * FROM w WHERE prev_execution_date IS NOT NULL"""
+
+PLAYS_BY_EXECUTION_DATE = f"""WITH {CURATED_ALL}
+SELECT execution_date, count(*) AS media, CAST(coalesce(sum(plays), 0) AS BIGINT) AS total_plays,
+       CAST(coalesce(sum(page_loads), 0) AS BIGINT) AS total_page_loads,
+       CAST(coalesce(sum(unique_visitors), 0) AS BIGINT) AS total_visitors,
+       coalesce(sum(hours_watched), 0.0) AS total_hours_watched,
+       coalesce(avg(engagement_pct), 0.0) AS avg_engagement
+FROM fact GROUP BY execution_date"""
+
+NEW_MEDIA_BY_DATE = f"""WITH {RAW_ENVELOPES},
+pairs AS (SELECT DISTINCT execution_date, media_id FROM envelopes),
+firsts AS (SELECT media_id, min(execution_date) AS first_seen FROM pairs GROUP BY media_id)
+SELECT p.execution_date,
+       (SELECT count(*) FROM firsts f WHERE f.first_seen = p.execution_date) AS new_media,
+       count(*) AS present
+FROM pairs p GROUP BY p.execution_date"""
+
+REMOVED_MEDIA_BY_DATE = f"""WITH {RAW_ENVELOPES},
+dates AS (SELECT DISTINCT execution_date FROM latest),
+steps AS (SELECT lag(execution_date) OVER (ORDER BY execution_date) AS prev_date, execution_date
+          FROM dates)
+SELECT s.execution_date, l.media_id, l.name AS last_title
+FROM steps s JOIN latest l ON l.execution_date = s.prev_date
+WHERE NOT EXISTS (SELECT 1 FROM latest n
+                  WHERE n.execution_date = s.execution_date AND n.media_id = l.media_id)"""
+
+TITLE_CHANGES = f"""WITH {CURATED_ALL},
+w AS (SELECT media_id, execution_date, title AS new_title,
+        lag(title) OVER (PARTITION BY media_id ORDER BY execution_date) AS old_title,
+        lag(execution_date) OVER (PARTITION BY media_id ORDER BY execution_date) AS prev
+      FROM dim)
+SELECT media_id, execution_date, old_title, new_title FROM w
+WHERE prev IS NOT NULL AND new_title IS DISTINCT FROM old_title"""
+
+STATUS_TRANSITIONS = f"""WITH {CURATED_ALL},
+w AS (SELECT media_id, status AS to_status,
+        lag(status) OVER (PARTITION BY media_id ORDER BY execution_date) AS from_status,
+        lag(execution_date) OVER (PARTITION BY media_id ORDER BY execution_date) AS prev
+      FROM dim)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT media_id) AS media
+FROM w WHERE prev IS NOT NULL AND from_status IS DISTINCT FROM to_status
+GROUP BY from_status, to_status"""
+
+COUNTER_REGRESSIONS = f"""WITH {CURATED_ALL},
+w AS (SELECT media_id, execution_date,
+        CAST(page_loads AS DOUBLE) AS page_loads, CAST(plays AS DOUBLE) AS plays,
+        CAST(unique_visitors AS DOUBLE) AS unique_visitors, hours_watched,
+        lag(CAST(page_loads AS DOUBLE)) OVER m AS p_page_loads,
+        lag(CAST(plays AS DOUBLE)) OVER m AS p_plays,
+        lag(CAST(unique_visitors AS DOUBLE)) OVER m AS p_unique_visitors,
+        lag(hours_watched) OVER m AS p_hours_watched
+      FROM fact WINDOW m AS (PARTITION BY media_id ORDER BY execution_date))
+SELECT media_id, execution_date, 'page_loads' AS counter, p_page_loads AS previous,
+       page_loads AS current FROM w WHERE page_loads < p_page_loads
+UNION ALL SELECT media_id, execution_date, 'plays', p_plays, plays FROM w WHERE plays < p_plays
+UNION ALL SELECT media_id, execution_date, 'unique_visitors', p_unique_visitors, unique_visitors
+  FROM w WHERE unique_visitors < p_unique_visitors
+UNION ALL SELECT media_id, execution_date, 'hours_watched', p_hours_watched, hours_watched
+  FROM w WHERE hours_watched < p_hours_watched"""
+
+PLAY_ANOMALY_DAYS = f"""WITH {CURATED_ALL},
+d AS (SELECT media_id, execution_date,
+        plays - lag(plays) OVER (PARTITION BY media_id ORDER BY execution_date) AS plays_delta,
+        lag(execution_date) OVER (PARTITION BY media_id ORDER BY execution_date) AS prev
+      FROM fact),
+k AS (SELECT * FROM d WHERE prev IS NOT NULL AND plays_delta IS NOT NULL),
+s AS (SELECT *, count(*) OVER (PARTITION BY media_id) AS n,
+        avg(plays_delta) OVER (PARTITION BY media_id) AS mean_delta,
+        stddev_samp(plays_delta) OVER (PARTITION BY media_id) AS stddev_delta FROM k)
+SELECT media_id, execution_date, plays_delta, mean_delta, stddev_delta FROM s
+WHERE n >= 5 AND stddev_delta > 0 AND abs(plays_delta - mean_delta) > 2.5 * stddev_delta"""
+
+SNAPSHOTS_IN_DATE_RANGE = f"""WITH {CURATED_ALL}
+SELECT {FACT_COLS} FROM fact, last_date
+WHERE CAST(execution_date AS DATE) BETWEEN CAST(d AS DATE) - INTERVAL 6 DAY AND CAST(d AS DATE)"""
+
+MEDIA_ENGAGEMENT_JOIN = f"""WITH {CURATED_ALL}
+SELECT d.execution_date, d.media_id, d.title, d.media_type, d.project_id, d.project_name,
+       f.page_loads, f.plays, f.unique_visitors, f.engagement_pct, f.hours_watched
+FROM dim d JOIN fact f ON d.media_id = f.media_id AND d.execution_date = f.execution_date"""
+
+MEDIA_ENGAGEMENT_JOIN_BY_ID = f"""WITH {CURATED_ALL}
+SELECT d.media_id, d.execution_date AS dim_execution_date, f.execution_date AS fact_execution_date,
+       d.title, f.plays
+FROM dim d JOIN fact f ON d.media_id = f.media_id"""
+
+TOTAL_PLAYS_ALL_DATES = (f"WITH {CURATED_ALL}\n"
+                         "SELECT CAST(coalesce(sum(plays), 0) AS BIGINT) AS total_plays FROM fact")
+
+_CURRENT_ATTRS = """title, hashed_id, description, created_at, updated_at, duration_seconds,
+  media_type, status, archived, project_id, project_name"""
+
+MEDIA_CURRENT_UPSERT = f"""WITH {CURATED_ALL},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY media_id ORDER BY execution_date DESC) AS rn,
+             min(execution_date) OVER (PARTITION BY media_id) AS first_seen,
+             max(execution_date) OVER (PARTITION BY media_id) AS last_seen FROM dim)
+SELECT media_id, {_CURRENT_ATTRS}, first_seen, last_seen FROM ranked WHERE rn = 1"""
+
+_TRACKED = ["title", "description", "media_type", "status", "archived", "duration_seconds",
+            "project_id", "project_name"]
+
+MEDIA_DIMENSION_HISTORY = f"""WITH {CURATED_ALL},
+w AS (SELECT *, lag(execution_date) OVER m AS p_date,
+        {", ".join(f"lag({c}) OVER m AS p_{c}" for c in _TRACKED)}
+      FROM dim WINDOW m AS (PARTITION BY media_id ORDER BY execution_date)),
+s AS (SELECT *, CASE WHEN p_date IS NULL OR {" OR ".join(f"{c} IS DISTINCT FROM p_{c}" for c in _TRACKED)}
+                THEN 1 ELSE 0 END AS starts FROM w),
+v AS (SELECT *, CAST(sum(starts) OVER (PARTITION BY media_id ORDER BY execution_date
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS version FROM s),
+g AS (SELECT media_id, version, min(execution_date) AS valid_from, max(execution_date) AS last_seen,
+        {", ".join(f"any_value({c}) AS {c}" for c in _TRACKED)}
+      FROM v GROUP BY media_id, version),
+h AS (SELECT *, lead(valid_from) OVER (PARTITION BY media_id ORDER BY version) AS valid_to FROM g)
+SELECT media_id, version, valid_from, valid_to, last_seen, {", ".join(_TRACKED)},
+       valid_to IS NULL AND last_seen = (SELECT max(last_seen) FROM h) AS is_current
+FROM h"""
+
+# --- raw zone health -----------------------------------------------------------------
+
+RAW_ZONE_INVENTORY = f"""WITH {RAW_DOCUMENTS},
+per_object AS (
+  SELECT NULLIF(regexp_extract(object_key, 'execution_date=([^/]*)/', 1), '') AS execution_date,
+         count(*) AS objects, CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS bytes,
+         count(*) FILTER (WHERE NOT suffix(object_key, '.json')) AS line_objects
+  FROM objects GROUP BY 1),
+per_doc AS (
+  SELECT execution_date, count(*) AS documents,
+         count(*) FILTER (WHERE reason IS NULL) AS valid_envelopes,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_documents,
+         count(DISTINCT CASE WHEN reason IS NULL
+                             THEN TRY_CAST(json_extract_string(js, '$.media_id') AS BIGINT) END)
+           AS distinct_media
+  FROM classified GROUP BY execution_date)
+SELECT o.execution_date, o.objects, o.bytes, o.line_objects,
+       coalesce(d.documents, 0) AS documents, coalesce(d.valid_envelopes, 0) AS valid_envelopes,
+       coalesce(d.rejected_documents, 0) AS rejected_documents,
+       coalesce(d.distinct_media, 0) AS distinct_media,
+       coalesce(d.valid_envelopes, 0) - coalesce(d.distinct_media, 0) AS duplicate_envelopes
+FROM per_object o LEFT JOIN per_doc d USING (execution_date)"""
+
+RAW_ZONE_DUPLICATES = f"""WITH {RAW_ENVELOPES},
+g AS (SELECT execution_date, media_id, count(*) AS copies,
+        min(ingestion_ts) AS first_ingestion_ts, max(ingestion_ts) AS last_ingestion_ts,
+        count(DISTINCT to_json(struct_pack(name, info_id, hashed_id, info_name, description,
+          media_type, status, archived, duration, created, updated, project_id, project_name,
+          project_hashed_id, load_count, play_count, play_rate, hours_watched, engagement,
+          visitors))) > 1 AS differing
+      FROM envelopes GROUP BY execution_date, media_id HAVING count(*) > 1),
+k AS (SELECT execution_date, media_id, object_key AS kept_object_key,
+        line_number AS kept_line_number FROM latest)
+SELECT g.execution_date, g.media_id, g.copies, k.kept_object_key, k.kept_line_number,
+       g.first_ingestion_ts, g.last_ingestion_ts, g.differing
+FROM g JOIN k USING (execution_date, media_id)"""
+
+LATE_LANDED_OBJECTS = f"""WITH {RAW_DOCUMENTS},
+o AS (SELECT object_key,
+        NULLIF(regexp_extract(object_key, 'execution_date=([^/]*)/', 1), '') AS execution_date,
+        CAST(last_modified AS TIMESTAMP) AS last_modified FROM objects),
+late AS (SELECT *, CAST(datediff('day', CAST(execution_date AS DATE), CAST(last_modified AS DATE))
+           AS INTEGER) AS days_late FROM o
+         WHERE CAST(last_modified AS DATE) > CAST(execution_date AS DATE)),
+env AS (SELECT object_key, count(*) FILTER (WHERE reason IS NULL) AS envelopes
+        FROM classified GROUP BY object_key)
+SELECT l.object_key, l.execution_date, l.last_modified, l.days_late,
+       coalesce(e.envelopes, 0) AS envelopes
+FROM late l LEFT JOIN env e USING (object_key)"""
+
+
+def _drift_sql() -> str:
+    from reelmetrics.schemas import DECLARED_KEYS
+    parts = []
+    for level, declared in DECLARED_KEYS.items():
+        path = "$" if level == "" else "$." + level
+        prefix = "" if level == "" else level + "."
+        names = ", ".join(f"'{k}'" for k in sorted(declared))
+        parts.append(
+            f"SELECT execution_date, '{prefix}' || k AS field FROM "
+            f"(SELECT execution_date, unnest(json_keys(js, '{path}')) AS k FROM classified "
+            f"WHERE reason IS NULL AND json_type(js, '{path}') = 'OBJECT') WHERE k NOT IN ({names})")
+    body = "\nUNION ALL\n".join(parts)
+    return (f"WITH {RAW_DOCUMENTS},\nf AS ({body})\n"
+            "SELECT execution_date, field, count(*) AS documents FROM f GROUP BY ALL")
+
+
+SCHEMA_DRIFT_FIELDS = _drift_sql()
+
+_JSON_OK = {
+    "integer": "IN ('BIGINT', 'UBIGINT')",
+    "number": "IN ('BIGINT', 'UBIGINT', 'DOUBLE')",
+    "string": "= 'VARCHAR'",
+    "boolean": "= 'BOOLEAN'",
+    "object": "= 'OBJECT'",
+}
+
+
+def _mismatch_sql() -> str:
+    from reelmetrics.schemas import DECLARED_KEYS
+    parts = []
+    for level, declared in DECLARED_KEYS.items():
+        prefix = "" if level == "" else level + "."
+        for key, kind in declared.items():
+            path = "$." + prefix + key
+            parts.append(
+                f"SELECT execution_date, '{prefix}{key}' AS field FROM classified "
+                f"WHERE js IS NOT NULL AND json_type(js) = 'OBJECT' "
+                f"AND json_type(js, '{path}') IS NOT NULL AND json_type(js, '{path}') <> 'NULL' "
+                f"AND NOT (json_type(js, '{path}') {_JSON_OK[kind]})")
+    body = "\nUNION ALL\n".join(parts)
+    return (f"WITH {RAW_DOCUMENTS},\nf AS ({body})\n"
+            "SELECT execution_date, field, count(*) AS documents FROM f GROUP BY ALL")
+
+
+RAW_TYPE_MISMATCHES = _mismatch_sql()
+
+LOG_VS_RAW_RECONCILIATION = f"""WITH {RAW_ENVELOPES},
+logged AS (SELECT DISTINCT execution_date, media_id FROM ingest_log
+           WHERE level = 'INFO' AND starts_with(message, 'Processing: ') AND media_id IS NOT NULL),
+landed AS (SELECT DISTINCT execution_date, media_id FROM envelopes),
+dates AS (SELECT DISTINCT execution_date FROM ingest_log
+          INTERSECT
+          SELECT DISTINCT NULLIF(regexp_extract(object_key, 'execution_date=([^/]*)/', 1), '')
+          FROM raw_objects),
+both_sides AS (
+  SELECT coalesce(l.execution_date, r.execution_date) AS execution_date,
+         coalesce(l.media_id, r.media_id) AS media_id,
+         l.media_id IS NOT NULL AS in_log, r.media_id IS NOT NULL AS in_raw
+  FROM logged l FULL OUTER JOIN landed r
+    ON l.execution_date = r.execution_date AND l.media_id = r.media_id)
+SELECT * FROM both_sides
+WHERE execution_date IN (SELECT execution_date FROM dates) AND NOT (in_log AND in_raw)"""
+
+# --- ingest side ---------------------------------------------------------------------
+
+CATALOG_RESPONSES = """
+responses AS (
+  SELECT *, http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' AS usable
+  FROM catalog_pages
+),
+date_ok AS (
+  SELECT execution_date, bool_and(page_ok) AS ok FROM (
+    SELECT execution_date, page_number, bool_or(usable) AS page_ok FROM responses
+    GROUP BY ALL) GROUP BY ALL
+),
+chosen AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY execution_date, page_number
+                                 ORDER BY requested_at DESC, page_id DESC) AS rn
+    FROM responses WHERE usable) WHERE rn = 1
+),
+items AS (
+  SELECT c.execution_date, c.page_number, CAST(u.i - 1 AS INTEGER) AS position,
+         json_extract(c.body, '$[' || (u.i - 1) || ']') AS js
+  FROM chosen c JOIN date_ok o USING (execution_date),
+       LATERAL (SELECT generate_series AS i
+                FROM generate_series(1, CAST(json_array_length(c.body) AS BIGINT))) u
+  WHERE o.ok
+),
+catalog_items AS (
+  SELECT execution_date, page_number, position,
+""" 
+
+
+def _catalog_items_sql() -> str:
+    from reelmetrics.schemas import CATALOG_FIELDS
+    cols = [f"{_KIND[kind](path)} AS {name}" for path, name, kind in CATALOG_FIELDS]
+    cols.insert(2, "json_type(js, '$.name') IS NOT NULL AS name_present")
+    return (CATALOG_RESPONSES + "    " + ",\n    ".join(cols) +
+            "\n  FROM items WHERE json_type(js) = 'OBJECT'\n)")
+
+
+CATALOG_ITEMS = _catalog_items_sql()
+
+READ_CATALOG_ITEMS = f"WITH {CATALOG_ITEMS}\nSELECT * FROM catalog_items"
+
+DEFAULT_MEDIA_IDENTITY = f"""WITH {CATALOG_ITEMS}
+SELECT execution_date, page_number, position, id AS media_id,
+       CASE WHEN NOT name_present THEN 'unknown' ELSE name END AS name,
+       id IS NOT NULL AS usable
+FROM catalog_items"""
+
+CATALOG_PAGE_HEALTH = f"""WITH {CATALOG_RESPONSES.rsplit(',', 1)[0].rsplit('catalog_items AS', 1)[0].rstrip().rstrip(',')}
+SELECT r.execution_date, r.page_number, count(*) AS attempts,
+       count(*) FILTER (WHERE NOT r.usable) AS failed_attempts, bool_or(r.usable) AS usable,
+       CAST(any_value(c.n) AS BIGINT) AS items, count(*) > 1 AS retried
+FROM responses r LEFT JOIN (SELECT execution_date, page_number, json_array_length(body) AS n
+                            FROM chosen) c USING (execution_date, page_number)
+GROUP BY r.execution_date, r.page_number"""
+
+STATS_LOOKUPS = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY execution_date, media_id
+                               ORDER BY requested_at DESC, request_id DESC) AS rn_all,
+         row_number() OVER (PARTITION BY execution_date, media_id
+                            ORDER BY (http_status = 200) DESC NULLS LAST, requested_at DESC,
+                                     request_id DESC) AS rn_200,
+         row_number() OVER (PARTITION BY execution_date, media_id
+                            ORDER BY (http_status IS NOT NULL) DESC, requested_at DESC,
+                                     request_id DESC) AS rn_known
+  FROM stats_responses
+),
+lookups AS (
+  SELECT execution_date, media_id, count(*) AS attempts,
+         bool_or(http_status = 200) AS has_200,
+         count(http_status) = 0 AS all_timeout,
+         any_value(CASE WHEN rn_200 = 1 AND http_status = 200 THEN body END) AS chosen_body,
+         any_value(CASE WHEN rn_known = 1 THEN http_status END) AS last_known_status,
+         any_value(CASE WHEN rn_all = 1 THEN http_status END) AS latest_status
+  FROM ranked GROUP BY execution_date, media_id
+),
+stats AS (
+  SELECT *, coalesce(has_200 AND json_valid(chosen_body) AND json_type(chosen_body) = 'OBJECT',
+                     false) AS lookup_ok,
+         CAST(CASE WHEN has_200 AND json_valid(chosen_body) AND json_type(chosen_body) = 'OBJECT'
+                   THEN chosen_body END AS JSON) AS js
+  FROM lookups
+),
+parsed_stats AS (
+  SELECT execution_date, media_id, lookup_ok, attempts, has_200, all_timeout, last_known_status,
+         latest_status,
+         """ + ",\n         ".join(
+    f"{_KIND[k]('$.' + n)} AS {n}" for n, k in
+    [("load_count", "integer"), ("play_count", "integer"), ("play_rate", "number"),
+     ("hours_watched", "number"), ("engagement", "number"), ("visitors", "integer")]) + """
+  FROM stats
+)"""
+
+_MEASURES = "load_count, play_count, play_rate, hours_watched, engagement, visitors"
+
+PARSE_STATS_RESPONSES = f"""WITH {STATS_LOOKUPS}
+SELECT execution_date, media_id, lookup_ok, {_MEASURES} FROM parsed_stats"""
+
+STATS_LOOKUP_FAILURES = f"""WITH {STATS_LOOKUPS}
+SELECT execution_date, media_id,
+       CASE WHEN lookup_ok THEN 'empty' WHEN has_200 THEN 'unparseable'
+            WHEN all_timeout THEN 'timeout' ELSE 'http_' || CAST(last_known_status AS VARCHAR) END
+         AS reason,
+       attempts
+FROM parsed_stats
+WHERE load_count IS NULL AND play_count IS NULL AND play_rate IS NULL AND hours_watched IS NULL
+  AND engagement IS NULL AND visitors IS NULL"""
+
+ORPHAN_STATS_REQUESTS = f"""WITH {CATALOG_ITEMS}, {STATS_LOOKUPS}
+SELECT execution_date, media_id, attempts AS requests, latest_status AS last_status
+FROM parsed_stats p
+WHERE NOT EXISTS (SELECT 1 FROM catalog_items c
+                  WHERE c.execution_date = p.execution_date AND c.id = p.media_id)"""
+
+_LOG_LINES = """
+lines AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY logged_at) AS rn FROM ingest_log)
+  WHERE rn = 1)"""
+
+RUN_HISTORY = f"""WITH {_LOG_LINES}
+SELECT run_id, min(execution_date) AS execution_date,
+       CASE WHEN bool_or(starts_with(message, 'Media fetch failed: ')
+                         OR starts_with(message, 'Token retrieval failed: ')
+                         OR starts_with(message, 'Unexpected error: '))
+            THEN 'FAILED' ELSE 'SUCCESS' END AS status,
+       CAST(CASE WHEN bool_or(starts_with(message, 'Media fetch failed: ')
+                         OR starts_with(message, 'Token retrieval failed: ')
+                         OR starts_with(message, 'Unexpected error: '))
+            THEN 500 ELSE 200 END AS INTEGER) AS status_code,
+       count(*) FILTER (WHERE level = 'INFO' AND starts_with(message, 'Processing: '))
+         AS media_processed,
+       count(*) FILTER (WHERE level = 'INFO' AND starts_with(message, 'Processing: '))
+         AS records_ingested,
+       coalesce(list(message ORDER BY logged_at, log_id) FILTER (WHERE level = 'ERROR'),
+                []::VARCHAR[]) AS errors,
+       CAST(min(logged_at) AS TIMESTAMP) AS start_time,
+       CAST(max(logged_at) AS TIMESTAMP) AS end_time,
+       (epoch_us(max(logged_at)) - epoch_us(min(logged_at))) / 1e6 AS duration_seconds
+FROM lines GROUP BY run_id"""
+
+INGEST_ERROR_FREQUENCY = f"""WITH {_LOG_LINES}
+SELECT substr(message, 19) AS error_text, count(*) AS lines,
+       count(DISTINCT media_id) AS distinct_media, count(DISTINCT run_id) AS runs,
+       CAST(min(logged_at) AS TIMESTAMP) AS first_at, CAST(max(logged_at) AS TIMESTAMP) AS last_at
+FROM lines WHERE level = 'ERROR' AND starts_with(message, 'Processing error: ')
+GROUP BY 1"""
+
+# --- jobs ----------------------------------------------------------------------------
+
+CURATE_DAILY = f"""WITH {CURATED_LATEST}
+SELECT 'raw' AS stage, (SELECT count(*) FROM envelopes, run_date WHERE execution_date = d) AS records
+UNION ALL SELECT 'rejected', (SELECT count(*) FROM classified, run_date
+                              WHERE reason IS NOT NULL AND execution_date = d)
+UNION ALL SELECT 'dim_media', (SELECT count(*) FROM dim)
+UNION ALL SELECT 'fact_engagement', (SELECT count(*) FROM fact)"""
+
+CURATE_BACKFILL_ALL_DATES = f"""WITH {RAW_ENVELOPES},
+rej AS (SELECT execution_date, count(*) AS rejected FROM classified WHERE reason IS NOT NULL
+        GROUP BY ALL)
+SELECT l.execution_date, count(*) AS dim_rows, count(*) AS fact_rows,
+       coalesce(any_value(r.rejected), 0) AS rejected
+FROM latest l LEFT JOIN rej r USING (execution_date) GROUP BY l.execution_date"""
+
+RAW_ZONE_COMPACTION = f"""WITH {RAW_ENVELOPES}
+SELECT execution_date, media_id, name, info_id, hashed_id, info_name, description, media_type,
+  status, archived, duration, created, updated, project_id, project_name, project_hashed_id,
+  load_count, play_count, play_rate, hours_watched, engagement, visitors, ingestion_timestamp,
+  ingestion_ts
+FROM latest"""
+
+# Envelopes an ingest of the latest captured run date lands: usable catalog items, one per
+# media id (the later page and position wins), left-matched to their statistics.
+INGEST_LANDED = f"""{CATALOG_ITEMS}, {STATS_LOOKUPS},
+run AS (SELECT max(execution_date) AS d FROM catalog_pages),
+usable AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT c.*, CASE WHEN NOT name_present THEN 'unknown' ELSE name END AS landed_name,
+           row_number() OVER (PARTITION BY execution_date, id
+                              ORDER BY page_number DESC, position DESC) AS rn
+    FROM catalog_items c, run WHERE c.execution_date = run.d AND c.id IS NOT NULL)
+  WHERE rn = 1),
+landed AS (
+  SELECT u.execution_date, u.id AS media_id, u.landed_name AS name, u.hashed_id, u.media_type,
+         u.status, u.project_id, s.load_count, s.play_count, s.play_rate, s.hours_watched,
+         s.engagement, s.visitors
+  FROM usable u LEFT JOIN parsed_stats s
+    ON s.execution_date = u.execution_date AND s.media_id = u.id)"""
+
+INGEST_DAILY_RUN = f"WITH {INGEST_LANDED}\nSELECT * FROM landed"
+
+DAILY_REFRESH = f"""WITH {INGEST_LANDED}
+SELECT (SELECT d FROM run) AS execution_date, count(*) AS total_videos,
+       CAST(coalesce(sum(play_count), 0) AS BIGINT) AS total_plays,
+       CAST(coalesce(sum(visitors), 0) AS BIGINT) AS total_visitors,
+       coalesce(avg(engagement), 0.0) AS avg_engagement
+FROM landed"""
+
+
+def by_query() -> dict[str, str]:
+    """Reference SQL per query name, for the queries whose result it fully states."""
+    names = [
+        "read_raw_zone", "quarantine_raw_objects", "latest_raw_per_key", "latest_execution_date",
+        "curate_dim_media", "curate_fact_engagement", "key_metrics", "total_videos",
+        "total_plays", "total_visitors", "avg_engagement", "top_videos", "top_videos_by_plays",
+        "engagement_leaders", "watch_time_leaders", "watch_time_leaders_by_hours",
+        "video_library", "preview_dim_media", "preview_fact_engagement", "played_media",
+        "project_engagement_rollup", "media_type_breakdown", "project_top_videos",
+        "plays_weighted_engagement", "project_hours_share", "column_null_profile",
+        "play_rate_consistency_check", "daily_play_deltas", "plays_by_execution_date",
+        "new_media_by_date", "removed_media_by_date", "title_changes", "status_transitions",
+        "counter_regressions", "play_anomaly_days", "snapshots_in_date_range",
+        "media_engagement_join", "media_engagement_join_by_id", "total_plays_all_dates",
+        "media_current_upsert", "media_dimension_history", "raw_zone_inventory",
+        "raw_zone_duplicates", "late_landed_objects", "schema_drift_fields",
+        "raw_type_mismatches", "log_vs_raw_reconciliation", "read_catalog_items",
+        "default_media_identity", "catalog_page_health", "parse_stats_responses",
+        "stats_lookup_failures", "orphan_stats_requests", "run_history",
+        "ingest_error_frequency", "curate_daily", "curate_backfill_all_dates",
+        "raw_zone_compaction", "ingest_daily_run", "daily_refresh",
+    ]
+    return {n: globals()[n.upper()] for n in names}
