@@ -24,7 +24,7 @@ def raw_zone_inventory(listing: DataFrame) -> DataFrame:
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
         F.count_if(~F.col("object_key").endswith(RZ.DOCUMENT_SUFFIX)).cast("bigint")
         .alias("line_objects"))
-    parsed = RZ.parse_documents(RZ.documents(RZ.unique_objects(listing)))
+    parsed = RZ.parse_documents(RZ.documents(RZ.scan_objects(listing, unique=True)))
     valid = F.col("reason").isNull()
     per_doc = parsed.select(
         "execution_date", "reason",

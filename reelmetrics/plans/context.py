@@ -51,7 +51,7 @@ def resolve_run_date(listing: DataFrame, run_date: str | None) -> str | None:
 
 def latest_envelopes(listing: DataFrame, run_date: str | None = None) -> DataFrame:
     """Winning envelopes per (execution_date, media_id), for one date or all dates."""
-    docs = RZ.documents(RZ.restrict_to_date(listing, run_date))
+    docs = RZ.documents(RZ.scan_objects(listing, run_date))
     return latest_raw_per_key(RZ.envelopes(RZ.parse_documents(docs)))
 
 

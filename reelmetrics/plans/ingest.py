@@ -163,7 +163,7 @@ def ingest_run(spark: SparkSession, pages: DataFrame, stats: DataFrame, run_date
 def landed_envelopes(spark: SparkSession, raw_root: str, run_date: str | None = None) -> DataFrame:
     """The winning envelopes stored under a landed raw-zone folder, read back."""
     listing = RZ.list_raw_zone_files(spark, raw_root)
-    env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.restrict_to_date(listing, run_date))))
+    env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing, run_date))))
     return latest_raw_per_key(env)
 
 

@@ -117,7 +117,7 @@ def compact_raw_zone(listing: DataFrame, out_root: str, quarantine_path: str | N
     winning envelopes, each with its original text (on one line). The compacted zone is a
     new folder, so the original objects stay readable until the rewrite has committed;
     rewriting a date replaces only that date."""
-    parsed = RZ.parse_documents(RZ.documents(listing))
+    parsed = RZ.parse_documents(RZ.documents(RZ.scan_objects(listing)))
     if quarantine_path:
         rejected = RZ.unique_objects(listing)
         rejected = RZ.parse_documents(RZ.documents(rejected)).where(

@@ -27,14 +27,14 @@ def quarantine_raw_objects(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_raw_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """One envelope per (execution_date, media_id): the newest ingestion wins."""
     listing = raw_listing(spark, base_dir)
-    env = RZ.envelopes(RZ.parse_documents(RZ.documents(listing)))
+    env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing))))
     return _latest(env).select(*RAW_ZONE_COLUMNS)
 
 
 def latest_execution_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest run date with at least one valid envelope (one row, null if none)."""
     listing = raw_listing(spark, base_dir)
-    env = RZ.envelopes(RZ.parse_documents(RZ.documents(listing)))
+    env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing))))
     return env.agg(F.max("execution_date").alias("execution_date"))
 
 
@@ -51,18 +51,18 @@ def late_landed_objects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def schema_drift_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    listing = RZ.unique_objects(raw_listing(spark, base_dir))
-    parsed = RZ.parse_documents(RZ.documents(listing))
+    listing = RZ.scan_objects(raw_listing(spark, base_dir), unique=True)
+    parsed = RZ.parse_documents(RZ.documents(RZ.scan_objects(listing)))
     return RQ.schema_drift_fields(parsed.where(F.col("reason").isNull()))
 
 
 def raw_type_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
-    listing = RZ.unique_objects(raw_listing(spark, base_dir))
-    return RQ.raw_type_mismatches(RZ.parse_documents(RZ.documents(listing)))
+    listing = RZ.scan_objects(raw_listing(spark, base_dir), unique=True)
+    return RQ.raw_type_mismatches(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing))))
 
 
 def log_vs_raw_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     listing = raw_listing(spark, base_dir)
     log = tables.load(spark, base_dir, tables.INGEST_LOG)
-    env = RZ.envelopes(RZ.parse_documents(RZ.documents(listing)))
+    env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing))))
     return RQ.log_vs_raw_reconciliation(log, env, listing)

@@ -24,7 +24,7 @@ def plays_by_execution_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_media_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    env = RZ.envelopes(RZ.parse_documents(RZ.documents(raw_listing(spark, base_dir))))
+    env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(raw_listing(spark, base_dir)))))
     return TR.new_media_by_date(env)
 
 
@@ -80,7 +80,7 @@ def total_plays_all_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_media_approx_by_project(spark: SparkSession, base_dir: str) -> DataFrame:
-    env = RZ.envelopes(RZ.parse_documents(RZ.documents(raw_listing(spark, base_dir))))
+    env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(raw_listing(spark, base_dir)))))
     return TR.distinct_media_by_project(env)
 
 

@@ -60,6 +60,27 @@ def unique_objects(listing: DataFrame) -> DataFrame:
     return listing.dropDuplicates(["object_key"])
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a thin scan over the cluster's cores before CPU-heavy parsing.
+
+    A listing stored in a few large row groups yields fewer input splits than there are
+    cores, and parsing would then run on a few tasks. Only a plain scan (no shuffle below)
+    may be passed here: its split count is known without running anything. A scan with
+    enough splits, the normal case for a large raw zone, is returned unchanged.
+    """
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < target:
+        return scan.repartition(target)
+    return scan
+
+
+def scan_objects(listing: DataFrame, run_date: str | None = None, unique: bool = False) -> DataFrame:
+    """Objects to parse: those of one run date (or all), read once when `unique` (the
+    de-duplicating shuffle then spreads the work), else spread over the cores."""
+    selected = restrict_to_date(listing, run_date)
+    return unique_objects(selected) if unique else spread(selected)
+
+
 def documents(listing: DataFrame) -> DataFrame:
     """Split objects into documents: execution_date, object_key, line_number,
     last_modified, doc (text).
@@ -111,14 +132,14 @@ def read_raw_zone(listing: DataFrame, run_date: str | None = None) -> DataFrame:
     Repeated listings of an object are read once. Rejected documents are left out here and
     reported by `quarantine`.
     """
-    objs = unique_objects(restrict_to_date(listing, run_date))
+    objs = scan_objects(listing, run_date, unique=True)
     return envelopes(parse_documents(documents(objs))).select(*RAW_ZONE_COLUMNS)
 
 
 def quarantine(listing: DataFrame, run_date: str | None = None) -> DataFrame:
     """One row per rejected document: execution_date, object_key, line_number, reason,
     size_chars (its length in characters)."""
-    objs = unique_objects(restrict_to_date(listing, run_date))
+    objs = scan_objects(listing, run_date, unique=True)
     parsed = parse_documents(documents(objs))
     return parsed.where(F.col("reason").isNotNull()).select(
         "execution_date", "object_key", "line_number", "reason",
