@@ -151,15 +151,22 @@ def ingest_run(spark: SparkSession, pages: DataFrame, stats: DataFrame, run_date
         iso_text(F.col("_start")).alias("start_time"), iso_text(F.col("_end")).alias("end_time"),
         ((F.unix_micros("_end") - F.unix_micros("_start")).cast("double") / 1e6)
         .alias("duration_seconds"))
-    status = spark.createDataFrame(status.collect(), RUN_STATUS_SCHEMA)  # one row
     if status_path:
-        try:
-            status.write.mode("append").parquet(status_path)
-        except Exception:  # the status record is best effort
-            log.exception("could not append the run status of %s", run_date)
+        write_run_status(status, status_path)
     return status
 
 
+def write_run_status(status: DataFrame, path: str) -> bool:
+    """Append run status records to the run history at `path`. Best effort: a failed
+    write is logged and reported as False, and does not fail the run."""
+    try:
+        status.write.mode("append").parquet(path)
+        return True
+    except Exception:
+        log.exception("could not append the run status to %s", path)
+        return False
+
+
 def landed_envelopes(spark: SparkSession, raw_root: str, run_date: str | None = None) -> DataFrame:
     """The winning envelopes stored under a landed raw-zone folder, read back."""
     listing = RZ.list_raw_zone_files(spark, raw_root)

@@ -38,6 +38,12 @@ def _write_quarantine(rejected: DataFrame, path: str, dates: list[str] | None =
          .write.mode("overwrite").parquet(f"{path}/execution_date={d}"))
 
 
+def require_rows(valid_rows: int) -> None:
+    """Stop a curate run before any write when its date has no valid envelope."""
+    if valid_rows == 0:
+        raise NoDataToProcess(NO_DATA)
+
+
 def curate(spark: SparkSession, listing: DataFrame, run_date: str, load_ts, dim_path: str,
            fact_path: str, quarantine_path: str | None = None) -> DataFrame:
     """Curate one run date into the dimension and fact tables; returns stage counts.
@@ -53,8 +59,7 @@ def curate(spark: SparkSession, listing: DataFrame, run_date: str, load_ts, dim_
     try:
         counts = parsed.agg(F.count_if(F.col("reason").isNull()).alias("valid"),
                             F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
-        if counts.valid == 0:
-            raise NoDataToProcess(NO_DATA)
+        require_rows(counts.valid)
         if quarantine_path:
             rejected = parsed.where(F.col("reason").isNotNull()).select(
                 "execution_date", "object_key", "line_number", "reason",
@@ -103,6 +108,19 @@ def curate_backfill(spark: SparkSession, listing: DataFrame, load_ts, dim_path:
         parsed.unpersist()
 
 
+def read_curated(spark: SparkSession, dim_path: str, fact_path: str,
+                 run_date: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored dimension and fact, optionally pruned to one run-date partition, also
+    registered as the SQL views `dim_media` and `fact_engagement`."""
+    dim, fact = read_dim_media(spark, dim_path), read_fact_engagement(spark, fact_path)
+    if run_date is not None:
+        validate_run_date(run_date)
+        dim, fact = R.select_execution_date(dim, run_date), R.select_execution_date(fact, run_date)
+    dim.createOrReplaceTempView("dim_media")
+    fact.createOrReplaceTempView("fact_engagement")
+    return dim, fact
+
+
 def read_dim_media(spark: SparkSession, path: str) -> DataFrame:
     """The stored dimension; the schema keeps execution_date as text."""
     return spark.read.schema(DIM_MEDIA_SCHEMA).parquet(path)
@@ -186,13 +204,12 @@ def refresh(spark: SparkSession, pages: DataFrame, stats: DataFrame, run_date: s
     raw_root = f"{root}/raw"
     status = ING.ingest_run(spark, pages, stats, run_date, raw_root, f"{root}/run_status",
                             ingested_at=run_ts)
-    if status.first().status != "SUCCESS":
+    if status.select("status").first().status != "SUCCESS":
         raise NoDataToProcess(NO_DATA)
     dim_path, fact_path, q_path = _curated_paths(root)
     listing = RZ.list_raw_zone_files(spark, raw_root)
     curate(spark, listing, run_date, run_ts, dim_path, fact_path, q_path)
-    dim = R.select_execution_date(read_dim_media(spark, dim_path), run_date)
-    fact = R.select_execution_date(read_fact_engagement(spark, fact_path), run_date)
+    dim, fact = read_curated(spark, dim_path, fact_path, run_date)
     return R.key_metrics(dim, fact).select(F.lit(run_date).alias("execution_date"), "*")
 
 
