@@ -207,3 +207,16 @@ def ingest_all_captured_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     for d in captured_dates(pages):
         ingest_run(spark, pages, stats, d, f"{root}/raw", f"{root}/run_status")
     return spark.read.schema(RUN_STATUS_SCHEMA).parquet(f"{root}/run_status")
+
+
+def ingest_live(spark: SparkSession, factory, run_date: str, root: str) -> DataFrame:
+    """Ingest one run date from the live API: land the catalog pages and the statistics
+    lookups of its usable items under `root/captured/`, then ingest from the landed rows
+    into `root/raw`, appending the run status to `root/run_status`."""
+    from reelmetrics.sources import api
+
+    pages = api.fetch_catalog_pages(spark, factory, run_date, f"{root}/captured/catalog_pages")
+    items = I.read_catalog_items(pages)
+    ids = items.where(F.col("id").isNotNull()).select(F.col("id").alias("media_id"))
+    stats = api.fetch_stats(ids, factory, run_date, f"{root}/captured/stats_responses")
+    return ingest_run(spark, pages, stats, run_date, f"{root}/raw", f"{root}/run_status")
