@@ -15,7 +15,7 @@ from reelmetrics.operators.curate import (project_dim_media, project_fact_engage
                                           write_dim_media, write_fact_engagement)
 from reelmetrics.operators.dedup import latest_raw_per_key
 from reelmetrics.plans import ingest as ING
-from reelmetrics.plans.context import raw_listing
+from reelmetrics.plans.context import default_load_ts, latest_valid_date, raw_listing, run_dates_desc
 from reelmetrics.schemas import DIM_MEDIA_SCHEMA, FACT_ENGAGEMENT_SCHEMA, RAW_ZONE_COLUMNS
 from reelmetrics.session import apply_defaults, new_workspace
 from reelmetrics.sources import raw_zone as RZ
@@ -165,7 +165,6 @@ def curate_daily(spark: SparkSession, base_dir: str, run_date: str | None = None
     return the stage counts."""
     listing = raw_listing(spark, base_dir)
     if run_date is None:
-        from reelmetrics.plans.context import latest_valid_date
         run_date = latest_valid_date(listing)
         if run_date is None:
             raise NoDataToProcess(NO_DATA)
@@ -177,7 +176,6 @@ def curate_daily(spark: SparkSession, base_dir: str, run_date: str | None = None
 def curate_backfill_all_dates(spark: SparkSession, base_dir: str, load_ts=None) -> DataFrame:
     listing = raw_listing(spark, base_dir)
     dim_path, fact_path, q_path = _curated_paths(new_workspace(spark, "backfill"))
-    from reelmetrics.plans.context import default_load_ts, run_dates_desc
     if load_ts is None:
         dates = run_dates_desc(listing)
         load_ts = default_load_ts(dates[0] if dates else None)

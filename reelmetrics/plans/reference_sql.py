@@ -4,6 +4,9 @@ with the Spark query. The fragments below are CTEs composed into whole statement
 
 from __future__ import annotations
 
+from reelmetrics.schemas import (CATALOG_FIELDS, DECLARED_KEYS, DIM_MEDIA_COLUMNS,
+                                 ENVELOPE_FIELDS, FACT_ENGAGEMENT_COLUMNS)
+
 # Documents of the raw zone: objects read once; a '.json' key is one document, any other
 # key one document per non-blank line with its 1-based line index.
 RAW_DOCUMENTS = r"""
@@ -59,7 +62,6 @@ _KIND = {"integer": _int, "number": _num, "string": _str, "boolean": _bool}
 
 
 def _envelope_select() -> str:
-    from reelmetrics.schemas import ENVELOPE_FIELDS
     cols = [f"{_KIND[kind](path)} AS {name}" for path, name, kind in ENVELOPE_FIELDS]
     return ",\n    ".join(cols)
 
@@ -229,7 +231,6 @@ FROM per"""
 
 
 def _null_profile() -> str:
-    from reelmetrics.schemas import DIM_MEDIA_COLUMNS, FACT_ENGAGEMENT_COLUMNS
     parts = []
     for table, src, cols in (("dim_media", "dim", DIM_MEDIA_COLUMNS),
                              ("fact_engagement", "fact", FACT_ENGAGEMENT_COLUMNS)):
@@ -438,7 +439,6 @@ FROM late l LEFT JOIN env e USING (object_key)"""
 
 
 def _drift_sql() -> str:
-    from reelmetrics.schemas import DECLARED_KEYS
     parts = []
     for level, declared in DECLARED_KEYS.items():
         path = "$" if level == "" else "$." + level
@@ -465,7 +465,6 @@ _JSON_OK = {
 
 
 def _mismatch_sql() -> str:
-    from reelmetrics.schemas import DECLARED_KEYS
     parts = []
     for level, declared in DECLARED_KEYS.items():
         prefix = "" if level == "" else level + "."
@@ -532,7 +531,6 @@ catalog_items AS (
 
 
 def _catalog_items_sql() -> str:
-    from reelmetrics.schemas import CATALOG_FIELDS
     cols = [f"{_KIND[kind](path)} AS {name}" for path, name, kind in CATALOG_FIELDS]
     cols.insert(2, "json_type(js, '$.name') IS NOT NULL AS name_present")
     return (CATALOG_RESPONSES + "    " + ",\n    ".join(cols) +

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from reelmetrics.operators.runs import RUN_HISTORY_COLUMNS, run_history
 from reelmetrics.schemas import struct_of
