@@ -33,7 +33,18 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 def latest_raw_per_key(envelopes: DataFrame) -> DataFrame:
     """One envelope per (execution_date, media_id): the newest ingestion wins.
 
-    Identical repeats of an object produce identical rows, so the result does not depend on
-    whether the listing was deduplicated first.
+    Planned as a grouped max_by over the whole envelope, ordered by (ingestion_ts,
+    last_modified, object_key, line_number); a null ingestion time compares lowest. The
+    partial aggregate runs before the shuffle, so a key with very many copies sends one row
+    per input partition. Because every column is carried through one aggregate, the
+    dimension and the fact derived from it share one shuffle (Spark reuses the exchange),
+    and the raw zone is parsed once for both. Identical repeats of an object produce
+    identical rows, so the result does not depend on whether the listing was de-duplicated.
     """
-    return keep_first(envelopes, ["execution_date", "media_id"], latest_envelope_order())
+    keys = ["execution_date", "media_id"]
+    rest = [c for c in envelopes.columns if c not in keys]
+    order = F.struct(*[F.col(c) for c in ("ingestion_ts", "last_modified", "object_key",
+                                          "line_number")])
+    won = envelopes.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_won"))
+    return won.select(*[F.col(c) if c in keys else F.col("_won." + c).alias(c)
+                        for c in envelopes.columns])

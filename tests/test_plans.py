@@ -24,9 +24,16 @@ def test_single_date_reports_filter_at_the_scan(spark, base):
     assert "TakeOrderedAndProject" in p
 
 
-def test_winners_limit_rows_before_the_shuffle(spark, base):
+def test_winners_combine_before_the_shuffle(spark, base):
     p = plan(raw_zone.latest_raw_per_key(spark, base))
-    assert "WindowGroupLimit" in p and "Partial" in p
+    assert "partial_max_by" in p
+
+
+def test_dimension_and_fact_share_one_parse(spark, base):
+    dim, fact, _ = C.curated_for_date(spark, base)
+    j = R.join_media_engagement(dim, fact)
+    j.collect()
+    assert "ReusedExchange" in plan(j)
 
 
 def test_per_project_top_k_limits_before_the_shuffle(spark, base):
