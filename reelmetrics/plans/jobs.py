@@ -65,7 +65,8 @@ def curate(spark: SparkSession, listing: DataFrame, run_date: str, load_ts, dim_
                 "execution_date", "object_key", "line_number", "reason",
                 F.char_length("doc").cast("bigint").alias("size_chars"))
             _write_quarantine(rejected, quarantine_path, [run_date])
-        latest = latest_raw_per_key(RZ.envelopes(parsed))
+        # The winners feed two writes; keeping them avoids running the aggregation twice.
+        latest = latest_raw_per_key(RZ.envelopes(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
         dim_obs, fact_obs = Observation("dim"), Observation("fact")
         n = F.count(F.lit(1)).alias("rows")
         write_dim_media(project_dim_media(latest, load_ts).observe(dim_obs, n), dim_path)
@@ -73,6 +74,7 @@ def curate(spark: SparkSession, listing: DataFrame, run_date: str, load_ts, dim_
                               fact_path)
         stages = [("raw", counts.valid), ("rejected", counts.rejected),
                   ("dim_media", dim_obs.get["rows"]), ("fact_engagement", fact_obs.get["rows"])]
+        latest.unpersist()
     finally:
         parsed.unpersist()
     return spark.createDataFrame(stages, "stage string, records bigint")
@@ -91,9 +93,10 @@ def curate_backfill(spark: SparkSession, listing: DataFrame, load_ts, dim_path:
             F.char_length("doc").cast("bigint").alias("size_chars"))
         if quarantine_path:
             _write_quarantine(rejected, quarantine_path)
-        latest = latest_raw_per_key(RZ.envelopes(parsed))
+        latest = latest_raw_per_key(RZ.envelopes(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
         write_dim_media(project_dim_media(latest, load_ts), dim_path)
         write_fact_engagement(project_fact_engagement(latest, load_ts), fact_path)
+        latest.unpersist()
         rej = rejected.groupBy("execution_date").agg(
             F.count(F.lit(1)).cast("bigint").alias("rejected"))
         dim_n = read_dim_media(spark, dim_path).groupBy("execution_date").agg(
