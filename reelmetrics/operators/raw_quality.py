@@ -147,3 +147,11 @@ def log_vs_raw_reconciliation(log: DataFrame, envelopes: DataFrame, listing: Dat
         "execution_date", "media_id",
         F.coalesce("in_log", F.lit(False)).alias("in_log"),
         F.coalesce("in_raw", F.lit(False)).alias("in_raw"))
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected documents per run date and reason, with their objects and total size."""
+    return rejected.groupBy("execution_date", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("documents"),
+        F.count_distinct("object_key").cast("bigint").alias("objects"),
+        F.coalesce(F.sum("size_chars"), F.lit(0)).cast("bigint").alias("chars"))

@@ -165,3 +165,17 @@ def next_day_plays_forecast(fact: DataFrame) -> DataFrame:
         "last_snapshot_date", F.col("last_plays").cast("bigint").alias("last_plays"),
         F.col("slope").alias("plays_per_day"), "snapshots",
         F.round(predicted).cast("bigint").alias("predicted_plays"))
+
+
+def project_engagement_trend(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per project and run date: media, plays, visitors, hours and mean engagement, over
+    dimension and fact matched on media id and date (a trend line per project)."""
+    j = dim.select("media_id", "execution_date", "project_id").join(
+        fact.select("media_id", "execution_date", "plays", "unique_visitors", "hours_watched",
+                    "engagement_pct"), ["media_id", "execution_date"], "inner")
+    return j.groupBy("project_id", "execution_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("media"),
+        F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint").alias("plays"),
+        F.coalesce(F.sum("unique_visitors"), F.lit(0)).cast("bigint").alias("unique_visitors"),
+        F.coalesce(F.sum("hours_watched"), F.lit(0.0)).alias("hours_watched"),
+        F.avg("engagement_pct").alias("avg_engagement"))

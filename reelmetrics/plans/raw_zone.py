@@ -66,3 +66,8 @@ def log_vs_raw_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     log = tables.load(spark, base_dir, tables.INGEST_LOG)
     env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing))))
     return RQ.log_vs_raw_reconciliation(log, env, listing)
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected raw-zone documents per run date and reason."""
+    return RQ.quarantine_summary(RZ.quarantine(raw_listing(spark, base_dir)))

@@ -698,6 +698,20 @@ SELECT (SELECT d FROM run) AS execution_date, count(*) AS total_videos,
 FROM landed"""
 
 
+PROJECT_ENGAGEMENT_TREND = f"""WITH {CURATED_ALL}
+SELECT d.project_id, d.execution_date, count(*) AS media,
+       CAST(coalesce(sum(f.plays), 0) AS BIGINT) AS plays,
+       CAST(coalesce(sum(f.unique_visitors), 0) AS BIGINT) AS unique_visitors,
+       coalesce(sum(f.hours_watched), 0.0) AS hours_watched, avg(f.engagement_pct) AS avg_engagement
+FROM dim d JOIN fact f ON d.media_id = f.media_id AND d.execution_date = f.execution_date
+GROUP BY d.project_id, d.execution_date"""
+
+QUARANTINE_SUMMARY = f"""WITH {RAW_DOCUMENTS}
+SELECT execution_date, reason, count(*) AS documents, count(DISTINCT object_key) AS objects,
+       CAST(coalesce(sum(length(doc)), 0) AS BIGINT) AS chars
+FROM classified WHERE reason IS NOT NULL GROUP BY execution_date, reason"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result it fully states."""
     names = [
@@ -719,5 +733,6 @@ def by_query() -> dict[str, str]:
         "stats_lookup_failures", "orphan_stats_requests", "run_history",
         "ingest_error_frequency", "curate_daily", "curate_backfill_all_dates",
         "raw_zone_compaction", "ingest_daily_run", "daily_refresh",
+        "project_engagement_trend", "quarantine_summary",
     ]
     return {n: globals()[n.upper()] for n in names}

@@ -132,3 +132,9 @@ def media_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         merged.write.parquet(path)
         current = spark.read.parquet(path)
     return current.select(*H.CURRENT_COLUMNS)
+
+
+def project_engagement_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per project and run date: media, plays, visitors, hours and mean engagement."""
+    dim, fact = curated_all_dates(spark, base_dir)
+    return TR.project_engagement_trend(dim, fact)

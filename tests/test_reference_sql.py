@@ -77,6 +77,9 @@ CASES = {
     "raw_zone_compaction": (jobs.raw_zone_compaction, S.RAW_ZONE_COMPACTION, False),
     "ingest_daily_run": (ingest.ingest_daily_run, S.INGEST_DAILY_RUN, False),
     "daily_refresh": (jobs.daily_refresh, S.DAILY_REFRESH, False),
+    "project_engagement_trend": (trends.project_engagement_trend, S.PROJECT_ENGAGEMENT_TREND,
+                                 False),
+    "quarantine_summary": (raw_zone.quarantine_summary, S.QUARANTINE_SUMMARY, False),
 }
 
 SCALES = ["sf0.001", "odd"]
