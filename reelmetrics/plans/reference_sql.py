@@ -153,7 +153,7 @@ KEY_METRICS = f"""WITH {CURATED_LATEST}
 SELECT (SELECT count(*) FROM dim) AS total_videos,
        CAST(coalesce(sum(plays), 0) AS BIGINT) AS total_plays,
        CAST(coalesce(sum(unique_visitors), 0) AS BIGINT) AS total_visitors,
-       coalesce(avg(engagement_pct), 0.0) AS avg_engagement
+       coalesce((CAST(CAST(sum(CAST(CAST(engagement_pct AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(engagement_pct)), 0.0) AS avg_engagement
 FROM fact"""
 TOTAL_VIDEOS = f"WITH {CURATED_LATEST}\nSELECT count(*) AS total FROM dim"
 TOTAL_PLAYS = (f"WITH {CURATED_LATEST}\n"
@@ -161,7 +161,7 @@ TOTAL_PLAYS = (f"WITH {CURATED_LATEST}\n"
 TOTAL_VISITORS = (f"WITH {CURATED_LATEST}\nSELECT CAST(coalesce(sum(unique_visitors), 0) AS BIGINT)"
                   " AS total_visitors FROM fact")
 AVG_ENGAGEMENT = (f"WITH {CURATED_LATEST}\n"
-                  "SELECT coalesce(avg(engagement_pct), 0.0) AS avg_engagement FROM fact")
+                  "SELECT coalesce((CAST(CAST(sum(CAST(CAST(engagement_pct AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(engagement_pct)), 0.0) AS avg_engagement FROM fact")
 
 TOP_VIDEOS = f"""WITH {CURATED_LATEST}
 SELECT title, duration_seconds, project_name, plays, unique_visitors,
@@ -203,12 +203,12 @@ PROJECT_ENGAGEMENT_ROLLUP = f"""WITH {CURATED_LATEST}
 SELECT project_id, min(project_name) AS project_name, count(*) AS videos,
        CAST(coalesce(sum(plays), 0) AS BIGINT) AS plays,
        CAST(coalesce(sum(unique_visitors), 0) AS BIGINT) AS unique_visitors,
-       coalesce(sum(hours_watched), 0.0) AS hours_watched, avg(engagement_pct) AS avg_engagement
+       coalesce(CAST(CAST(sum(CAST(CAST(hours_watched AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE), 0.0) AS hours_watched, (CAST(CAST(sum(CAST(CAST(engagement_pct AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(engagement_pct)) AS avg_engagement
 FROM joined GROUP BY project_id"""
 
 MEDIA_TYPE_BREAKDOWN = f"""WITH {CURATED_LATEST}
 SELECT media_type, archived, count(*) AS videos, CAST(coalesce(sum(plays), 0) AS BIGINT) AS plays,
-       coalesce(sum(hours_watched), 0.0) AS hours_watched
+       coalesce(CAST(CAST(sum(CAST(CAST(hours_watched AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE), 0.0) AS hours_watched
 FROM joined GROUP BY media_type, archived"""
 
 PROJECT_TOP_VIDEOS = f"""WITH {CURATED_LATEST}
@@ -218,15 +218,16 @@ SELECT project_id, CAST(rank AS INTEGER) AS rank, media_id, title, plays FROM (
   FROM joined) WHERE rank <= 3"""
 
 PLAYS_WEIGHTED_ENGAGEMENT = f"""WITH {CURATED_LATEST}
-SELECT sum(engagement_pct * plays) / sum(plays) AS weighted_engagement, count(*) AS rows_used
+SELECT CAST(CAST(sum(CAST(CAST(engagement_pct AS VARCHAR) AS DECIMAL(24, 12)) * CAST(plays AS DECIMAL(13, 0))) AS VARCHAR) AS DOUBLE)
+       / CAST(sum(plays) AS DOUBLE) AS weighted_engagement, count(*) AS rows_used
 FROM fact WHERE engagement_pct IS NOT NULL AND plays > 0"""
 
 PROJECT_HOURS_SHARE = f"""WITH {CURATED_LATEST},
-per AS (SELECT project_id, coalesce(sum(hours_watched), 0.0) AS hours_watched
-        FROM joined GROUP BY project_id)
+per AS (SELECT project_id, coalesce(CAST(CAST(sum(CAST(CAST(hours_watched AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE), 0.0) AS hours_watched
+        FROM joined GROUP BY project_id),
+total AS (SELECT CAST(CAST(sum(CAST(CAST(hours_watched AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) AS t FROM joined)
 SELECT project_id, hours_watched,
-       CASE WHEN (SELECT sum(hours_watched) FROM per) <> 0
-            THEN hours_watched / (SELECT sum(hours_watched) FROM per) END AS share
+       CASE WHEN (SELECT t FROM total) <> 0 THEN hours_watched / (SELECT t FROM total) END AS share
 FROM per"""
 
 
@@ -275,8 +276,8 @@ PLAYS_BY_EXECUTION_DATE = f"""WITH {CURATED_ALL}
 SELECT execution_date, count(*) AS media, CAST(coalesce(sum(plays), 0) AS BIGINT) AS total_plays,
        CAST(coalesce(sum(page_loads), 0) AS BIGINT) AS total_page_loads,
        CAST(coalesce(sum(unique_visitors), 0) AS BIGINT) AS total_visitors,
-       coalesce(sum(hours_watched), 0.0) AS total_hours_watched,
-       coalesce(avg(engagement_pct), 0.0) AS avg_engagement
+       coalesce(CAST(CAST(sum(CAST(CAST(hours_watched AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE), 0.0) AS total_hours_watched,
+       coalesce((CAST(CAST(sum(CAST(CAST(engagement_pct AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(engagement_pct)), 0.0) AS avg_engagement
 FROM fact GROUP BY execution_date"""
 
 NEW_MEDIA_BY_DATE = f"""WITH {RAW_ENVELOPES},
@@ -694,7 +695,7 @@ DAILY_REFRESH = f"""WITH {INGEST_LANDED}
 SELECT (SELECT d FROM run) AS execution_date, count(*) AS total_videos,
        CAST(coalesce(sum(play_count), 0) AS BIGINT) AS total_plays,
        CAST(coalesce(sum(visitors), 0) AS BIGINT) AS total_visitors,
-       coalesce(avg(engagement), 0.0) AS avg_engagement
+       coalesce((CAST(CAST(sum(CAST(CAST(engagement AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(engagement)), 0.0) AS avg_engagement
 FROM landed"""
 
 
@@ -702,7 +703,7 @@ PROJECT_ENGAGEMENT_TREND = f"""WITH {CURATED_ALL}
 SELECT d.project_id, d.execution_date, count(*) AS media,
        CAST(coalesce(sum(f.plays), 0) AS BIGINT) AS plays,
        CAST(coalesce(sum(f.unique_visitors), 0) AS BIGINT) AS unique_visitors,
-       coalesce(sum(f.hours_watched), 0.0) AS hours_watched, avg(f.engagement_pct) AS avg_engagement
+       coalesce(CAST(CAST(sum(CAST(CAST(f.hours_watched AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE), 0.0) AS hours_watched, (CAST(CAST(sum(CAST(CAST(f.engagement_pct AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(f.engagement_pct)) AS avg_engagement
 FROM dim d JOIN fact f ON d.media_id = f.media_id AND d.execution_date = f.execution_date
 GROUP BY d.project_id, d.execution_date"""
 
