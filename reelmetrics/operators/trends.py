@@ -119,11 +119,19 @@ def play_anomaly_days(deltas: DataFrame, min_deltas: int = 5, threshold: float =
     from the media's mean increment, for media with at least `min_deltas` increments."""
     known = deltas.where(F.col("plays_delta").isNotNull())
     w = Window.partitionBy("media_id")
-    stats = known.select(
-        "media_id", "execution_date", "plays_delta",
-        F.count(F.lit(1)).over(w).alias("_n"),
-        F.avg("plays_delta").over(w).alias("mean_delta"),
-        F.stddev_samp("plays_delta").over(w).alias("stddev_delta"))
+    # Moments of the integer increments are exact (sum of squares as a wide decimal), so the
+    # mean and deviation are the same whatever order the rows are met in.
+    x = F.col("plays_delta")
+    n = F.count(F.lit(1)).over(w)
+    s1 = F.sum(x.cast("decimal(38,0)")).over(w)
+    s2 = F.sum(x.cast("decimal(19,0)") * x.cast("decimal(19,0)")).over(w)
+    stats = known.select("media_id", "execution_date", "plays_delta", n.alias("_n"),
+                         s1.alias("_s1"), s2.alias("_s2"))
+    spread = (F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
+    stats = stats.select(
+        "media_id", "execution_date", "plays_delta", "_n",
+        (F.col("_s1").cast("double") / F.col("_n")).alias("mean_delta"),
+        F.sqrt(spread / (F.col("_n") * (F.col("_n") - 1)).cast("double")).alias("stddev_delta"))
     return (stats.where((F.col("_n") >= min_deltas) & (F.col("stddev_delta") > 0)
                         & (F.abs(F.col("plays_delta") - F.col("mean_delta"))
                            > threshold * F.col("stddev_delta")))

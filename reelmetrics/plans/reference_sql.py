@@ -337,9 +337,13 @@ d AS (SELECT media_id, execution_date,
         lag(execution_date) OVER (PARTITION BY media_id ORDER BY execution_date) AS prev
       FROM fact),
 k AS (SELECT * FROM d WHERE prev IS NOT NULL AND plays_delta IS NOT NULL),
-s AS (SELECT *, count(*) OVER (PARTITION BY media_id) AS n,
-        avg(plays_delta) OVER (PARTITION BY media_id) AS mean_delta,
-        stddev_samp(plays_delta) OVER (PARTITION BY media_id) AS stddev_delta FROM k)
+m AS (SELECT *, count(*) OVER (PARTITION BY media_id) AS n,
+        sum(CAST(plays_delta AS DECIMAL(38, 0))) OVER (PARTITION BY media_id) AS s1,
+        sum(CAST(plays_delta AS DECIMAL(19, 0)) * CAST(plays_delta AS DECIMAL(19, 0)))
+          OVER (PARTITION BY media_id) AS s2 FROM k),
+s AS (SELECT *, CAST(CAST(s1 AS VARCHAR) AS DOUBLE) / n AS mean_delta,
+        sqrt(CAST(CAST(n * s2 - s1 * s1 AS VARCHAR) AS DOUBLE) / CAST(n * (n - 1) AS DOUBLE))
+          AS stddev_delta FROM m)
 SELECT media_id, execution_date, plays_delta, mean_delta, stddev_delta FROM s
 WHERE n >= 5 AND stddev_delta > 0 AND abs(plays_delta - mean_delta) > 2.5 * stddev_delta"""
 
