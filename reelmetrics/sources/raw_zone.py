@@ -152,6 +152,11 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
      .partitionBy("execution_date").parquet(path))
 
 
+# Envelopes per landed JSON Lines object. Objects are read back whole (to number their
+# lines), so their size is bounded: about 100 MB at 1 KB per envelope.
+MAX_ENVELOPES_PER_OBJECT = 100_000
+
+
 def write_raw_zone(envelopes: DataFrame, root: str) -> None:
     """Land envelopes as JSON Lines objects under `root/execution_date=D/`.
 
@@ -160,7 +165,8 @@ def write_raw_zone(envelopes: DataFrame, root: str) -> None:
     their newer ingestion time when read.
     """
     (envelopes.select("execution_date", F.col("envelope").alias("value"))
-     .write.mode("append").partitionBy("execution_date").text(root))
+     .write.mode("append").option("maxRecordsPerFile", MAX_ENVELOPES_PER_OBJECT)
+     .partitionBy("execution_date").text(root))
 
 
 def one_line(doc: Column) -> Column:
