@@ -138,3 +138,17 @@ def test_current_upsert_is_order_independent(spark):
                 H.upsert_media_current(cur, dim.where(f"execution_date = '{d}'")).collect(),
                 cur.schema)
         assert sorted(tuple(r) for r in cur.collect()) == expected
+
+
+def test_curate_twice_gives_the_same_tables_apart_from_load_time(spark, scratch):
+    dim, fact = f"{scratch}/dim", f"{scratch}/fact"
+    def stored():
+        d = jobs.read_dim_media(spark, dim).drop("load_timestamp")
+        f = jobs.read_fact_engagement(spark, fact).drop("load_timestamp")
+        return sorted(tuple(r) for r in d.collect()), sorted(tuple(r) for r in f.collect())
+    jobs.curate(spark, zone(spark), "2024-03-08", "2024-03-09 00:00:00", dim, fact)
+    first = stored()
+    jobs.curate(spark, zone(spark), "2024-03-08", "2024-03-11 00:00:00", dim, fact)
+    assert stored() == first
+    assert {r.load_timestamp for r in jobs.read_dim_media(spark, dim).collect()} == \
+        {dt.datetime(2024, 3, 11)}
