@@ -20,11 +20,11 @@ def exact_sum(c: Column) -> Column:
 
 def exact_avg(c: Column) -> Column:
     """Mean of the non-null values of a double column (null when there is none)."""
-    return exact_sum(c) / F.count(c)
+    return F.try_divide(exact_sum(c), F.count(c))
 
 
 def exact_weighted_avg(value: Column, weight: Column) -> Column:
     """sum(value * weight) / sum(weight) for a double value (|value| < 1e12) and an integer
     weight (< 1e13); the products DECIMAL(24,12) x DECIMAL(13,0) fit DECIMAL(38,12) exactly."""
     product = value.cast("decimal(24,12)") * weight.cast("decimal(13,0)")
-    return F.sum(product).cast("double") / F.sum(weight).cast("double")
+    return F.try_divide(F.sum(product).cast("double"), F.sum(weight).cast("double"))

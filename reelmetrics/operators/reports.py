@@ -252,7 +252,7 @@ def play_rate_consistency_check(fact: DataFrame) -> DataFrame:
     checks = [
         ("play_rate_mismatch", (c("page_loads") > 0) & c("plays").isNotNull()
          & c("play_rate").isNotNull()
-         & (F.abs(c("play_rate") - c("plays") / c("page_loads")) > 0.000001)),
+         & (F.abs(c("play_rate") - F.try_divide(c("plays"), c("page_loads"))) > 0.000001)),
         ("plays_exceed_loads", c("plays") > c("page_loads")),
         ("visitors_exceed_loads", c("unique_visitors") > c("page_loads")),
         ("negative_value", F.greatest(*[F.coalesce(c(m) < 0, F.lit(False)) for m in measures])),

@@ -131,7 +131,8 @@ def play_anomaly_days(deltas: DataFrame, min_deltas: int = 5, threshold: float =
     stats = stats.select(
         "media_id", "execution_date", "plays_delta", "_n",
         (F.col("_s1").cast("double") / F.col("_n")).alias("mean_delta"),
-        F.sqrt(spread / (F.col("_n") * (F.col("_n") - 1)).cast("double")).alias("stddev_delta"))
+        F.sqrt(F.try_divide(spread, (F.col("_n") * (F.col("_n") - 1)).cast("double")))
+        .alias("stddev_delta"))
     return (stats.where((F.col("_n") >= min_deltas) & (F.col("stddev_delta") > 0)
                         & (F.abs(F.col("plays_delta") - F.col("mean_delta"))
                            > threshold * F.col("stddev_delta")))
