@@ -77,7 +77,7 @@ def late_landed_objects(listing: DataFrame) -> DataFrame:
     the number of valid envelopes they carry. Only late objects are parsed."""
     objs = RZ.unique_objects(listing).withColumn(
         "execution_date", RZ.execution_date_of(F.col("object_key")))
-    days_late = F.datediff(F.to_date("last_modified"), F.to_date("execution_date"))
+    days_late = F.datediff(F.to_date("last_modified"), F.try_to_date(F.col("execution_date")))
     late = objs.withColumn("days_late", days_late.cast("int")).where(F.col("days_late") > 0)
     counts = (RZ.parse_documents(RZ.documents(late.drop("days_late")))
               .groupBy("object_key")

@@ -34,7 +34,7 @@ def filter_date_range(df: DataFrame, days: int | None, as_of: str | dt.date) ->
         raise ValueError("days must be positive or None")
     end = dt.date.fromisoformat(str(as_of))
     start = end - dt.timedelta(days=days - 1)
-    d = F.to_date(F.col("execution_date"))
+    d = F.try_to_date(F.col("execution_date"))
     return df.where(d.between(F.lit(start), F.lit(end)))
 
 

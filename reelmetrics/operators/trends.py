@@ -155,7 +155,7 @@ def next_day_plays_forecast(fact: DataFrame) -> DataFrame:
     observed value, since the counter is cumulative. With fewer than two points the last
     value carries forward.
     """
-    day = F.datediff(F.to_date("execution_date"), F.lit("1970-01-01").cast("date"))
+    day = F.datediff(F.try_to_date(F.col("execution_date")), F.lit("1970-01-01").cast("date"))
     pts = fact.where(F.col("plays").isNotNull()).select(
         "media_id", "execution_date", day.cast("double").alias("x"),
         F.col("plays").cast("double").alias("y"))
@@ -166,7 +166,7 @@ def next_day_plays_forecast(fact: DataFrame) -> DataFrame:
         F.max_by("y", "x").alias("last_plays"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"))
-    fdate = F.date_add(F.to_date("_last"), 1)
+    fdate = F.date_add(F.try_to_date(F.col("_last")), 1)
     fx = F.datediff(fdate, F.lit("1970-01-01").cast("date")).cast("double")
     trend = F.col("intercept") + F.col("slope") * fx
     predicted = F.when(F.col("slope").isNull(), F.col("last_plays")).otherwise(
