@@ -107,3 +107,18 @@ def test_date_filter_reaches_the_scan_and_validates(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(object_key,execution_date=2024-03-08/)" in plan
     assert df.count() == 1
+
+
+def test_malformed_run_dates_do_not_fail_date_arithmetic(spark):
+    from reelmetrics.operators import raw_quality as RQ
+    from reelmetrics.operators import reports as R
+    import json
+    objects = [("raw/execution_date=2024-13-45/b.jsonl", dt.datetime(2024, 3, 9), 10, "e",
+                json.dumps(envelope(1))),
+               lines_object(D, [envelope(2)], modified=dt.datetime(2024, 3, 10))]
+    lst = listing(spark, objects)
+    late = RQ.late_landed_objects(lst).collect()
+    assert [(r.execution_date, r.days_late) for r in late] == [(D, 2)]
+    env = RZ.read_raw_zone(lst)
+    assert env.count() == 2
+    assert R.filter_date_range(env, 7, "2024-03-08").count() == 1
