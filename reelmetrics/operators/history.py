@@ -28,8 +28,13 @@ def _same_tracked(prefix_a: str, prefix_b: str):
                   [F.col(prefix_a + c).eqNullSafe(F.col(prefix_b + c)) for c in TRACKED])
 
 
-def _mark_current(history: DataFrame) -> DataFrame:
-    """is_current: the last version of a media that is present on the latest date."""
+def _mark_current(history: DataFrame, latest_date: str | None = None) -> DataFrame:
+    """is_current: the last version of a media that is present on the latest date. The
+    latest date is computed (a one-row aggregate) unless the caller knows it."""
+    if latest_date is not None:
+        return history.withColumn(
+            "is_current", F.col("valid_to").isNull() & (F.col("last_seen") == F.lit(latest_date))
+        ).select(*HISTORY_COLUMNS)
     latest = history.agg(F.max("last_seen").alias("_latest"))
     return (history.crossJoin(F.broadcast(latest))
             .withColumn("is_current", F.col("valid_to").isNull()
@@ -66,8 +71,10 @@ def empty_history(spark) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def merge_media_history(history: DataFrame, dim_day: DataFrame, run_date: str) -> DataFrame:
+def merge_media_history(history: DataFrame, dim_day: DataFrame, run_date: str,
+                        latest_date: str | None = None) -> DataFrame:
     """Fold one curated date into the history, dates being merged in ascending order.
+    `latest_date`, when given, is the newest date merged so far (including this one).
 
     Per media of the date: a new media starts version 1; equal tracked values extend the
     open version's last_seen; changed values close it (valid_to = run date) and open the
@@ -100,7 +107,7 @@ def merge_media_history(history: DataFrame, dim_day: DataFrame, run_date: str) -
         F.coalesce(F.col("_o_version") + 1, F.lit(1)).cast("int").alias("version"),
         d.alias("valid_from"), F.lit(None).cast("string").alias("valid_to"),
         d.alias("last_seen"), *[F.col("_n_" + c).alias(c) for c in TRACKED])
-    return _mark_current(h.unionByName(opened))
+    return _mark_current(h.unionByName(opened), latest_date)
 
 
 def build_media_current(dim: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def media_dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
     dim, dates = _stored_dimension(spark, base_dir, root)
     history = H.empty_history(spark)
     for i, d in enumerate(dates):
-        merged = H.merge_media_history(history, R.select_execution_date(dim, d), d)
+        merged = H.merge_media_history(history, R.select_execution_date(dim, d), d, d)
         path = f"{root}/history/v{i:05d}"
         merged.write.parquet(path)
         history = spark.read.parquet(path)
