@@ -42,29 +42,39 @@ def _for_date(df: DataFrame, run_date: str | None) -> DataFrame:
 
 
 def read_catalog_items(spark: SparkSession, base_dir: str, run_date: str | None = None) -> DataFrame:
+    """One typed row per catalog item occurrence of each run date whose pages all have a
+    usable response."""
     items = I.read_catalog_items(_for_date(_pages(spark, base_dir), run_date))
     return items.drop("item")
 
 
 def default_media_identity(spark: SparkSession, base_dir: str,
                            run_date: str | None = None) -> DataFrame:
+    """Ingest identity of each catalog item: media id, a name defaulting to 'unknown' only
+    when absent, and usability."""
     items = I.read_catalog_items(_for_date(_pages(spark, base_dir), run_date))
     return I.default_media_identity(items)
 
 
 def parse_stats_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One typed statistics row per (run date, media id) from the chosen successful
+    response."""
     return I.parse_stats_responses(_stats(spark, base_dir))
 
 
 def catalog_page_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run date and catalog page: attempts, failures, usability and the chosen
+    response's item count."""
     return I.catalog_page_health(_pages(spark, base_dir))
 
 
 def stats_lookup_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics lookups that gave no usable measures, with the reason and the attempts."""
     return I.stats_lookup_failures(_stats(spark, base_dir))
 
 
 def orphan_stats_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics requests for media absent from the same run date's catalog."""
     items = I.read_catalog_items(_pages(spark, base_dir))
     return I.orphan_stats_requests(_stats(spark, base_dir), items)
 
@@ -80,6 +90,8 @@ def run_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_error_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item processing errors of the ingest log ranked by text: lines, media, runs, first
+    and last seen."""
     apply_defaults(spark)
     return RUNS.ingest_error_frequency(tables.load(spark, base_dir, tables.INGEST_LOG))
 

@@ -178,6 +178,8 @@ def curate_daily(spark: SparkSession, base_dir: str, run_date: str | None = None
 
 
 def curate_backfill_all_dates(spark: SparkSession, base_dir: str, load_ts=None) -> DataFrame:
+    """Curate every run date with a valid envelope in one job into fresh tables; per-date
+    row counts."""
     listing = raw_listing(spark, base_dir)
     dim_path, fact_path, q_path = _curated_paths(new_workspace(spark, "backfill"))
     if load_ts is None:
@@ -216,6 +218,8 @@ def refresh(spark: SparkSession, pages: DataFrame, stats: DataFrame, run_date: s
 
 
 def daily_refresh(spark: SparkSession, base_dir: str, run_date: str | None = None) -> DataFrame:
+    """Ingest a captured run date, curate it and report its headline metrics from the stored
+    tables."""
     apply_defaults(spark)
     pages = tables.load(spark, base_dir, tables.CATALOG_PAGES)
     stats = tables.load(spark, base_dir, tables.STATS_RESPONSES)

@@ -39,29 +39,39 @@ def latest_execution_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_zone_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run date: objects, bytes, JSON Lines objects, documents, valid and rejected
+    envelopes, distinct media and duplicate envelopes."""
     return RQ.raw_zone_inventory(raw_listing(spark, base_dir))
 
 
 def raw_zone_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(run date, media) pairs landed more than once: copies, the winning copy, the
+    ingestion time span and whether copies disagree."""
     return RQ.raw_zone_duplicates(RZ.read_raw_zone(raw_listing(spark, base_dir)))
 
 
 def late_landed_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Objects written after their run date ended, with days late and the valid envelopes
+    they carry."""
     return RQ.late_landed_objects(raw_listing(spark, base_dir))
 
 
 def schema_drift_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Undeclared fields carried by valid documents, per run date and dotted field path."""
     listing = RZ.scan_objects(raw_listing(spark, base_dir), unique=True)
     parsed = RZ.parse_documents(RZ.documents(RZ.scan_objects(listing)))
     return RQ.schema_drift_fields(parsed.where(F.col("reason").isNull()))
 
 
 def raw_type_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared fields holding a value of the wrong JSON type, per run date and field."""
     listing = RZ.scan_objects(raw_listing(spark, base_dir), unique=True)
     return RQ.raw_type_mismatches(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing))))
 
 
 def log_vs_raw_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media the ingest log says it processed but that have no valid envelope, and the
+    reverse, per run date."""
     listing = raw_listing(spark, base_dir)
     log = tables.load(spark, base_dir, tables.INGEST_LOG)
     env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing))))

@@ -16,35 +16,45 @@ from reelmetrics.sources import raw_zone as RZ
 
 
 def daily_play_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-day increments of plays, page loads and hours of each media against its previous
+    present date."""
     return TR.daily_play_deltas(curated_all_dates(spark, base_dir)[1])
 
 
 def plays_by_execution_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline measures per run date: media, plays, loads, visitors, hours and mean
+    engagement."""
     return TR.plays_by_execution_date(curated_all_dates(spark, base_dir)[1])
 
 
 def new_media_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media seen for the first time on each run date, next to all media present."""
     env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(raw_listing(spark, base_dir)))))
     return TR.new_media_by_date(env)
 
 
 def removed_media_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media present on a run date and missing on the next, with their last title."""
     return TR.removed_media_by_date(latest_envelopes(raw_listing(spark, base_dir)))
 
 
 def title_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media whose title changed from one present run date to the next."""
     return TR.title_changes(curated_all_dates(spark, base_dir)[0])
 
 
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of status changes between consecutive present run dates."""
     return TR.status_transitions(curated_all_dates(spark, base_dir)[0])
 
 
 def counter_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative counters that went down between consecutive present run dates."""
     return TR.counter_regressions(curated_all_dates(spark, base_dir)[1])
 
 
 def play_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run dates whose play increment is far outside the media's usual range."""
     return TR.play_anomaly_days(TR.daily_play_deltas(curated_all_dates(spark, base_dir)[1]))
 
 
@@ -61,6 +71,7 @@ def snapshots_in_date_range(spark: SparkSession, base_dir: str, days: int | None
 
 
 def media_engagement_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension and fact of every curated date matched on media id and run date."""
     dim, fact = curated_all_dates(spark, base_dir)
     return R.join_media_engagement(dim, fact).select(
         "execution_date", "media_id", "title", "media_type", "project_id", "project_name",
@@ -76,20 +87,24 @@ def media_engagement_join_by_id(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def total_plays_all_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plays summed over every date's snapshots, as a date-blind dashboard would."""
     return R.total_plays(curated_all_dates(spark, base_dir)[1])
 
 
 def distinct_media_approx_by_project(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct media per project over all landed run dates (HLL sketches)."""
     env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(raw_listing(spark, base_dir)))))
     return TR.distinct_media_by_project(env)
 
 
 def next_day_plays_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per media, cumulative plays forecast for the day after the last run date."""
     return TR.next_day_plays_forecast(curated_all_dates(spark, base_dir)[1])
 
 
 def media_engagement_clusters(spark: SparkSession, base_dir: str, run_date: str | None = None,
                               k: int = 4) -> DataFrame:
+    """K-means clusters of media by plays, engagement, hours and duration on the run date."""
     dim, fact, _ = curated_for_date(spark, base_dir, run_date)
     return C.media_engagement_clusters(dim, fact, k=k)
 
