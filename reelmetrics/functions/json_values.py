@@ -92,5 +92,6 @@ def has_wrong_type(value: Column, kind: str) -> Column:
 
 
 def object_keys(value: Column) -> Column:
-    """Keys of a JSON object (array<string>), null when the value is not an object."""
-    return F.when(is_object(value), F.json_object_keys(F.to_json(value)))
+    """Keys of a JSON object (array<string>), null when the value is not an object. The
+    object is read as a map straight from VARIANT, without writing it back to text."""
+    return F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
