@@ -37,7 +37,7 @@ def by_bytes(batch: pa.RecordBatch, column: str = "text",
     """Cut a batch into runs of rows whose texts hold about `most` bytes; one longer text
     stands alone."""
     begin = size = 0
-    for i, value in enumerate(batch.column(column)):
+    for i, value in enumerate(batch.column(batch.schema.get_field_index(column))):
         length = value.as_buffer().size if value.is_valid else 0
         if i > begin and size + length > most:
             yield batch.slice(begin, i - begin)
@@ -64,3 +64,23 @@ def map_batches(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch], dic
                      else out[f.name].cast(f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, empty)
+
+
+def having_key(df: DataFrame, keys: DataFrame, name: str, most: int = 4_000_000) -> DataFrame:
+    """The rows of `df` whose `name` is among the distinct numbers in `keys`. Up to `most` numbers
+    are sent to the rows; more are joined by a shuffle."""
+    small = keys.count() <= most
+    return df.join(F.broadcast(keys) if small else keys, name, "left_semi")
+
+
+def keep_rows(df: DataFrame, keep: Callable[[pa.RecordBatch], list[bool]]) -> DataFrame:
+    """The rows for which `keep` holds, with all their columns, without moving them. `df` has a
+    column text."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes(batch):
+                yield part.filter(pa.array(keep(part), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics import tables
-from reelmetrics.llm.common import id_and_text, map_batches
+from reelmetrics.llm.common import id_and_text, keep_rows, map_batches
 
 ERROR_SHARE = 0.05
 BLOCK_CHARS = 8_000_000
@@ -112,7 +112,7 @@ class Matcher:
 def _blocks(items: DataFrame, most: int) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of at most `most` characters, or one longer item."""
     block, size = [], 0
-    for row in items.toLocalIterator():
+    for row in items.select("item_id", "text").orderBy("item_id", "text").toLocalIterator():
         text = normalized(row.text or "")
         if row.item_id is None or not text:
             continue
@@ -128,6 +128,19 @@ def _blocks(items: DataFrame, most: int) -> Iterator[list[tuple[int, str]]]:
 _matchers: dict[int, Matcher] = {}
 
 
+def _finder(block: list[tuple[int, str]], share: float) -> Callable[[str], Iterator]:
+    """Matcher.find for use in tasks; each worker builds the matcher once."""
+    key = hash((tuple(block), share))
+
+    def find(text: str) -> Iterator:
+        if key not in _matchers:
+            _matchers.clear()
+            _matchers[key] = Matcher(block, share)
+        return _matchers[key].find(normalized(text))
+
+    return find
+
+
 def find_items(docs: DataFrame, items: DataFrame, share: float = ERROR_SHARE,
                id_col: str = "doc_id", text_col: str = "text",
                block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -145,14 +158,11 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = ERROR_SHARE,
               "errors int, match_start bigint, match_end bigint")
 
     def searched(block: list[tuple[int, str]]) -> DataFrame:
-        key = hash(tuple(block))
+        find = _finder(block, share)
 
         def search(batch: pa.RecordBatch) -> dict:
-            if key not in _matchers:
-                _matchers.clear()
-                _matchers[key] = Matcher(block, share)
             found = [(row, *match) for row, text in enumerate(batch.column("text").to_pylist())
-                     for match in _matchers[key].find(normalized(text))]
+                     for match in find(text)]
             rows, item_ids, errors, starts, ends = zip(*found) if found else ((),) * 5
             return {"doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())),
                     "item_id": item_ids, "errors": errors, "match_start": starts,
@@ -161,11 +171,22 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = ERROR_SHARE,
         return map_batches(docs, schema, search)
 
     result = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(items.select("item_id", "text").orderBy("item_id", "text"), block_chars):
+    for block in _blocks(items, block_chars):
         result = result.unionByName(searched(block))
     return result
 
 
+def without_items(docs: DataFrame, items: DataFrame, share: float = ERROR_SHARE,
+                  block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows of `docs`, with all columns, whose text holds none of the items (see find_items)."""
+    for block in _blocks(items, block_chars):
+        find = _finder(block, share)
+        docs = keep_rows(docs, lambda batch, find=find: [
+            next(find(t or ""), None) is None
+            for t in batch.column(batch.schema.get_field_index("text")).to_pylist()])
+    return docs
+
+
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items and the edits between them."""
     return find_items(tables.load(spark, sf_dir, "documents"),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmetrics import tables
-from reelmetrics.llm.common import id_and_text, map_batches, stored
+from reelmetrics.llm.common import having_key, id_and_text, map_batches, stored
 from reelmetrics.llm.components import connected_components
 from reelmetrics.llm.shingles import shingles
 
@@ -145,7 +145,7 @@ def linked_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     low = min(1.0, 2.2 * (100 - percent) / 100)
     table = stored(_shingle_table(docs, shingle_words, low, full=False), "shingles")
     possible = stored(_possible(table, percent), "possible-nodes")
-    texts = docs.join(possible.select("doc_id"), "doc_id", "left_semi")
+    texts = having_key(docs, possible.select("doc_id"), "doc_id")
     sets = stored(_shingle_table(texts, shingle_words, 1, full=True)
                   .join(possible.select("node"), "node", "left_semi")
                   .dropDuplicates(["node"]).drop("doc_id"), "shingle-sets")

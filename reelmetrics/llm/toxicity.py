@@ -9,6 +9,7 @@ and a logistic curve turns the savings of a text into a probability.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,20 +137,30 @@ def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
 _lengths: dict[int, Lengths] = {}
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """(doc_id, score) of every row, 0 to 1. Null and empty texts have no windows and get the
-    curve's lowest value; repeated rows are scored each."""
+def scorer(model: ToxicityModel) -> Callable[[list[str | None]], np.ndarray]:
+    """A function from texts to scores, for use in tasks."""
     key = hash((model.ordinary, model.toxic))
 
-    def score(batch: pa.RecordBatch) -> dict:
+    def score(texts: list[str | None]) -> np.ndarray:
         if key not in _lengths:
             _lengths.clear()
             _lengths[key] = Lengths(model.ordinary, model.toxic)
-        x = np.array([_savings(windows(t), _lengths[key])
-                      for t in batch.column("text").to_pylist()])
+        x = np.array([_savings(windows(t or ""), _lengths[key]) for t in texts]).reshape(-1, 3)
         z = x @ model.weights[:-1] + model.weights[-1]
-        return {"doc_id": batch.column("doc_id"), "score": 1 / (1 + np.exp(-np.clip(z, -30, 30)))}
+        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+    return score
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """(doc_id, score) of every row, 0 to 1. Null and empty texts have no windows and get the
+    curve's lowest value; repeated rows are scored each."""
+    score_texts = scorer(model)
+
+    def score(batch: pa.RecordBatch) -> dict:
+        return {"doc_id": batch.column("doc_id"),
+                "score": score_texts(batch.column("text").to_pylist())}
 
     docs = id_and_text(docs, id_col, text_col)
     return map_batches(docs, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
