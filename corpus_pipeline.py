@@ -19,7 +19,7 @@ from reelmetrics.llm.packing import pack_documents
 from reelmetrics.llm.repeated_strings import remove_repeated
 from reelmetrics.llm.toxicity import fit_on_labels, scorer
 
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
