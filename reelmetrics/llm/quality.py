@@ -105,7 +105,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = TREES) -> BoostedTrees:
 
 def fit_quality(sample: pd.DataFrame) -> BoostedTrees:
     """Train on (text, label) rows."""
-    x = np.array([statistics(t) for t in sample["text"]]).reshape(len(sample), -1)
+    x = np.array([statistics(t) for t in sample["text"]])
     return fit_trees(x, sample["label"].to_numpy(float))
 
 
