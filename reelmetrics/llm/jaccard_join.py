@@ -25,7 +25,7 @@ from reelmetrics.llm.common import having_key, id_and_text, map_batches, stored
 from reelmetrics.llm.components import connected_components
 from reelmetrics.llm.shingles import shingles
 
-CENTRES = 4
+CENTRES = 12
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -92,10 +92,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _fits(percent: int) -> Column:
-    """Whether two groups x and y that share a prefix shingle can reach the similarity: the
-    shingles before it, and those after it, bound what they have in common."""
+    """Whether two nodes x and y can reach the similarity if this is the first shingle they share
+    in the common order: what follows it bounds what else they have in common."""
     n, m, i, j = (F.col(c) for c in ("x.n", "y.n", "x.place", "y.place"))
-    most = F.least(i, j) + F.least(n - i, m - j)
+    most = 1 + F.least(n - i, m - j)
     return most * (100 + percent) >= (n + m) * percent
 
 
@@ -103,9 +103,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) enough to connect every two nodes that a chain of similar nodes connects."""
     prefixes = stored(_prefixes(sets, percent), "prefixes")
     alike = Window.partitionBy("n", "prefix")
-    groups = stored(prefixes.groupBy("node").agg(F.first("n").alias("n"),
-                                                 F.sort_array(F.collect_list("shingle")).alias("prefix"))
-                    .select("node", F.min("node").over(alike).alias("group")), "prefix-groups")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "shingle")))["shingle"]
+    groups = stored(prefixes.groupBy("node").agg(F.first("n").alias("n"), in_order.alias("prefix"))
+                    .select("node", "prefix", F.min("node").over(alike).alias("group")),
+                    "prefix-groups")
     posts = stored(prefixes.join(groups.where("node = group").select("node"), "node"), "postings")
     # The same few centres everywhere, so that each group meets the ones that most others meet.
     centres = posts.groupBy("shingle").agg(*(
@@ -122,12 +123,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     # What is left: members of the same group or of paired groups, in different classes so far.
     labels = connected_components(found)
     placed = stored(groups.join(labels, "node", "left")
-                    .select("node", "group", F.coalesce("label", "node").alias("label")), "placed")
+                    .select("node", "prefix", F.coalesce("label", "node").alias("label")), "placed")
     spread = prefixes.join(placed, "node")
+    # Each pair comes up once, at the first shingle of both prefixes.
+    met = F.array_intersect("x.prefix", "y.prefix")[0] == F.col("x.shingle")
     rest = (spread.alias("x").join(spread.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
-                                   & (F.col("x.label") < F.col("y.label")) & _fits(percent))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-            .distinct())
+                                   & (F.col("x.label") < F.col("y.label")) & _fits(percent) & met)
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     return found.unionByName(_verified(rest.join(first, ["a", "b"], "left_anti"), sets, percent))
 
 
