@@ -1,30 +1,11 @@
-"""Order-independent aggregates over doubles.
-
-A sum of doubles depends on the order rows are added in, which depends on partitioning.
-Measures here carry at most a few decimals, so they are summed as DECIMAL(38, 12): exact,
-the same however the rows are split, and converted to the nearest double once at the end.
-"""
+"""Aggregates that Spark has no function for."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT = "decimal(38,12)"
-
-
-def exact_sum(c: Column) -> Column:
-    """Sum of a double column, exact to 12 decimals, as a double (null when no value)."""
-    return F.sum(c.cast(EXACT)).cast("double")
-
-
-def exact_avg(c: Column) -> Column:
-    """Mean of the non-null values of a double column (null when there is none)."""
-    return F.try_divide(exact_sum(c), F.count(c))
-
 
-def exact_weighted_avg(value: Column, weight: Column) -> Column:
-    """sum(value * weight) / sum(weight) for a double value (|value| < 1e12) and an integer
-    weight (< 1e13); the products DECIMAL(24,12) x DECIMAL(13,0) fit DECIMAL(38,12) exactly."""
-    product = value.cast("decimal(24,12)") * weight.cast("decimal(13,0)")
-    return F.try_divide(F.sum(product).cast("double"), F.sum(weight).cast("double"))
+def weighted_avg(value: Column, weight: Column) -> Column:
+    """sum(value * weight) / sum(weight); null without weight."""
+    return F.try_divide(F.sum(value * weight), F.sum(weight).cast("double"))

@@ -18,12 +18,23 @@ STRING = "string"
 BOOLEAN = "boolean"
 OBJECT = "object"
 
+_END = "end of text"
 SPARK_TYPE = {INTEGER: "bigint", NUMBER: "double", STRING: "string", BOOLEAN: "boolean"}
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text to VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text to VARIANT; null unless the whole text is one JSON value.
+
+    The parser ignores what follows the first value. So the text is parsed as the first of two
+    elements of an array, and the second must be the marker. The array goes through a lambda so
+    that the text is parsed once.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = F.transform(F.array(pair), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == _END)
+        & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))
+    return whole[0]
 
 
 def member(doc: Column, path: str) -> Column:

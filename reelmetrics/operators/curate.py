@@ -63,9 +63,9 @@ def write_curated(df: DataFrame, path: str, columns: list[str]) -> None:
 
     Dynamic partition overwrite stages the new files and swaps whole date folders at commit,
     so a rerun of a date repairs a half-finished earlier attempt and other dates stay as they
-    are. Files are sized by the shuffle that produced the rows (no single-file funnel).
+    are. Rows are rebalanced by date, so the number of files follows a date's size.
     """
-    (df.select(*columns).write.mode("overwrite")
+    (df.select(*columns).hint("rebalance", "execution_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("execution_date").parquet(path))
 

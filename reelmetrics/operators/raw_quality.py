@@ -17,6 +17,8 @@ COPY_METADATA = {"object_key", "line_number", "last_modified", "ingestion_timest
 def raw_zone_inventory(listing: DataFrame) -> DataFrame:
     """Per run date: objects, bytes, JSON Lines objects, documents, valid and rejected
     envelopes, distinct media and duplicate envelopes."""
+    # Objects whose key names no run date belong to none.
+    listing = listing.where(RZ.execution_date_of(F.col("object_key")).isNotNull())
     objs = RZ.unique_objects(listing).withColumn(
         "execution_date", RZ.execution_date_of(F.col("object_key")))
     per_object = objs.groupBy("execution_date").agg(

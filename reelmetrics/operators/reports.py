@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmetrics.functions.aggregates import exact_avg, exact_sum, exact_weighted_avg
+from reelmetrics.functions.aggregates import weighted_avg
 
 # --- scoping -------------------------------------------------------------------------
 
@@ -77,7 +77,7 @@ def total_visitors(fact: DataFrame) -> DataFrame:
 
 
 def avg_engagement(fact: DataFrame) -> DataFrame:
-    return fact.agg(F.coalesce(exact_avg(F.col("engagement_pct")), F.lit(0.0))
+    return fact.agg(F.coalesce(F.avg(F.col("engagement_pct")), F.lit(0.0))
                     .alias("avg_engagement"))
 
 
@@ -87,7 +87,7 @@ def key_metrics(dim: DataFrame, fact: DataFrame) -> DataFrame:
     f = fact.agg(
         F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint").alias("total_plays"),
         F.coalesce(F.sum("unique_visitors"), F.lit(0)).cast("bigint").alias("total_visitors"),
-        F.coalesce(exact_avg(F.col("engagement_pct")), F.lit(0.0)).alias("avg_engagement"))
+        F.coalesce(F.avg(F.col("engagement_pct")), F.lit(0.0)).alias("avg_engagement"))
     d = total_videos(dim).withColumnRenamed("total", "total_videos")
     return d.crossJoin(f).select("total_videos", "total_plays", "total_visitors",
                                  "avg_engagement")
@@ -97,7 +97,7 @@ def plays_weighted_engagement(fact: DataFrame) -> DataFrame:
     """Engagement weighted by plays over played rows with an engagement value."""
     used = fact.where(F.col("engagement_pct").isNotNull() & (F.col("plays") > 0))
     return used.agg(
-        exact_weighted_avg(F.col("engagement_pct"), F.col("plays")).alias("weighted_engagement"),
+        weighted_avg(F.col("engagement_pct"), F.col("plays")).alias("weighted_engagement"),
         F.count(F.lit(1)).cast("bigint").alias("rows_used"))
 
 
@@ -176,8 +176,8 @@ def project_engagement_rollup(dim: DataFrame, fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("videos"),
         F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint").alias("plays"),
         F.coalesce(F.sum("unique_visitors"), F.lit(0)).cast("bigint").alias("unique_visitors"),
-        F.coalesce(exact_sum(F.col("hours_watched")), F.lit(0.0)).alias("hours_watched"),
-        exact_avg(F.col("engagement_pct")).alias("avg_engagement"))
+        F.coalesce(F.sum(F.col("hours_watched")), F.lit(0.0)).alias("hours_watched"),
+        F.avg(F.col("engagement_pct")).alias("avg_engagement"))
 
 
 def media_type_breakdown(dim: DataFrame, fact: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def media_type_breakdown(dim: DataFrame, fact: DataFrame) -> DataFrame:
     return j.groupBy("media_type", "archived").agg(
         F.count(F.lit(1)).cast("bigint").alias("videos"),
         F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint").alias("plays"),
-        F.coalesce(exact_sum(F.col("hours_watched")), F.lit(0.0)).alias("hours_watched"))
+        F.coalesce(F.sum(F.col("hours_watched")), F.lit(0.0)).alias("hours_watched"))
 
 
 def project_top_videos(dim: DataFrame, fact: DataFrame, k: int = 3) -> DataFrame:
@@ -208,8 +208,8 @@ def project_hours_share(dim: DataFrame, fact: DataFrame) -> DataFrame:
     one-row aggregate paired with every project row."""
     j = join_media_engagement(dim, fact)
     per = j.groupBy("project_id").agg(
-        F.coalesce(exact_sum(F.col("hours_watched")), F.lit(0.0)).alias("hours_watched"))
-    total = j.agg(exact_sum(F.col("hours_watched")).alias("_total"))
+        F.coalesce(F.sum(F.col("hours_watched")), F.lit(0.0)).alias("hours_watched"))
+    total = j.agg(F.sum(F.col("hours_watched")).alias("_total"))
     return per.crossJoin(F.broadcast(total)).select(
         "project_id", "hours_watched",
         F.when(F.col("_total") != 0, F.col("hours_watched") / F.col("_total")).alias("share"))

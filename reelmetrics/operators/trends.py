@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmetrics.functions.aggregates import exact_avg, exact_sum
 
 
 def _by_media():
@@ -37,8 +36,8 @@ def plays_by_execution_date(fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint").alias("total_plays"),
         F.coalesce(F.sum("page_loads"), F.lit(0)).cast("bigint").alias("total_page_loads"),
         F.coalesce(F.sum("unique_visitors"), F.lit(0)).cast("bigint").alias("total_visitors"),
-        F.coalesce(exact_sum(F.col("hours_watched")), F.lit(0.0)).alias("total_hours_watched"),
-        F.coalesce(exact_avg(F.col("engagement_pct")), F.lit(0.0)).alias("avg_engagement"))
+        F.coalesce(F.sum(F.col("hours_watched")), F.lit(0.0)).alias("total_hours_watched"),
+        F.coalesce(F.avg(F.col("engagement_pct")), F.lit(0.0)).alias("avg_engagement"))
 
 
 def new_media_by_date(envelopes: DataFrame) -> DataFrame:
@@ -188,5 +187,5 @@ def project_engagement_trend(dim: DataFrame, fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("media"),
         F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint").alias("plays"),
         F.coalesce(F.sum("unique_visitors"), F.lit(0)).cast("bigint").alias("unique_visitors"),
-        F.coalesce(exact_sum(F.col("hours_watched")), F.lit(0.0)).alias("hours_watched"),
-        exact_avg(F.col("engagement_pct")).alias("avg_engagement"))
+        F.coalesce(F.sum(F.col("hours_watched")), F.lit(0.0)).alias("hours_watched"),
+        F.avg(F.col("engagement_pct")).alias("avg_engagement"))

@@ -4,6 +4,7 @@ dimension and fact derived from the raw zone."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ def run_dates_desc(listing: DataFrame) -> list[str]:
     is one entry per calendar day, so it is small whatever the data volume."""
     rows = (listing.select(RZ.execution_date_of(F.col("object_key")).alias("d"))
             .where(F.col("d").isNotNull()).distinct().collect())
-    return sorted((r.d for r in rows), reverse=True)
+    # A folder such as execution_date=unknown is no run date.
+    return sorted((r.d for r in rows if re.fullmatch(r"\d{4}-\d{2}-\d{2}", r.d)), reverse=True)
 
 
 def latest_valid_date(listing: DataFrame) -> str | None:

@@ -135,7 +135,13 @@ def ingest_run(spark: SparkSession, pages: DataFrame, stats: DataFrame, run_date
     ingested = ingested_at or start
     ingested_text = ingested.isoformat(timespec="microseconds") if hasattr(ingested, "isoformat") \
         else str(ingested)
-    ok, landed, rejected = land_run_date(pages, stats, run_date, raw_root, ingested_text)
+    unexpected = None
+    try:
+        ok, landed, rejected = land_run_date(pages, stats, run_date, raw_root, ingested_text)
+    except Exception as error:  # any failure of a run is part of its record
+        log.exception("ingest of %s broke off", run_date)
+        ok, landed, rejected = False, 0, None
+        unexpected = f"Unexpected error: {str(error).splitlines()[0] if str(error) else type(error).__name__}"
     end = utc_now()
     spark_ = spark
     base = spark_.range(1).select(
@@ -152,7 +158,7 @@ def ingest_run(spark: SparkSession, pages: DataFrame, stats: DataFrame, run_date
             F.lit(landed).cast("bigint").alias("records_ingested"), errors.alias("errors"),
             "_start", "_end")
     else:
-        msg = I.FETCH_FAILED + f"catalog of {run_date} has a page without a usable response"
+        msg = unexpected or I.FETCH_FAILED + f"catalog of {run_date} has a page without a usable response"
         row = base.select(
             "execution_date", F.lit("FAILED").alias("status"), F.lit(500).alias("status_code"),
             F.lit(0).cast("bigint").alias("media_processed"),
@@ -222,10 +228,11 @@ def ingest_all_captured_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(RUN_STATUS_SCHEMA).parquet(f"{root}/run_status")
 
 
-def ingest_live(spark: SparkSession, factory, run_date: str, root: str) -> DataFrame:
-    """Ingest one run date from the live API: land the catalog pages and the statistics
+def ingest_live(spark: SparkSession, factory, run_date: str | None, root: str) -> DataFrame:
+    """Ingest one run date (None: today in UTC) from the live API: land the catalog pages and the statistics
     lookups of its usable items under `root/captured/`, then ingest from the landed rows
     into `root/raw`, appending the run status to `root/run_status`."""
+    run_date = run_date or utc_now().date().isoformat()
     pages = api.fetch_catalog_pages(spark, factory, run_date, f"{root}/captured/catalog_pages")
     items = I.read_catalog_items(pages)
     ids = items.where(F.col("id").isNotNull()).select(F.col("id").alias("media_id"))

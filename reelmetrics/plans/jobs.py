@@ -151,7 +151,7 @@ def compact_raw_zone(listing: DataFrame, out_root: str, quarantine_path: str | N
                                               "execution_date", "object_key", "line_number",
                                               "last_modified"))
     (winners.select("execution_date", RZ.one_line(F.col("doc")).alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "execution_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", RZ.MAX_ENVELOPES_PER_OBJECT)
      .partitionBy("execution_date").text(out_root))
 

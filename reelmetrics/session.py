@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # JSON objects may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Run dates are text everywhere; partition folders must not turn them into dates.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
@@ -45,9 +47,8 @@ def apply_defaults(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    On a cluster this is set by the deployment and is visible to every executor. Only
-    when it is unset (a laptop or a test) does this create a local folder and register
-    it, so that checkpoint() and written tables have somewhere to go.
+    On a cluster the deployment must set it to a folder that every executor sees; without one
+    this raises an error. Only a local session (a laptop or a test) gets a new local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         conf_dir = spark.conf.get("spark.checkpoint.dir", None)
         if conf_dir:
             sc.setCheckpointDir(conf_dir)
+        elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelmetrics-"))
         current = sc.getCheckpointDir()

@@ -107,7 +107,7 @@ def fetch_catalog_pages(spark: SparkSession, factory: TransportFactory, run_date
 
     Pages are fetched a batch at a time, one task per page, each page retried up to
     `max_attempts` times; every attempt is landed as a row. Fetching stops after a batch
-    holding a page that is short, empty or without a usable answer. Only that one number
+    holding an empty page or one without a usable answer; a short page can have others after it. Only that one number
     comes back to the driver per batch. Returns the landed rows of the run date.
     """
     validate_run_date(run_date)
@@ -126,7 +126,7 @@ def fetch_catalog_pages(spark: SparkSession, factory: TransportFactory, run_date
         per_page_items = landed.groupBy("page_number").agg(
             F.max(F.when(F.col("http_status") == 200, items)).alias("n"))
         smallest = per_page_items.agg(F.min(F.coalesce("n", F.lit(-1)))).first()[0]
-        if smallest is None or smallest < per_page:
+        if smallest is None or smallest <= 0:
             break
         first += pages_per_batch
     return spark.read.schema(PAGES_SCHEMA).parquet(pages_path).where(

@@ -60,25 +60,22 @@ def unique_objects(listing: DataFrame) -> DataFrame:
     return listing.dropDuplicates(["object_key"])
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a thin scan over the cluster's cores before CPU-heavy parsing.
+PARSE_PARTITIONS = "reelmetrics.parsePartitions"
 
-    A listing stored in a few large row groups yields fewer input splits than there are
-    cores, and parsing would then run on a few tasks. Only a plain scan (no shuffle below)
-    may be passed here: its split count is known without running anything. A scan with
-    enough splits, the normal case for a large raw zone, is returned unchanged.
-    """
-    target = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < target:
-        return scan.repartition(target)
-    return scan
 
+def scan_objects(listing: DataFrame, run_date: str | None = None, unique: bool = False,
+                 parse_partitions: int | None = None) -> DataFrame:
+    """Objects to parse: those of one run date (or all), each once when `unique`.
 
-def scan_objects(listing: DataFrame, run_date: str | None = None, unique: bool = False) -> DataFrame:
-    """Objects to parse: those of one run date (or all), read once when `unique` (the
-    de-duplicating shuffle then spreads the work), else spread over the cores."""
+    Parsing runs in the tasks of the scan. For a listing stored in fewer row groups than there
+    are cores, `parse_partitions`, or the session setting reelmetrics.parsePartitions, names a
+    number of partitions to deal the objects to first.
+    """
     selected = restrict_to_date(listing, run_date)
-    return unique_objects(selected) if unique else spread(selected)
+    if unique:
+        return unique_objects(selected)
+    parts = parse_partitions or listing.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return selected.repartition(int(parts)) if parts else selected
 
 
 def documents(listing: DataFrame) -> DataFrame:
@@ -114,7 +111,9 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 def envelope_columns(js: Column) -> list[Column]:
     """Typed, flattened envelope fields of a parsed document, in declared order."""
     cols = [J.field(js, path, kind).alias(name) for path, name, kind in ENVELOPE_FIELDS]
-    cols.append(F.try_to_timestamp(J.field(js, "$.ingestion_timestamp", J.STRING))
+    # Text without a date would be read as a time of today.
+    text = J.field(js, "$.ingestion_timestamp", J.STRING)
+    cols.append(F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(text))
                 .alias("ingestion_ts"))
     return cols
 
