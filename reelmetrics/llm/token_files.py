@@ -37,7 +37,7 @@ class TokenFileWriter:
 
     def __init__(self, stream, id_type: pa.DataType):
         self._stream, self._id_type = stream, id_type
-        self._pack = zstandard.ZstdCompressor(level=3).compress
+        self._pack = zstandard.ZstdCompressor(level=1).compress
         self._entries: list[tuple[int, int, int]] = []
         self._doc_ids: list = []
         self.tokens = 0
@@ -65,7 +65,7 @@ class TokenFileReader:
     """Random access to the documents of one file (`source` has read, seek and size)."""
 
     def __init__(self, source):
-        self._source = source
+        self._source, self._unpack = source, zstandard.ZstdDecompressor().decompress
         size = source.size()
         count, flags, magic = struct.unpack("<IBI", self._at(size - 9, 9))
         if magic != END_MAGIC or flags != 0x80:
@@ -88,7 +88,7 @@ class TokenFileReader:
         """The ids of document `number`, decompressing only its frame."""
         entry = self._entries[number]
         frame = self._at(int(self._starts[number]), int(entry["packed"]))
-        ids = zstandard.ZstdDecompressor().decompress(frame, max_output_size=int(entry["size"]))
+        ids = self._unpack(frame, max_output_size=int(entry["size"]))
         if len(ids) != entry["size"] or xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF != entry["checksum"]:
             raise ValueError(f"document {number} is damaged")
         return ids
