@@ -9,7 +9,8 @@
 4. Groups that share a prefix shingle and pass the filters on size and position are paired, and
    their members verified. A few central groups are paired with all others first. After that
    only members that are not yet in the same class are compared, so large groups of copies do
-   not give all their pairs.
+   not give all their pairs. A bitmap of each set, in which every shingle flips one bit, bounds
+   from below by how many shingles two sets differ, and leaves few pairs that fail in the end.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from reelmetrics.llm.components import connected_components
 from reelmetrics.llm.shingles import shingles
 
 CENTRES = 12
+BITMAP_WORDS = 8  # of 64 bits
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -33,26 +35,37 @@ def _needed(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / F.lit(100) - F.lit(1e-9)).cast("long")
 
 
+def _bitmap(found: np.ndarray) -> np.ndarray:
+    """Each shingle flips the bit that its lowest bits name."""
+    bits = 64 * BITMAP_WORDS
+    flips = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def _shingle_table(docs: DataFrame, size: int, low_share: float, full: bool) -> DataFrame:
-    """doc_id, node (hash of the shingle set), n, and the shingles: all of them, or those with
-    the lowest hashes."""
+    """doc_id, node (hash of the shingle set), n, and the shingles: all of them, with the set's
+    bitmap, or those with the lowest hashes."""
     limit = np.uint64(int(low_share * 2**64) - 1) if not full else np.uint64(2**64 - 1)
 
     def work(batch: pa.RecordBatch) -> dict:
-        nodes, counts, values, ends = [], [], [], [0]
+        nodes, counts, values, ends, bitmaps = [], [], [], [0], []
         for text in batch.column("text").to_pylist():
             found = shingles(text, size)
             nodes.append(xxhash.xxh64_intdigest(found.tobytes()) - 2**63)
             counts.append(len(found))
             values.append(found[:np.searchsorted(found, limit, "right")])
             ends.append(ends[-1] + len(values[-1]))
+            if full:
+                bitmaps.append(_bitmap(found))
         flat = np.concatenate(values) if values else np.empty(0, np.uint64)
         return {"doc_id": batch.column("doc_id"), "node": nodes, "n": counts,
                 "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                     pa.array(flat.view(np.int64)))}
+                                                     pa.array(flat.view(np.int64))),
+                "bitmap": bitmaps}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs, f"doc_id {kind}, node bigint, n bigint, shingles array<bigint>", work)
+    return map_batches(docs, f"doc_id {kind}, node bigint, n bigint, shingles array<bigint>"
+                       + ", bitmap array<bigint>" * full, work)
 
 
 def _possible(table: DataFrame, percent: int) -> DataFrame:
@@ -99,6 +112,14 @@ def _fits(percent: int) -> Column:
     return most * (100 + percent) >= (n + m) * percent
 
 
+def _near(percent: int) -> Column:
+    """Whether the bitmaps of x and y differ in no more bits than similar sets have shingles that
+    only one of them holds."""
+    bits = sum((F.bit_count(F.col("x.bitmap")[i].bitwiseXOR(F.col("y.bitmap")[i]))
+                for i in range(BITMAP_WORDS)), F.lit(0))
+    return bits * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) enough to connect every two nodes that a chain of similar nodes connects."""
     prefixes = stored(_prefixes(sets, percent), "prefixes")
@@ -122,13 +143,15 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     # What is left: members of the same group or of paired groups, in different classes so far.
     labels = connected_components(found)
-    placed = stored(groups.join(labels, "node", "left")
-                    .select("node", "prefix", F.coalesce("label", "node").alias("label")), "placed")
+    placed = stored(groups.join(labels, "node", "left").join(sets.select("node", "bitmap"), "node")
+                    .select("node", "prefix", "bitmap", F.coalesce("label", "node").alias("label")),
+                    "placed")
     spread = prefixes.join(placed, "node")
     # Each pair comes up once, at the first shingle of both prefixes.
     met = F.array_intersect("x.prefix", "y.prefix")[0] == F.col("x.shingle")
     rest = (spread.alias("x").join(spread.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
-                                   & (F.col("x.label") < F.col("y.label")) & _fits(percent) & met)
+                                   & (F.col("x.label") < F.col("y.label")) & _fits(percent)
+                                   & _near(percent) & met)
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     return found.unionByName(_verified(rest.join(first, ["a", "b"], "left_anti"), sets, percent))
 
