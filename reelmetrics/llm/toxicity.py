@@ -9,7 +9,7 @@ and a logistic curve turns the savings of a text into a probability.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +41,7 @@ def windows(text: str) -> set[bytes]:
     return found
 
 
-def _train(texts: list[set[bytes]], size: int) -> bytes:
+def _train(texts: list[tuple[bytes, ...]], size: int) -> bytes:
     """Dictionary content for these texts; what is too little to train on is used as it is."""
     samples = [b" " + b" ".join(sorted(t)) + b" " for t in texts if t]
     if sum(map(len, samples)) > 10 * size and len(samples) > 10:
@@ -75,7 +75,7 @@ class Lengths(dict):
         return saved
 
 
-def _savings(found: set[bytes], lengths: Lengths) -> list[float]:
+def _savings(found: Collection[bytes], lengths: Lengths) -> list[float]:
     """Inputs of the logistic curve: the largest saving, the three largest, and all of them for
     the number of windows."""
     saved = sorted((s for s in map(lengths.__getitem__, found) if s > 0), reverse=True)
@@ -108,7 +108,9 @@ def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     """Train on (doc_id, text, label) rows. Two thirds of them make the dictionaries and the
     rest, which those have not seen, the curve. With fewer than two classes every score is the
     share of label 1, or 0.5 without rows."""
-    texts = [windows(t) for t in sample["text"]]
+    # One object for each distinct window keeps the sample small on the driver.
+    known: dict[bytes, bytes] = {}
+    texts = [tuple(known.setdefault(w, w) for w in sorted(windows(t))) for t in sample["text"]]
     y = sample["label"].to_numpy(float)
     if len(set(y)) < 2:
         share = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
