@@ -26,7 +26,7 @@ from reelmetrics.llm.common import having_key, id_and_text, map_batches, stored
 from reelmetrics.llm.components import connected_components
 from reelmetrics.llm.shingles import shingles
 
-CENTRES = 12
+CENTRES = 4
 BITMAP_WORDS = 8  # of 64 bits
 
 
@@ -126,16 +126,18 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     alike = Window.partitionBy("n", "prefix")
     in_order = F.sort_array(F.collect_list(F.struct("place", "shingle")))["shingle"]
     groups = stored(prefixes.groupBy("node").agg(F.first("n").alias("n"), in_order.alias("prefix"))
-                    .select("node", "prefix", F.min("node").over(alike).alias("group")),
+                    .join(sets.select("node", "bitmap"), "node")
+                    .select("node", "prefix", "bitmap", F.min("node").over(alike).alias("group")),
                     "prefix-groups")
-    posts = stored(prefixes.join(groups.where("node = group").select("node"), "node"), "postings")
+    posts = stored(prefixes.join(groups.where("node = group").select("node", "bitmap"), "node"),
+                   "postings")
     # The same few centres everywhere, so that each group meets the ones that most others meet.
     centres = posts.groupBy("shingle").agg(*(
-        F.min_by(F.struct("node", "n", "place"), F.xxhash64("node", F.lit(i))).alias(f"c{i}")
+        F.min_by(F.struct("node", "n", "place", "bitmap"), F.xxhash64("node", F.lit(i))).alias(f"c{i}")
         for i in range(CENTRES)))
     near = (posts.alias("x").join(centres.select(
         "shingle", F.inline(F.array(*(f"c{i}" for i in range(CENTRES))))).alias("y"), "shingle")
-        .where(_fits(percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+        .where(_fits(percent) & _near(percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     members = groups.select(F.col("node").alias("a"), F.col("group").alias("b"))
     first = near.unionByName(members).where("a != b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -143,7 +145,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     # What is left: members of the same group or of paired groups, in different classes so far.
     labels = connected_components(found)
-    placed = stored(groups.join(labels, "node", "left").join(sets.select("node", "bitmap"), "node")
+    placed = stored(groups.join(labels, "node", "left")
                     .select("node", "prefix", "bitmap", F.coalesce("label", "node").alias("label")),
                     "placed")
     spread = prefixes.join(placed, "node")
