@@ -8,12 +8,15 @@ so the choice never depends on row order.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.functions import json_values as J
 from reelmetrics.operators.dedup import keep_first
 from reelmetrics.schemas import CATALOG_FIELDS, STATS_FIELDS
+from reelmetrics.sources.raw_zone import one_line
 
 PROCESSING_ERROR = "Processing error: "
 FETCH_FAILED = "Media fetch failed: "
@@ -28,7 +31,7 @@ def catalog_responses(pages: DataFrame) -> DataFrame:
     js = J.parse(F.col("body"))
     usable = (F.col("http_status") == 200) & F.coalesce(J.is_array(js), F.lit(False))
     return pages.select("page_id", "execution_date", "page_number", "requested_at",
-                        "http_status", js.alias("js"), F.coalesce(usable, F.lit(False))
+                        "http_status", "body", js.alias("js"), F.coalesce(usable, F.lit(False))
                         .alias("usable"))
 
 
@@ -51,13 +54,18 @@ def catalog_date_outcomes(responses: DataFrame) -> DataFrame:
 
 def read_catalog_items(pages: DataFrame) -> DataFrame:
     """One typed row per catalog item occurrence of every run date whose pages all have a
-    usable response; `item` keeps the whole object (VARIANT), unknown fields included."""
+    usable response; `item_text` keeps the whole object as it was received, unknown fields and
+    the form of its numbers included."""
     responses = catalog_responses(pages)
     ok_dates = catalog_date_outcomes(responses).where(F.col("ok")).select("execution_date")
     chosen = chosen_catalog_pages(responses).join(ok_dates, "execution_date", "left_semi")
-    items = chosen.select("execution_date", "page_number", F.posexplode(
-        F.try_variant_get(F.col("js"), "$", "array<variant>")).alias("position", "item"))
-    items = items.where(J.is_object(F.col("item")))
+    both = chosen.select("execution_date", "page_number",
+                         F.try_variant_get(F.col("js"), "$", "array<variant>").alias("item"),
+                         F.from_json("body", "array<string>").alias("item_text"))
+    items = (both.select("execution_date", "page_number", F.posexplode(
+        F.arrays_zip("item", "item_text")).alias("position", "both"))
+        .select("execution_date", "page_number", "position", "both.*")
+        .where(J.is_object(F.col("item"))))
     it = F.col("item")
     return items.select(
         "execution_date", "page_number", F.col("position").cast("int").alias("position"),
@@ -65,7 +73,7 @@ def read_catalog_items(pages: DataFrame) -> DataFrame:
         J.field(it, "$.name", J.STRING).alias("name"),
         J.member(it, "$.name").isNotNull().alias("name_present"),
         *[J.field(it, path, kind).alias(col) for path, col, kind in CATALOG_FIELDS[2:]],
-        "item")
+        "item_text")
 
 
 def catalog_page_health(pages: DataFrame) -> DataFrame:
@@ -84,13 +92,14 @@ def catalog_page_health(pages: DataFrame) -> DataFrame:
                     (F.col("attempts") > 1).alias("retried"))
 
 
-def default_media_identity(items: DataFrame) -> DataFrame:
+def default_media_identity(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ingest identity of each catalog item: media_id, and a name that is 'unknown'
-    only when the name key is absent (an explicit null stays null)."""
+    only when the name key is absent (an explicit null stays null). Columns named in `keep` are
+    carried along."""
     return items.select(
         "execution_date", "page_number", "position", F.col("id").alias("media_id"),
         F.when(~F.col("name_present"), F.lit("unknown")).otherwise(F.col("name")).alias("name"),
-        F.col("id").isNotNull().alias("usable"))
+        F.col("id").isNotNull().alias("usable"), *keep)
 
 
 # --- statistics ----------------------------------------------------------------------
@@ -116,7 +125,7 @@ def stats_lookups(responses: DataFrame) -> DataFrame:
         "execution_date", "media_id", "attempts", F.coalesce("has_200", F.lit(False))
         .alias("has_200"), "all_timeout", "last_known_status",
         F.col("_latest.s").alias("latest_status"), ok.alias("lookup_ok"),
-        F.when(ok, js).alias("stats"))
+        F.when(ok, js).alias("stats"), F.when(ok, F.col("chosen_body")).alias("stats_text"))
 
 
 def stats_measures(stats) -> list:
@@ -167,18 +176,18 @@ def landing_items(identities_with_items: DataFrame) -> DataFrame:
 
 def build_envelopes(items: DataFrame, lookups: DataFrame, ingested_at: str) -> DataFrame:
     """Join items to their statistics (left: a failed lookup keeps the item with `{}`) and
-    build each envelope's JSON text, keeping the whole catalog object."""
-    j = items.join(lookups.select("execution_date", "media_id", "lookup_ok", "stats"),
+    build each envelope's JSON text. The catalog object and the statistics go in as they were
+    received, so 5.0 stays 5.0 and long integers keep their digits."""
+    j = items.join(lookups.select("execution_date", "media_id", "stats_text"),
                    ["execution_date", "media_id"], "left")
-    stats = F.coalesce(F.col("stats"), F.parse_json(F.lit("{}")))
-    envelope = F.struct(
-        F.col("media_id").alias("media_id"), F.col("name").alias("name"),
-        F.col("item").alias("media_info"), stats.alias("stats"),
-        F.lit(ingested_at).alias("ingestion_timestamp"))
-    return j.select(
-        "execution_date", "media_id", "name", "page_number", "position",
-        stats.alias("stats"), "item",
-        F.to_json(envelope, {"ignoreNullFields": "false"}).alias("envelope"))
+    identity = F.to_json(F.struct("media_id", "name"), {"ignoreNullFields": "false"})
+    envelope = F.concat(
+        F.left(identity, F.char_length(identity) - 1),
+        F.lit(',"media_info":'), one_line(F.col("item_text")),
+        F.lit(',"stats":'), F.coalesce(one_line(F.col("stats_text")), F.lit("{}")),
+        F.lit(f',"ingestion_timestamp":{json.dumps(ingested_at)}}}'))
+    return j.select("execution_date", "media_id", "name", "page_number", "position",
+                    envelope.alias("envelope"))
 
 
 def rejected_items(identities: DataFrame) -> DataFrame:

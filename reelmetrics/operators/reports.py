@@ -93,6 +93,19 @@ def key_metrics(dim: DataFrame, fact: DataFrame) -> DataFrame:
                                  "avg_engagement")
 
 
+def key_metrics_by_date(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """The four headline numbers of every run date of the dimension."""
+    f = fact.groupBy("execution_date").agg(
+        F.sum("plays").alias("plays"), F.sum("unique_visitors").alias("visitors"),
+        F.avg("engagement_pct").alias("engagement"))
+    d = dim.groupBy("execution_date").agg(F.count(F.lit(1)).alias("total_videos"))
+    return d.join(f, "execution_date", "left").select(
+        "execution_date", "total_videos",
+        F.coalesce("plays", F.lit(0)).cast("bigint").alias("total_plays"),
+        F.coalesce("visitors", F.lit(0)).cast("bigint").alias("total_visitors"),
+        F.coalesce("engagement", F.lit(0.0)).alias("avg_engagement"))
+
+
 def plays_weighted_engagement(fact: DataFrame) -> DataFrame:
     """Engagement weighted by plays over played rows with an engagement value."""
     used = fact.where(F.col("engagement_pct").isNotNull() & (F.col("plays") > 0))

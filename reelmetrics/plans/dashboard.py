@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,20 +11,43 @@ from reelmetrics.operators import reports as R
 from reelmetrics.plans.context import curated_all_dates, curated_for_date
 
 
+# Columns of the panels' rows as one table, after panel, position and execution_date.
+PANEL_COLUMNS = ["total_videos", "total_plays", "total_visitors", "avg_engagement", "title",
+                 "duration_seconds", "project_name", "plays", "unique_visitors", "engagement_pct",
+                 "media_name", "hours_watched", "media_id", "media_type", "status", "created_at",
+                 "hashed_id", "description", "updated_at", "archived", "project_id",
+                 "load_timestamp", "page_loads", "play_rate"]
+
+
 def _numbered(panel: str, df: DataFrame, order: list) -> DataFrame:
-    """Rows of a small, already limited panel as (panel, position, row JSON). The ordered
+    """Rows of a small, already limited panel with panel and position before them. The ordered
     window spans only the panel's k rows."""
     cols = [c for c in df.columns if not c.startswith("_")]
     w = Window.orderBy(*order)
     return df.select(F.lit(panel).alias("panel"), F.row_number().over(w).cast("int")
-                     .alias("position"),
-                     F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row"))
+                     .alias("position"), *cols)
 
 
 def dashboard_panels(dim: DataFrame, fact: DataFrame) -> DataFrame:
-    """Every panel of the dashboard as rows of (panel, position, row): headline metrics,
-    top videos, the plays bar chart, engagement and watch-time leaders, the library and
-    both previews. Each top-k panel is planned as its own top-k step."""
+    """Every panel of the dashboard as rows of (panel, position, row JSON)."""
+    return reduce(DataFrame.unionByName, (
+        p.select("panel", "position", F.to_json(F.struct(*p.columns[2:]),
+                                                {"ignoreNullFields": "false"}).alias("row"))
+        for p in _panels(dim, fact)))
+
+
+def panel_rows(dim: DataFrame, fact: DataFrame, run_date: str) -> DataFrame:
+    """Every panel of the dashboard as rows of one typed table; columns that a panel does not
+    have are null."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  (p.drop("execution_date") for p in _panels(dim, fact)))
+    return rows.select("panel", "position", F.lit(run_date).alias("execution_date"),
+                       *PANEL_COLUMNS)
+
+
+def _panels(dim: DataFrame, fact: DataFrame) -> list[DataFrame]:
+    """The panels: headline metrics, top videos, the plays bar chart, engagement and watch-time
+    leaders, the library and both previews. Each top-k panel is planned as its own top-k step."""
     j = R.join_media_engagement(dim, fact)
     plays_order = [F.col("plays").desc_nulls_last(), F.col("_media_id").asc()]
     top = (j.orderBy(F.col("plays").desc_nulls_last(), "media_id").limit(20)
@@ -51,7 +76,7 @@ def dashboard_panels(dim: DataFrame, fact: DataFrame) -> DataFrame:
     prev_dim = R.preview(dim).withColumn("_media_id", F.col("media_id"))
     prev_fact = R.preview(fact).withColumn("_media_id", F.col("media_id"))
     metrics = R.key_metrics(dim, fact)
-    panels = [
+    return [
         _numbered("key_metrics", metrics, [F.lit(1)]),
         _numbered("top_videos", top, plays_order),
         _numbered("top_videos_by_plays", bar, plays_order),
@@ -62,10 +87,6 @@ def dashboard_panels(dim: DataFrame, fact: DataFrame) -> DataFrame:
         _numbered("preview_dim_media", prev_dim, id_order),
         _numbered("preview_fact_engagement", prev_fact, id_order),
     ]
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def dashboard_report(spark: SparkSession, base_dir: str, run_date: str | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ def read_catalog_items(spark: SparkSession, base_dir: str, run_date: str | None
     """One typed row per catalog item occurrence of each run date whose pages all have a
     usable response."""
     items = I.read_catalog_items(_for_date(_pages(spark, base_dir), run_date))
-    return items.drop("item")
+    return items.drop("item_text")
 
 
 def default_media_identity(spark: SparkSession, base_dir: str,
@@ -111,9 +111,7 @@ def land_run_date(pages: DataFrame, stats: DataFrame, run_date: str, raw_root: s
     if not outcome or not outcome[0].ok:
         return False, 0, None
     items = I.read_catalog_items(pages_d)
-    ids = I.default_media_identity(items).join(
-        items.select("execution_date", "page_number", "position", "item"),
-        ["execution_date", "page_number", "position"])
+    ids = I.default_media_identity(items, keep=("item_text",))
     lookups = I.stats_lookups(_for_date(stats, run_date))
     env = I.build_envelopes(I.landing_items(ids), lookups, ingested_at)
     obs = Observation("landed")

@@ -159,7 +159,7 @@ def compact_raw_zone(listing: DataFrame, out_root: str, quarantine_path: str | N
 # --- registered jobs -----------------------------------------------------------------
 
 
-def _curated_paths(root: str) -> tuple[str, str, str]:
+def curated_paths(root: str) -> tuple[str, str, str]:
     return f"{root}/dim_media", f"{root}/fact_engagement", f"{root}/quarantine"
 
 
@@ -172,7 +172,7 @@ def curate_daily(spark: SparkSession, base_dir: str, run_date: str | None = None
         run_date = latest_valid_date(listing)
         if run_date is None:
             raise NoDataToProcess(NO_DATA)
-    dim_path, fact_path, q_path = _curated_paths(new_workspace(spark, "curate"))
+    dim_path, fact_path, q_path = curated_paths(new_workspace(spark, "curate"))
     ts = load_ts or day_after(run_date)
     return curate(spark, listing, run_date, ts, dim_path, fact_path, q_path)
 
@@ -181,7 +181,7 @@ def curate_backfill_all_dates(spark: SparkSession, base_dir: str, load_ts=None)
     """Curate every run date with a valid envelope in one job into fresh tables; per-date
     row counts."""
     listing = raw_listing(spark, base_dir)
-    dim_path, fact_path, q_path = _curated_paths(new_workspace(spark, "backfill"))
+    dim_path, fact_path, q_path = curated_paths(new_workspace(spark, "backfill"))
     if load_ts is None:
         dates = run_dates_desc(listing)
         load_ts = default_load_ts(dates[0] if dates else None)
@@ -210,7 +210,7 @@ def refresh(spark: SparkSession, pages: DataFrame, stats: DataFrame, run_date: s
                             ingested_at=run_ts)
     if status.select("status").first().status != "SUCCESS":
         raise NoDataToProcess(NO_DATA)
-    dim_path, fact_path, q_path = _curated_paths(root)
+    dim_path, fact_path, q_path = curated_paths(root)
     listing = RZ.list_raw_zone_files(spark, raw_root)
     curate(spark, listing, run_date, run_ts, dim_path, fact_path, q_path)
     dim, fact = read_curated(spark, dim_path, fact_path, run_date)

@@ -10,18 +10,24 @@ from reelmetrics.operators import raw_quality as RQ
 from reelmetrics.operators.dedup import latest_raw_per_key as _latest
 from reelmetrics.plans.context import raw_listing
 from reelmetrics.schemas import RAW_ZONE_COLUMNS
+from reelmetrics.session import new_workspace
 from reelmetrics.sources import raw_zone as RZ
 
 
 def read_raw_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid envelope of both layouts as one typed row, keyed by (object_key,
-    line_number)."""
+    line_number). Rejected documents are stored in a quarantine table."""
+    quarantine_raw_objects(spark, base_dir)
     return RZ.read_raw_zone(raw_listing(spark, base_dir))
 
 
 def quarantine_raw_objects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rejected raw-zone document with its reason and size."""
-    return RZ.quarantine(raw_listing(spark, base_dir))
+    """Store every rejected raw-zone document with its reason and size in a quarantine table,
+    by run date, and return the stored rows."""
+    rejected = RZ.quarantine(raw_listing(spark, base_dir))
+    path = new_workspace(spark, "quarantine")
+    RZ.write_quarantine(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path).select(rejected.columns)
 
 
 def latest_raw_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,14 +65,14 @@ def late_landed_objects(spark: SparkSession, base_dir: str) -> DataFrame:
 def schema_drift_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Undeclared fields carried by valid documents, per run date and dotted field path."""
     listing = RZ.scan_objects(raw_listing(spark, base_dir), unique=True)
-    parsed = RZ.parse_documents(RZ.documents(RZ.scan_objects(listing)))
+    parsed = RZ.parse_documents(RZ.documents(listing))
     return RQ.schema_drift_fields(parsed.where(F.col("reason").isNull()))
 
 
 def raw_type_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declared fields holding a value of the wrong JSON type, per run date and field."""
     listing = RZ.scan_objects(raw_listing(spark, base_dir), unique=True)
-    return RQ.raw_type_mismatches(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing))))
+    return RQ.raw_type_mismatches(RZ.parse_documents(RZ.documents(listing)))
 
 
 def log_vs_raw_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,19 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.operators import reports as R
-from reelmetrics.plans.context import curated_for_date
+from reelmetrics.plans import jobs
+from reelmetrics.plans.context import (curated_for_date, default_load_ts, raw_listing,
+                                       resolve_run_date)
+from reelmetrics.session import new_workspace
+
+
+def _stored_partition(spark: SparkSession, base_dir: str, run_date: str | None,
+                      load_ts) -> tuple[DataFrame, DataFrame]:
+    """Curate one run date into fresh tables and return its stored partitions. Fails before any
+    write when the date has no valid envelope."""
+    listing = raw_listing(spark, base_dir)
+    run_date = resolve_run_date(listing, run_date)
+    if run_date is None:
+        raise jobs.NoDataToProcess(jobs.NO_DATA)
+    dim_path, fact_path, quarantine_path = jobs.curated_paths(new_workspace(spark, "curate"))
+    jobs.curate(spark, listing, run_date, load_ts or default_load_ts(run_date), dim_path,
+                fact_path, quarantine_path)
+    return (R.select_execution_date(jobs.read_dim_media(spark, dim_path), run_date),
+            R.select_execution_date(jobs.read_fact_engagement(spark, fact_path), run_date))
 
 
 def curate_dim_media(spark: SparkSession, base_dir: str, run_date: str | None = None,
                      load_ts=None) -> DataFrame:
-    """Media dimension of one run date: one flattened, renamed row per media id."""
-    return curated_for_date(spark, base_dir, run_date, load_ts)[0]
+    """Media dimension of one run date, as stored: one flattened, renamed row per media id."""
+    return _stored_partition(spark, base_dir, run_date, load_ts)[0]
 
 
 def curate_fact_engagement(spark: SparkSession, base_dir: str, run_date: str | None = None,
                            load_ts=None) -> DataFrame:
-    """Engagement fact of one run date: one row of copied statistics per media id."""
-    return curated_for_date(spark, base_dir, run_date, load_ts)[1]
+    """Engagement fact of one run date, as stored: one row of copied statistics per media id."""
+    return _stored_partition(spark, base_dir, run_date, load_ts)[1]
 
 
 def key_metrics(spark: SparkSession, base_dir: str, run_date: str | None = None) -> DataFrame:

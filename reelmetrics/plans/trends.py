@@ -9,6 +9,7 @@ from reelmetrics.operators import clusters as C
 from reelmetrics.operators import history as H
 from reelmetrics.operators import reports as R
 from reelmetrics.operators import trends as TR
+from reelmetrics.operators.periods import period_gains
 from reelmetrics.plans.context import (curated_all_dates, curated_for_date, latest_envelopes,
                                        latest_valid_date, raw_listing)
 from reelmetrics.session import new_workspace
@@ -153,3 +154,13 @@ def project_engagement_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per project and run date: media, plays, visitors, hours and mean engagement."""
     dim, fact = curated_all_dates(spark, base_dir)
     return TR.project_engagement_trend(dim, fact)
+
+
+def period_engagement_report(spark: SparkSession, base_dir: str, days: int | None = 7,
+                             as_of: str | None = None) -> DataFrame:
+    """Plays, page loads, visitors and hours each media item gained over the `days` dates ending
+    at `as_of` (default: the latest run date with a valid envelope); `days=None` is all time."""
+    listing = raw_listing(spark, base_dir)
+    # Without any valid envelope there is no date and no row.
+    as_of = as_of or latest_valid_date(listing) or "1970-01-01"
+    return period_gains(latest_envelopes(listing), days, as_of)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelmetrics.functions import json_values as J
 from reelmetrics.schemas import ENVELOPE_FIELDS, RAW_ZONE_COLUMNS
 
+LISTING_COLUMNS = ["object_key", "last_modified", "size_bytes", "etag", "body"]
 DOCUMENT_SUFFIX = ".json"
 REASON_UNPARSEABLE = "unparseable"
 REASON_MISSING_ID = "missing_media_id"

@@ -123,3 +123,15 @@ def test_invalid_run_date_is_refused(spark, scratch):
     import pytest
     with pytest.raises(ValueError):
         ING.ingest_run(spark, catalog(spark), stats(spark), "../x", f"{scratch}/raw")
+
+
+def test_landed_text_keeps_numbers_as_received(spark, scratch):
+    # Made-up answers: a whole number written as 5.0, and an integer longer than 64 bits.
+    pages = spark.createDataFrame([(1, D, 1, t(1), 200, '[{"id": 1,\n "serial": 123456789012345678901234567890}]')],
+                                  PAGES)
+    lookups = spark.createDataFrame([(1, D, 1, t(2), 200, '{"play_count": 5.0, "visitors": 8}')], STATS)
+    ING.ingest_run(spark, pages, lookups, D, f"{scratch}/raw")
+    landed = ING.landed_envelopes(spark, f"{scratch}/raw", D).first()
+    assert (landed.play_count, landed.visitors) == (None, 8)
+    text = spark.read.text(f"{scratch}/raw").first().value
+    assert "123456789012345678901234567890" in text and "5.0" in text
