@@ -155,7 +155,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
                                    & (F.col("x.label") < F.col("y.label")) & _fits(percent)
                                    & _near(percent) & met)
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
-    return found.unionByName(_verified(rest.join(first, ["a", "b"], "left_anti"), sets, percent))
+    # The classes found so far stand in for the many links within them.
+    return (labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
+            .unionByName(_verified(rest.join(first, ["a", "b"], "left_anti"), sets, percent)))
 
 
 def linked_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
