@@ -3,13 +3,16 @@
 import datetime as dt
 import json
 
+import pytest
 from builders import LISTING_SCHEMA, document_object, envelope, lines_object
+from pyspark.errors import AnalysisException
 from reelmetrics.operators import ingest as I
 from reelmetrics.operators.curate import project_fact_engagement
 from reelmetrics.operators.dedup import latest_raw_per_key
 from reelmetrics.operators.runs import run_history
 from reelmetrics.sources import raw_zone as RZ
 from reelmetrics.streaming import raw_zone_curate, run_monitor, stats_upsert
+from reelmetrics.streaming.merge import read_table
 
 D = "2024-03-08"
 
@@ -79,3 +82,28 @@ def test_stats_upsert_keeps_the_latest_requested_answer(spark, scratch):
     got = sorted(tuple(r) for r in stats_upsert.stored_statistics(spark, table).collect())
     want = sorted(tuple(r) for r in I.parse_stats_responses(spark.createDataFrame(rows, schema)).collect())
     assert got == want
+
+
+def test_a_batch_stopped_during_its_write_and_run_again_loses_and_doubles_nothing(spark, scratch):
+    # Made-up answers of two batches on the same run date.
+    t = lambda s: dt.datetime(2024, 3, 8, 2, 0, s)
+    first = [(1, D, 1, t(5), 200, "{}"), (2, D, 2, t(1), 200, "{}")]
+    second = [(3, D, 2, t(9), 200, '{"play_count": 7}'), (4, D, 3, t(4), 404, "gone")]
+    frame = lambda rows: spark.createDataFrame(rows, stats_upsert.RESPONSE_SCHEMA)
+    table = f"{scratch}/chosen"
+    plays = lambda: {r.media_id: r.play_count
+                     for r in stats_upsert.stored_statistics(spark, table).collect()}
+    stats_upsert.upsert_batch(frame(first), table)
+    stats_upsert.upsert_batch(frame(second[:1]), table)  # what a stopped write left behind
+    assert plays() == {1: None, 2: 7}
+    stats_upsert.upsert_batch(frame(second), table)
+    assert plays() == {1: None, 2: 7, 3: None}
+    assert stats_upsert.stored_statistics(spark, table).count() == 3
+
+
+def test_only_a_missing_table_counts_as_empty(spark, scratch):
+    schema = stats_upsert.RESPONSE_SCHEMA
+    assert read_table(spark, f"{scratch}/none", schema).isEmpty()
+    twice = type(schema)([schema["body"], schema["body"]])
+    with pytest.raises(AnalysisException):
+        read_table(spark, scratch, twice)
