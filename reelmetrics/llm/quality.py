@@ -126,7 +126,7 @@ def quality_scores(spark: SparkSession, sf_dir: str, per_class: int = 10_000) ->
     """Quality of every document, learned from at most `per_class` labelled documents of each
     class among two thirds of the ids."""
     docs = tables.load(spark, sf_dir, "documents")
-    sample = training_sample(id_and_text(docs), tables.load(spark, sf_dir, "labels"), "quality",
+    sample, _ = training_sample(id_and_text(docs), tables.load(spark, sf_dir, "labels"), "quality",
                              remainder("doc_id", 3) != 1, per_class)
     scores = score_quality(docs, fit_quality(sample))
     return scores.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score",

@@ -104,10 +104,11 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
+def fit_toxicity(sample: pd.DataFrame, shift: float = 0.0) -> ToxicityModel:
     """Train on (doc_id, text, label) rows. Two thirds of them make the dictionaries and the
-    rest, which those have not seen, the curve. With fewer than two classes every score is the
-    share of label 1, or 0.5 without rows."""
+    rest, which those have not seen, the curve. `shift` is added to the log odds of every score, for
+    samples that hold the classes in other shares than the documents do. With fewer than two
+    classes every score is the share of label 1, or 0.5 without rows."""
     # One object for each distinct window keeps the sample small on the driver.
     known: dict[bytes, bytes] = {}
     texts = [tuple(known.setdefault(w, w) for w in sorted(windows(t))) for t in sample["text"]]
@@ -133,7 +134,9 @@ def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     lengths = Lengths(ordinary, toxic)
     rest = ~learn if (~learn).any() else learn
     x = np.array([_savings(t, lengths) for t, use in zip(texts, rest) if use])
-    return ToxicityModel(ordinary, toxic, _logistic(x, y[rest]))
+    weights = _logistic(x, y[rest])
+    weights[-1] += shift
+    return ToxicityModel(ordinary, toxic, weights)
 
 
 _lengths: dict[int, Lengths] = {}
@@ -170,9 +173,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = 8_000) -> ToxicityModel:
-    """Fit on at most `per_class` labelled documents of each class, leaving out every fourth."""
-    return fit_toxicity(training_sample(id_and_text(docs), labels, "toxic",
-                                        remainder("doc_id", 4) != 2, per_class))
+    """Fit on at most `per_class` labelled documents of each class, leaving out every fourth. Scores
+    are probabilities at the shares that the classes have among all these labels."""
+    return fit_toxicity(*training_sample(id_and_text(docs), labels, "toxic",
+                                         remainder("doc_id", 4) != 2, per_class))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,13 +15,14 @@ from reelmetrics.llm.decontamination import EditSearch, Matcher, find_items, wit
 from reelmetrics.llm.encoding import Encoder, read_definition
 from reelmetrics.llm.fingerprints import compare_with_next, edited, near_duplicates
 from reelmetrics.llm.jaccard_join import linked_documents
+from reelmetrics.llm.labelled import training_sample
 from reelmetrics.llm.packing import first_fit_decreasing, pack_documents
 from reelmetrics.llm.quality import fit_quality, score_quality
 from reelmetrics.llm.repeated_strings import remove_repeated
 from reelmetrics.llm.sharding import permuted, shard_rows
 from reelmetrics.llm.token_counts import count_tokens
 from reelmetrics.llm.token_files import TokenFileReader, read_token_files, write_token_files
-from reelmetrics.llm.toxicity import fit_toxicity, score_toxicity
+from reelmetrics.llm.toxicity import fit_on_labels, fit_toxicity, score_toxicity
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -251,6 +252,29 @@ def test_classifiers_learn_from_made_up_labels(spark):
     assert all((scores[i].score >= 0.5) == label for i, _, label in rows[450:])
 
 
+@pytest.fixture(scope="module")
+def weakly_labelled(spark):
+    """Texts of which one in nine has label 1; a made-up word only hints at it."""
+    r = random.Random(6)
+    rows = []
+    for i in range(1800):
+        label = i % 9 == 0
+        words = [f"w{r.randrange(300)}" for _ in range(40)]
+        if r.random() < (0.7 if label else 0.1):
+            words[5] = "grumblefish"
+        rows.append((i, " ".join(words), int(label)))
+    return spark.createDataFrame(rows, "doc_id bigint, text string, toxic int").cache()
+
+
+def test_toxicity_scores_keep_their_meaning_in_a_capped_sample(weakly_labelled):
+    docs, labels = weakly_labelled.select("doc_id", "text"), weakly_labelled.select("doc_id", "toxic")
+    _, shift = training_sample(docs, labels, "toxic", F.lit(True), 100)
+    assert shift == pytest.approx(np.log(200 / 1600))
+    means = [score_toxicity(docs, fit_on_labels(docs, labels, n)).agg(F.avg("score")).first()[0]
+             for n in (5000, 120)]
+    assert means == pytest.approx([1 / 9, 1 / 9], abs=0.05)
+
+
 def test_classifiers_without_labels_or_text(spark, docs):
     none = spark.createDataFrame([], "doc_id bigint, text string, label int").toPandas()
     for fit, score in ((fit_toxicity, score_toxicity), (fit_quality, score_quality)):
