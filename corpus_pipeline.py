@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics import tables
-from reelmetrics.llm.common import keep_rows, stored
+from reelmetrics.llm.common import having_key, keep_rows, stored
 from reelmetrics.llm.decontamination import without_items
 from reelmetrics.llm.jaccard_join import linked_documents
 from reelmetrics.llm.packing import pack_documents
@@ -31,22 +31,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the least id, of each class of near copies (five-word shingles,
-    similarity 0.8). Texts without words stay, and so do rows with a null id; rows that repeat an
-    id share its fate."""
-    copies = stored(linked_documents(docs, 5, 80).where("doc_id != component_id")
-                    .select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the least id, of each class of near copies (five-word shingles,
+    similarity 0.8). Rows may repeat or share an id; a null id comes after all others. Texts
+    without words stay."""
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    classes = (linked_documents(keyed, 5, 80, "row_key").where("n_shingles > 0")
+               .groupBy(F.col("doc_id").alias("row_key"))
+               .agg(F.min("component_id").alias("class"), F.count("*").alias("rows")))
+    rows = stored(classes.join(keyed.select("row_key", "doc_id").distinct(), "row_key"), "near-copies")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "rows")
+    first = stored(rows.groupBy("class").agg(F.min(order).alias("first"))
+                   .select("first.row_key", "first.rows"), "first-copies")
+    repeated = first.where("rows > 1").select("row_key")
+    others = rows.join(first.where("rows = 1"), "row_key", "left_anti").select("row_key")
+    single = keyed.join(others, "row_key", "left_anti")
+    return single.unionByName(having_key(keyed, repeated, "row_key").dropDuplicates(["row_key"])
+                              ).select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 400-byte strings that occur more than once; n_chars follows the text.
-    A document of which only white space remains goes. Ids are taken to be unique."""
-    changed = stored(remove_repeated(docs).where("kept_text is not null")
-                     .select("doc_id", "kept_text"), "cut-texts")
-    same = docs.join(changed.select("doc_id"), "doc_id", "left_anti")
-    cut = (docs.drop("text", "n_chars").join(changed, "doc_id")
-           .withColumnRenamed("kept_text", "text").where(F.trim(F.translate("text", "\t\r\n", "   ")) != "")
+    A document of which only white space remains goes, and so do all copies of a repeated text."""
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    changed = stored(remove_repeated(keyed, id_col="text_key").where("kept_text is not null")
+                     .select(F.col("doc_id").alias("text_key"), "kept_text"), "cut-texts")
+    same = keyed.join(changed.select("text_key"), "text_key", "left_anti")
+    # Nothing remains of repeated texts, so the others have one row each.
+    left = changed.where(F.trim(F.translate("kept_text", "\t\r\n", "   ")) != "")
+    cut = (keyed.drop("text", "n_chars").join(left, "text_key").withColumnRenamed("kept_text", "text")
            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)))
     return same.select(docs.columns).unionByName(cut.select(docs.columns))
 
