@@ -16,6 +16,7 @@ from reelmetrics.llm.common import having_key, keep_rows, stored
 from reelmetrics.llm.decontamination import without_items
 from reelmetrics.llm.jaccard_join import linked_documents
 from reelmetrics.llm.packing import pack_documents
+from reelmetrics.llm.repeated_passages import remove_passages
 from reelmetrics.llm.repeated_strings import remove_repeated
 from reelmetrics.llm.toxicity import fit_on_labels, scorer
 
@@ -49,18 +50,27 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
                               ).select(docs.columns)
 
 
-def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the 400-byte strings that occur more than once; n_chars follows the text.
-    A document of which only white space remains goes, and so do all copies of a repeated text."""
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    changed = stored(remove_repeated(keyed, id_col="text_key").where("kept_text is not null")
-                     .select(F.col("doc_id").alias("text_key"), "kept_text"), "cut-texts")
-    same = keyed.join(changed.select("text_key"), "text_key", "left_anti")
+def with_cut_texts(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    """`docs` with the texts in `changed` (doc_id, which is the text_key of `docs`, and kept_text)
+    in place of their own. Rows of which only white space remains go."""
+    changed = stored(changed.withColumnRenamed("doc_id", "text_key"), "cut-texts")
+    same = docs.join(changed.select("text_key"), "text_key", "left_anti")
     # Nothing remains of repeated texts, so the others have one row each.
     left = changed.where(F.trim(F.translate("kept_text", "\t\r\n", "   ")) != "")
-    cut = (keyed.drop("text", "n_chars").join(left, "text_key").withColumnRenamed("kept_text", "text")
+    cut = (docs.drop("text", "n_chars").join(left, "text_key").withColumnRenamed("kept_text", "text")
            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)))
-    return same.select(docs.columns).unionByName(cut.select(docs.columns))
+    return same.drop("text_key").unionByName(cut.drop("text_key"))
+
+
+def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages of over 50 words that occur more than once, and then without
+    the 400-byte strings that do, as texts with long words or none have; n_chars follows the text.
+    A document of which only white space remains goes, and so do all copies of a repeated text."""
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    docs = stored(with_cut_texts(keyed, remove_passages(keyed, 51, "text_key")), "cut-passages")
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    return with_cut_texts(keyed, remove_repeated(keyed, id_col="text_key").where(
+        "kept_text is not null").select("doc_id", "kept_text")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

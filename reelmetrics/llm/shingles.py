@@ -36,6 +36,17 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text) if _ODD_BLANK.search(text) else text.split()
 
 
+def word_places(text: str) -> list[tuple[int, int]]:
+    """Begin and end of each of words(text)."""
+    return [m.span() for m in _WORD.finditer(text)]
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A hash of each of words(text)."""
+    found = words(text)
+    return np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, one to one."""
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
@@ -46,10 +57,9 @@ def mixed(h: np.ndarray) -> np.ndarray:
 def shingles(text: str, size: int) -> np.ndarray:
     """Distinct hashes of the runs of `size` words, sorted. With fewer words the whole sequence
     is one shingle; without words there is none."""
-    found = words(text)
-    if not found:
+    values = word_hashes(text)
+    if not len(values):
         return np.empty(0, np.uint64)
-    values = np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
     span = min(size, len(values))
     total = np.full(len(values) - span + 1, span, np.uint64)
     for i in range(span):

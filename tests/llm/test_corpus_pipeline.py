@@ -1,10 +1,12 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from corpus_pipeline import cut_repeated_strings, drop_near_copies
+from reelmetrics.llm.repeated_passages import remove_passages
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars int"
 
@@ -42,3 +44,30 @@ def test_cut_texts_find_their_rows_without_unique_ids(spark, table):
     assert sorted((str(r.doc_id), r.text.strip()) for r in kept) == sorted(
         zip(("7", "7", "None", "None"), own))
     assert all(r.n_chars == len(r.text) for r in kept)
+
+
+def test_passages_of_over_fifty_words_are_cut(spark, table):
+    own = [prose(i, 60) for i in range(20, 26)]
+    long, short = prose(77, 51), prose(78, 50)
+    tiny = " ".join("abcdefghijklmnopqrstuvwxyz" * 2)
+    parts = [long, long.upper(), short, short, tiny, tiny]
+    kept = cut_repeated_strings(spark, table([(i, f"{t} {p}") for i, (t, p) in
+                                              enumerate(zip(own, parts))]), "")
+    want = [own[0], own[1], f"{own[2]} {short}", f"{own[3]} {short}", own[4], own[5]]
+    assert [(i, t.strip()) for i, t in rows_of(kept)] == list(enumerate(want))
+
+
+def test_repeated_passages_equal_a_plain_search(spark):
+    r = random.Random(8)
+    pool = [prose(i, 25).split() for i in range(40)]
+    texts = [" \n".join(w for _ in range(r.randint(0, 9)) for w in r.choice(pool)[r.randint(0, 9):])
+             for _ in range(60)] + ["again " * 70, "once " * 12]
+    seen = Counter(tuple(w[k:k + 12]) for w in map(str.split, texts) for k in range(len(w) - 11))
+    want = {}
+    for i, w in enumerate(map(str.split, texts)):
+        gone = {p for k in range(len(w) - 11) if seen[tuple(w[k:k + 12])] > 1 for p in range(k, k + 12)}
+        if gone:
+            want[i] = [v for p, v in enumerate(w) if p not in gone]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.kept_text.split() for r in remove_passages(docs, 12).collect()}
+    assert got == want and any(want.values())
