@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from reelmetrics import tables
 from reelmetrics.llm.common import by_bytes, id_and_text, map_batches, stored
+from reelmetrics.llm.components import connected_components
 from reelmetrics.llm.shingles import shingles
 
 HASHES, SHINGLE_WORDS, BAND_ROWS = 128, 5, 4
+BAND_PART = 2_000  # members of a band compared with all others by one task
 _FACTORS, _OFFSETS = (np.array([xxhash.xxh32_intdigest(name, i) | odd for i in range(HASHES)],
                                np.uint32)[:, None] for name, odd in ((b"factor", 1), (b"offset", 0)))
 
@@ -125,12 +127,14 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id",
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """(doc_id, near_id, similarity): documents whose signatures agree in a whole band with that
-    of the band's central document, and whose shingles are at least `percent` / 100 alike.
-
-    Every document is compared with one centre for each of its bands, not with all others there,
-    so that large groups give no more rows than they have members. Texts without words have no
-    near duplicates. Ids are taken to be unique and not null.
+    """(doc_id, near_id, similarity): documents whose signatures agree in a whole band and whose
+    shingles are at least `percent` / 100 alike; near_id is the lesser id.
+
+    These are links enough to connect all documents that a chain of such pairs connects, not every
+    pair. Texts with equal shingles are compared as one. Each is first compared with the centre of
+    each of its bands, then with the others there that are not in its class by then, so large
+    groups of copies do not give all their pairs. Texts without words and null ids have no near
+    duplicates.
     """
     docs = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -140,19 +144,51 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
         keys = [[xxhash.xxh64_intdigest(band.tobytes(), i) - 2**63 for i, band in
                  enumerate(signature(s).reshape(-1, BAND_ROWS))] if len(s) else [] for s in sets]
         return {"doc_id": batch.column("doc_id"), "bands": keys,
+                "node": [xxhash.xxh64_intdigest(s.tobytes()) - 2**63 for s in sets],
                 "shingles": [s.view(np.int64) for s in sets]}
 
-    marked = stored(map_batches(docs, f"doc_id {kind}, bands array<bigint>, shingles array<bigint>",
-                                bands), "signatures")
-    rows = marked.select("doc_id", F.explode("bands").alias("band"))
-    centres = rows.groupBy("band").agg(F.min("doc_id").alias("near_id"))
-    pairs = rows.join(centres, "band").where("doc_id != near_id").select("doc_id", "near_id").distinct()
-    other = marked.select(F.col("doc_id").alias("near_id"), F.col("shingles").alias("others"))
-    common = F.size(F.array_intersect("shingles", "others"))
-    return (pairs.join(marked.drop("bands"), "doc_id").join(other, "near_id")
-            .select("doc_id", "near_id",
-                    (common / (F.size("shingles") + F.size("others") - common)).alias("similarity"))
-            .where(F.col("similarity") >= percent / 100))
+    marked = stored(map_batches(docs, f"doc_id {kind}, node bigint, bands array<bigint>, "
+                                      "shingles array<bigint>", bands)
+                    .where("size(shingles) > 0"), "signatures")
+    sets = stored(marked.drop("doc_id").dropDuplicates(["node"]), "shingle-sets")
+    ids = marked.groupBy("node").agg(F.min("doc_id").alias("least"))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        left, right = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"))
+                       for end in ("a", "b"))
+        common = F.size(F.array_intersect("of_a", "of_b"))
+        return (pairs.join(left, "a").join(right, "b")
+                .select("a", "b", (common / (F.size("of_a") + F.size("of_b") - common)).alias("similarity"))
+                .where(F.col("similarity") >= percent / 100))
+
+    rows = sets.select("node", F.size("shingles").alias("n"), F.explode("bands").alias("band"))
+    centres = rows.groupBy("band").agg(F.min("node").alias("a"))
+    tried = stored(rows.join(centres, "band").where("a != node")
+                   .select("a", F.col("node").alias("b")).distinct(), "centre-pairs")
+    first = stored(alike(tried), "centre-links")
+
+    placed = stored(rows.join(connected_components(first.select("a", "b")), "node", "left")
+                    .withColumn("label", F.coalesce("label", "node")), "placed")
+    # Bands with several classes; the members of large ones are dealt to parts.
+    several = (placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                          F.ceil(F.count("*") / BAND_PART).alias("parts"))
+               .where("low < high").select("band", "parts"))
+    left = placed.join(several, "band")
+    x = left.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).alias("x")
+    y = left.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("y")
+    sizes = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
+    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") == F.col("y.part"))
+                   & (F.col("x.label") < F.col("y.label")) & sizes)
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            .distinct().join(tried, ["a", "b"], "left_anti"))
+
+    links = first.unionByName(alike(rest))
+    for end in ("a", "b"):
+        links = links.join(ids.select(F.col("node").alias(end), F.col("least").alias(f"id_{end}")), end)
+    copies = marked.select("doc_id", "node").join(ids, "node").select(
+        "doc_id", F.col("least").alias("near_id"), F.lit(1.0).alias("similarity"))
+    return links.select(F.greatest("id_a", "id_b").alias("doc_id"), F.least("id_a", "id_b").alias("near_id"),
+                        "similarity").unionByName(copies).where("doc_id != near_id").distinct()
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

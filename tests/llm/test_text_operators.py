@@ -164,6 +164,36 @@ def test_near_duplicates_are_verified(docs, pairs):
     assert {r.doc_id for r in found} >= {i for i, t in pairs if t == made_up_texts()[3]} - {3}
 
 
+def edited_copies():
+    """Copies of one text: 100 with a fifth of it changed, which are alike to none, then ten with
+    few changes."""
+    r = random.Random(12)
+    new = lambda n: [f"w{r.randrange(10**6)}" for _ in range(n)]
+    words, texts = new(300), []
+    for n in [60] * 100 + [8] * 10:
+        at = r.randrange(len(words) - n)
+        texts.append(" ".join(words[:at] + new(n) + words[at + n:]))
+    return texts
+
+
+def test_near_duplicates_connect_what_all_pairs_connect(spark, monkeypatch):
+    monkeypatch.setattr("reelmetrics.llm.fingerprints.BAND_PART", 7)
+    texts = edited_copies()
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    pairs = {(b, a) for b in range(len(sets)) for a in range(b)
+             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.near_id) for r in near_duplicates(docs).collect()}
+
+    def classes(links):
+        label = list(range(len(texts)))
+        for a, b in links:
+            label = [label[b] if v == label[a] else v for v in label]
+        return {frozenset(i for i, v in enumerate(label) if v == k) for k in label}
+
+    assert found <= pairs and classes(found) == classes(pairs)
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
 def test_linked_documents_equal_all_pairs(docs, pairs, size, percent):
     sets = {}
