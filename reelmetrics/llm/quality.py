@@ -103,10 +103,14 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = TREES) -> BoostedTrees:
     return BoostedTrees(np.array(features), np.array(thresholds), np.array(leaves), base)
 
 
-def fit_quality(sample: pd.DataFrame) -> BoostedTrees:
-    """Train on (text, label) rows."""
+def fit_quality(sample: pd.DataFrame, shift: float = 0.0) -> BoostedTrees:
+    """Train on (text, label) rows. `shift` is added to the log odds of every score, for samples
+    that hold the classes in other shares than the documents do; it needs rows of both classes."""
     x = np.array([statistics(t) for t in sample["text"]])
-    return fit_trees(x, sample["label"].to_numpy(float))
+    model = fit_trees(x, sample["label"].to_numpy(float))
+    if len(model.feature):
+        model.base += shift
+    return model
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees, id_col: str = "doc_id",
@@ -124,10 +128,11 @@ def score_quality(docs: DataFrame, model: BoostedTrees, id_col: str = "doc_id",
 
 def quality_scores(spark: SparkSession, sf_dir: str, per_class: int = 10_000) -> DataFrame:
     """Quality of every document, learned from at most `per_class` labelled documents of each
-    class among two thirds of the ids."""
+    class among two thirds of the ids. Scores are probabilities at the shares that the classes
+    have among all labels there."""
     docs = tables.load(spark, sf_dir, "documents")
-    sample, _ = training_sample(id_and_text(docs), tables.load(spark, sf_dir, "labels"), "quality",
+    sample = training_sample(id_and_text(docs), tables.load(spark, sf_dir, "labels"), "quality",
                              remainder("doc_id", 3) != 1, per_class)
-    scores = score_quality(docs, fit_quality(sample))
+    scores = score_quality(docs, fit_quality(*sample))
     return scores.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

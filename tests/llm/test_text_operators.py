@@ -305,6 +305,13 @@ def test_toxicity_scores_keep_their_meaning_in_a_capped_sample(weakly_labelled):
     assert means == pytest.approx([1 / 9, 1 / 9], abs=0.05)
 
 
+def test_quality_scores_keep_their_meaning_in_a_capped_sample(weakly_labelled):
+    docs, labels = weakly_labelled.select("doc_id", "text"), weakly_labelled.select("doc_id", "toxic")
+    means = [score_quality(docs, fit_quality(*training_sample(docs, labels, "toxic", F.lit(True), n)))
+             .agg(F.avg("score")).first()[0] for n in (5000, 150)]
+    assert means == pytest.approx([1 / 9, 1 / 9], abs=0.05)
+
+
 def test_classifiers_without_labels_or_text(spark, docs):
     none = spark.createDataFrame([], "doc_id bigint, text string, label int").toPandas()
     for fit, score in ((fit_toxicity, score_toxicity), (fit_quality, score_quality)):
