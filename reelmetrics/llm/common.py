@@ -48,8 +48,9 @@ def by_bytes(batch: pa.RecordBatch, column: str = "text",
 
 
 def map_batches(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch], dict],
-                column: str = "text") -> DataFrame:
-    """Apply `work` to batches of bounded text size. It returns arrays by column name."""
+                column: str | None = "text") -> DataFrame:
+    """Apply `work` to batches of bounded text size, or to whole batches if `column` is None. It
+    returns arrays by column name."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
     empty = df.sparkSession.createDataFrame([], schema).schema
@@ -57,7 +58,7 @@ def map_batches(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch], dic
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_bytes(batch, column):
+            for part in by_bytes(batch, column) if column else [batch]:
                 out = work(part)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(out[f.name], f.type) if not isinstance(out[f.name], pa.Array)
