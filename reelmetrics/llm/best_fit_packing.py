@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics import tables
 from reelmetrics.llm.common import by_bytes, id_and_text, map_batches, stored
-from reelmetrics.llm.encoding import encoder, read_definition
+from reelmetrics.llm.encoding import encoder, forget_encoders, read_definition
 
 
 class Fillers:
@@ -172,6 +172,7 @@ def pack_whole_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024,
     kept = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def place(batch: pa.RecordBatch) -> dict:
+        forget_encoders()  # workers stay from the first step
         sequence, offset = places.of(batch.column("length").to_numpy(), batch.column("number").to_numpy())
         return {c: batch.column(c) for c in kept} | {"sequence_id": sequence, "offset": offset}
 

@@ -135,6 +135,11 @@ def encoder(definition: str) -> Encoder:
     return _encoders[key]
 
 
+def forget_encoders() -> None:
+    """Free this worker's encoders and the words they know, for steps that no longer encode."""
+    _encoders.clear()
+
+
 def read_definition(path: str) -> str:
     """The tokenizer's JSON text, read where the query is built and sent along with the tasks,
     so that executors need no copy of the file. These files hold a few megabytes."""
