@@ -15,21 +15,20 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.llm.common import by_bytes, id_and_text, stored
 
 _LETTERS = re.compile("[a-zÀ-ÿ]+")
-_LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
 SHORTEST_GRAM, LONGEST_GRAM = 2, 5
-FREQUENT = 100  # words; a gram in more of them grows
+FREQUENT = 100
 COUNTED_WORDS = 200_000  # distinct words that a task counts before it hands them on
 
 
 def lowered(text: str) -> str:
     """The text with A-Z in lower case and all else as it is."""
-    return text.lower() if text.isascii() else text.translate(_LOWER)
+    return text.encode().lower().decode()  # lower() of bytes changes A-Z only
 
 
 def letter_runs(text: str) -> list[str]:
@@ -60,46 +59,41 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def _grams(words: DataFrame) -> DataFrame:
-    """(word, place, gram): from each place the shortest gram that at most FREQUENT places of all
-    words begin with, or the longest there is. `<` and `>` stand for the ends of a word."""
-    framed = F.concat(F.lit("<"), "word", F.lit(">"))
-    growing = words.select("word", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.char_length("word") + 3 - SHORTEST_GRAM),
-        lambda at: F.substring(framed, at, F.lit(SHORTEST_GRAM)))).alias("place", "gram"))
-    done = None
-    for size in range(SHORTEST_GRAM, LONGEST_GRAM + 1):
-        growing = stored(growing, f"grams-{size}")
-        frequent = growing.groupBy("gram").agg(F.count("*").alias("places")).where(F.col("places") > FREQUENT)
-        marked = growing.join(frequent, "gram", "left")
-        more = F.col("places").isNotNull() & (F.col("place") + size < F.char_length("word") + 2)
-        more = more & F.lit(size < LONGEST_GRAM)
-        ready = marked.where(~more).select("word", "place", "gram")
-        done = ready if done is None else done.unionByName(ready)
-        growing = marked.where(more).select("word", "place", F.substring(
-            framed, F.col("place") + 1, F.lit(size + 1)).alias("gram"))
-    return done
-
-
-def _telling_grams(words: DataFrame) -> DataFrame:
-    """(word, gram): of each word its rarest grams, one more than a single edit can change."""
-    grams = stored(_grams(words), "grams")
-    common = grams.groupBy("gram").agg(F.count("*").alias("places"))
-    listed = grams.join(common, "gram").groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("places", "gram", "place"))).alias("grams"))
+def _all_grams(words: DataFrame) -> DataFrame:
+    """(word, place, gram) of every size from each place; `<` and `>` stand for the word's ends."""
+    framed, length = F.concat(F.lit("<"), "word", F.lit(">")), F.char_length("word") + 2
+    return words.select("word", F.inline(F.flatten(F.transform(
+        F.sequence(F.lit(1), length + 1 - SHORTEST_GRAM), lambda at: F.transform(
+            F.sequence(F.lit(SHORTEST_GRAM), F.least(F.lit(LONGEST_GRAM), length + 1 - at)),
+            lambda size: F.struct(at.alias("place"), F.substring(framed, at, size).alias("gram")))))))
+
+
+def _telling_grams(words: DataFrame, frequent: int) -> DataFrame:
+    """(word, gram): of each word its rarest grams, one more than a single edit can change.
+
+    From each place a word has the shortest gram with up to `frequent` occurrences among all words,
+    or else the longest there is."""
+    grams = _all_grams(words)
+    counts = grams.groupBy("gram").agg(F.count("*").alias("seen"))
+    size = F.char_length("gram")
+    turn = F.when(F.col("seen") <= frequent, size).otherwise(2 * LONGEST_GRAM + 1 - size)
+    listed = grams.join(counts, "gram").groupBy("word").agg(F.sort_array(F.collect_list(
+        F.struct("place", turn.alias("turn"), "seen", "gram"))).alias("grams"))
+    one = listed.select("word", F.filter("grams", lambda g, i: (i == 0) | (
+        g["place"] != F.col("grams")[F.greatest(i - 1, F.lit(0))]["place"])).alias("grams"))
     # Grams over one letter, at the letter where most overlap.
     over = F.array_max(F.transform(
-        F.sequence(F.lit(0), F.char_length("word") + 1),
+        F.sequence(F.lit(1), F.char_length("word") + 2),
         lambda at: F.size(F.filter("grams", lambda g: (g["place"] <= at) & (
             at < g["place"] + F.char_length(g["gram"]))))))
-    return listed.select("word", F.explode(F.array_distinct(
-        F.slice("grams", F.lit(1), over + 1)["gram"])).alias("gram"))
+    rarest = F.sort_array(F.transform("grams", lambda g: F.struct(g["seen"], g["gram"].alias("gram"))))
+    return one.select("word", F.explode(F.array_distinct(F.slice(rarest, F.lit(1), over + 1)["gram"])).alias("gram"))
 
 
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """(word, near) for every two of the distinct `words` that differ by one inserted, deleted or
     replaced letter, both ways. Words need a length of LONGEST_GRAM + SHORTEST_GRAM - 2 or more."""
-    grams = stored(_telling_grams(words), "telling-grams")
+    grams = stored(_telling_grams(words, frequent), "telling-grams")
     x, y = grams.alias("x"), grams.alias("y")
     sizes = F.abs(F.char_length("x.word") - F.char_length("y.word")) <= 1
     pairs = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.word") < F.col("y.word")) & sizes
@@ -123,14 +117,15 @@ def _roots(forms: DataFrame) -> DataFrame:
 
 
 def spelling_variants(docs: DataFrame, min_letters: int = 6, min_count: int = 5, times: int = 5,
-                      text_col: str = "text") -> DataFrame:
+                      frequent: int = FREQUENT, text_col: str = "text") -> DataFrame:
     """The words of `docs` with their usual forms: word, form, root, n, n_near, form_n.
 
     Words are runs of letters in lower case with at least `min_letters` letters and `min_count`
     occurrences (n). The form is the most frequent of the n_near words that differ by one letter,
     the first in code-point order among equals, if it has at least `times` as many occurrences
     (form_n); else it is null. The root is where following forms ends: the word itself if it has
-    none. Null and empty texts have no words; repeated rows count each.
+    none. Null and empty texts have no words; repeated rows count each. `frequent` changes the work
+    only: grams with more occurrences among the words grow.
     """
     if min_letters < LONGEST_GRAM + SHORTEST_GRAM - 2:
         raise ValueError(f"min_letters must be {LONGEST_GRAM + SHORTEST_GRAM - 2} or more")
@@ -138,7 +133,7 @@ def spelling_variants(docs: DataFrame, min_letters: int = 6, min_count: int = 5,
         raise ValueError("times must be 2 or more")
     counts = word_counts(id_and_text(docs, text_col, text_col))
     words = stored(counts.where((F.char_length("word") >= min_letters) & (F.col("n") >= min_count)), "words")
-    near = near_words(words.select("word")).join(
+    near = near_words(words.select("word"), frequent).join(
         words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = F.min(F.struct((-F.col("near_n")).alias("minus"), "near"))
     usual = near.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))

@@ -46,8 +46,7 @@ def words():
 
 
 @pytest.mark.parametrize("frequent", [3, 100])
-def test_variants_equal_all_pairs(spark, words, monkeypatch, frequent):
-    monkeypatch.setattr(S, "FREQUENT", frequent)
+def test_variants_equal_all_pairs(spark, words, frequent):
     r = random.Random(2)
     stream = [w for w, n in words.items() for _ in range(n)]
     r.shuffle(stream)
@@ -58,7 +57,7 @@ def test_variants_equal_all_pairs(spark, words, monkeypatch, frequent):
     for t in texts:
         counts.update(S.letter_runs(S.lowered(t or "")))
     want = plain_variants({w: n for w, n in counts.items() if n >= 5 and len(w) >= 6})
-    assert sorted(tuple(x) for x in S.spelling_variants(docs).collect()) == want
+    assert sorted(tuple(x) for x in S.spelling_variants(docs, frequent=frequent).collect()) == want
     assert sum(row[1] is not None for row in want) > 50 and any(row[1] != row[2] for row in want if row[1])
 
 
