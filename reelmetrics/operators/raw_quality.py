@@ -19,19 +19,19 @@ def raw_zone_inventory(listing: DataFrame) -> DataFrame:
     envelopes, distinct media and duplicate envelopes."""
     # Objects whose key names no run date belong to none.
     listing = listing.where(RZ.execution_date_of(F.col("object_key")).isNotNull())
-    objs = RZ.unique_objects(listing).withColumn(
+    objs = listing.select("object_key", "size_bytes").dropDuplicates(["object_key"]).withColumn(
         "execution_date", RZ.execution_date_of(F.col("object_key")))
     per_object = objs.groupBy("execution_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("objects"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
         F.count_if(~F.col("object_key").endswith(RZ.DOCUMENT_SUFFIX)).cast("bigint")
         .alias("line_objects"))
-    parsed = RZ.parse_documents(RZ.documents(RZ.scan_objects(listing, unique=True)))
+    parsed = RZ.parse_documents(RZ.documents(RZ.scan_objects(listing)))
     valid = F.col("reason").isNull()
-    per_doc = parsed.select(
-        "execution_date", "reason",
+    per_doc = RZ.each_document_once(parsed.select(
+        "execution_date", *RZ.DOCUMENT_KEY, "reason",
         F.when(valid, J.field(F.col("js"), "$.media_id", J.INTEGER)).alias("media_id"),
-    ).groupBy("execution_date").agg(
+    )).groupBy("execution_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("documents"),
         F.count_if(F.col("reason").isNull()).cast("bigint").alias("valid_envelopes"),
         F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rejected_documents"),
@@ -77,14 +77,15 @@ def raw_zone_duplicates(rows: DataFrame) -> DataFrame:
 def late_landed_objects(listing: DataFrame) -> DataFrame:
     """Objects written after their run date ended (UTC calendar dates), with days late and
     the number of valid envelopes they carry. Only late objects are parsed."""
-    objs = RZ.unique_objects(listing).withColumn(
-        "execution_date", RZ.execution_date_of(F.col("object_key")))
-    days_late = F.datediff(F.to_date("last_modified"), F.try_to_date(F.col("execution_date")))
-    late = objs.withColumn("days_late", days_late.cast("int")).where(F.col("days_late") > 0)
-    counts = (RZ.parse_documents(RZ.documents(late.drop("days_late")))
-              .groupBy("object_key")
-              .agg(F.count_if(F.col("reason").isNull()).cast("bigint").alias("envelopes")))
-    return late.join(counts, "object_key", "left").select(
+    date = RZ.execution_date_of(F.col("object_key"))
+    days_late = F.datediff(F.to_date("last_modified"), F.try_to_date(date)).cast("int")
+    late = listing.where(days_late > 0)
+    valid_line = F.when(F.col("reason").isNull(), F.col("line_number"))
+    counts = (RZ.parse_documents(RZ.documents(late)).groupBy("object_key")
+              .agg(F.count_distinct(valid_line).cast("bigint").alias("envelopes")))
+    objs = late.select("object_key", date.alias("execution_date"), "last_modified",
+                       days_late.alias("days_late")).dropDuplicates(["object_key"])
+    return objs.join(counts, "object_key", "left").select(
         "object_key", "execution_date", "last_modified", "days_late",
         F.coalesce("envelopes", F.lit(0).cast("bigint")).alias("envelopes"))
 
@@ -100,7 +101,7 @@ def _prefixed(names, prefix: str):
 def schema_drift_fields(parsed_valid: DataFrame) -> DataFrame:
     """Undeclared keys per run date at the envelope, media_info, project and stats levels,
     with the number of documents carrying each. `parsed_valid` holds one row per valid
-    document (objects read once) with its parsed `js`."""
+    document with its parsed `js`; repeated listings of an object count once."""
     js = F.col("js")
     found = []
     for level, declared in DECLARED_KEYS.items():
@@ -108,7 +109,9 @@ def schema_drift_fields(parsed_valid: DataFrame) -> DataFrame:
         extra = F.array_except(keys, F.array(*[F.lit(k) for k in sorted(declared)]))
         found.append(_prefixed(extra, "" if level == "" else level + "."))
     fields = F.flatten(F.array(*[F.coalesce(f, F.array().cast("array<string>")) for f in found]))
-    return (parsed_valid.select("execution_date", F.explode(fields).alias("field"))
+    return (RZ.each_document_once(parsed_valid.select("execution_date", *RZ.DOCUMENT_KEY,
+                                                      fields.alias("fields")))
+            .select("execution_date", F.explode("fields").alias("field"))
             .groupBy("execution_date", "field")
             .agg(F.count(F.lit(1)).cast("bigint").alias("documents")))
 
@@ -124,8 +127,9 @@ def raw_type_mismatches(parsed: DataFrame) -> DataFrame:
             path = "$." + prefix + key
             flags.append(F.when(J.has_wrong_type(J.member(js, path), kind), F.lit(prefix + key)))
     objects = parsed.where(js.isNotNull() & J.is_object(js))
-    return (objects.select("execution_date", F.explode(F.array_compact(F.array(*flags)))
-                           .alias("field"))
+    return (RZ.each_document_once(objects.select("execution_date", *RZ.DOCUMENT_KEY, F.array_compact(
+        F.array(*flags)).alias("fields")))
+            .select("execution_date", F.explode("fields").alias("field"))
             .groupBy("execution_date", "field")
             .agg(F.count(F.lit(1)).cast("bigint").alias("documents")))
 

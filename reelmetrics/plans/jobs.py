@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from reelmetrics.operators.dedup import latest_raw_per_key
 from reelmetrics.plans import ingest as ING
 from reelmetrics.plans.context import default_load_ts, latest_valid_date, raw_listing, run_dates_desc
 from reelmetrics.schemas import DIM_MEDIA_SCHEMA, FACT_ENGAGEMENT_SCHEMA, RAW_ZONE_COLUMNS
-from reelmetrics.session import apply_defaults, new_workspace
+from reelmetrics.session import apply_defaults, new_workspace, temporary_workspace
 from reelmetrics.sources import raw_zone as RZ
 
 NO_DATA = "No data to process"
@@ -27,15 +26,15 @@ class NoDataToProcess(RuntimeError):
     """The run date holds no valid envelope; nothing was written."""
 
 
-def _write_quarantine(rejected: DataFrame, path: str, dates: list[str] | None = None) -> None:
-    """Replace the quarantine partitions of the dates written. A date with no rejected
-    document gets an empty partition, so a rerun clears stale rejects too."""
-    if dates is None:
+def _write_quarantine(rejected: DataFrame, path: str, dates: list[str]) -> None:
+    """Replace the quarantine partitions of the dates written. A date without rejected documents
+    gets an empty partition, so a rerun clears stale rejects too."""
+    found = [r.execution_date for r in rejected.select("execution_date").distinct().collect()]
+    if found:
         RZ.write_quarantine(rejected, path)
-        return
-    for d in dates:
-        (rejected.where(F.col("execution_date") == d).drop("execution_date")
-         .write.mode("overwrite").parquet(f"{path}/execution_date={d}"))
+    nothing = rejected.where(F.lit(False)).drop("execution_date").coalesce(1)
+    for d in sorted(set(dates) - set(found)):
+        nothing.write.mode("overwrite").parquet(f"{path}/execution_date={d}")
 
 
 def require_rows(valid_rows: int) -> None:
@@ -48,67 +47,59 @@ def curate(spark: SparkSession, listing: DataFrame, run_date: str, load_ts, dim_
            fact_path: str, quarantine_path: str | None = None) -> DataFrame:
     """Curate one run date into the dimension and fact tables; returns stage counts.
 
-    The date is validated before it reaches a path. Documents are parsed once and kept
-    (memory, spilling to disk; a lost block is recomputed from the raw zone). The job fails
-    with 'No data to process' before any write when the date has no valid envelope. Both
-    tables get the same load timestamp and replace only partition D.
+    The date is validated before it reaches a path. Documents are parsed once and stored typed,
+    so a lost executor costs no second parse. The job fails with 'No data to process' before any
+    write when the date has no valid envelope. Both tables get the same load timestamp and
+    replace only partition D.
     """
     validate_run_date(run_date)
-    objs = RZ.unique_objects(RZ.restrict_to_date(listing, run_date))
-    parsed = RZ.parse_documents(RZ.documents(objs)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = parsed.agg(F.count_if(F.col("reason").isNull()).alias("valid"),
-                            F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
+    with temporary_workspace(spark, "typed-documents") as work:
+        typed = stored_at(RZ.typed_documents(listing, run_date), work)
+        counts = typed.agg(F.count_if(F.col("reason").isNull()).alias("valid"),
+                           F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
         require_rows(counts.valid)
         if quarantine_path:
-            rejected = parsed.where(F.col("reason").isNotNull()).select(
-                "execution_date", "object_key", "line_number", "reason",
-                F.char_length("doc").cast("bigint").alias("size_chars"))
-            _write_quarantine(rejected, quarantine_path, [run_date])
-        # The winners feed two writes; keeping them avoids running the aggregation twice.
-        latest = latest_raw_per_key(RZ.envelopes(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
-        dim_obs, fact_obs = Observation("dim"), Observation("fact")
-        n = F.count(F.lit(1)).alias("rows")
-        write_dim_media(project_dim_media(latest, load_ts).observe(dim_obs, n), dim_path)
-        write_fact_engagement(project_fact_engagement(latest, load_ts).observe(fact_obs, n),
-                              fact_path)
-        stages = [("raw", counts.valid), ("rejected", counts.rejected),
-                  ("dim_media", dim_obs.get["rows"]), ("fact_engagement", fact_obs.get["rows"])]
-        latest.unpersist()
-    finally:
-        parsed.unpersist()
+            _write_quarantine(RZ.rejected_rows(typed), quarantine_path, [run_date])
+        dim_rows, fact_rows = write_both(RZ.valid_rows(typed), load_ts, dim_path, fact_path)
+    stages = [("raw", counts.valid), ("rejected", counts.rejected),
+              ("dim_media", dim_rows), ("fact_engagement", fact_rows)]
     return spark.createDataFrame(stages, "stage string, records bigint")
 
 
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to a new table at `path` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_both(valid: DataFrame, load_ts, dim_path: str, fact_path: str) -> tuple[int, int]:
+    """Write the newest envelope of each date and media to both tables; returns their rows."""
+    latest = latest_raw_per_key(valid)
+    n, seen = F.count(F.lit(1)).alias("rows"), (Observation("dim"), Observation("fact"))
+    write_dim_media(project_dim_media(latest, load_ts).observe(seen[0], n), dim_path)
+    write_fact_engagement(project_fact_engagement(latest, load_ts).observe(seen[1], n), fact_path)
+    return seen[0].get["rows"], seen[1].get["rows"]
+
+
 def curate_backfill(spark: SparkSession, listing: DataFrame, load_ts, dim_path: str,
                     fact_path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Curate every run date with a valid envelope in one job (one parse, one shuffle for
-    the winners, one partitioned write per table); returns per-date row counts. Dates
-    holding only rejected documents are skipped without stopping the others."""
-    objs = RZ.unique_objects(listing)
-    parsed = RZ.parse_documents(RZ.documents(objs)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = parsed.where(F.col("reason").isNotNull()).select(
-            "execution_date", "object_key", "line_number", "reason",
-            F.char_length("doc").cast("bigint").alias("size_chars"))
+    """Curate every run date with a valid envelope in one job (one parse, one partitioned write
+    per table); returns per-date row counts. Dates holding only rejected documents are skipped
+    without stopping the others."""
+    with temporary_workspace(spark, "typed-documents") as work:
+        typed = stored_at(RZ.typed_documents(listing), work)
+        valid = F.col("reason").isNull()
+        counts = typed.groupBy("execution_date").agg(
+            F.count_distinct(F.when(valid, F.col("media_id"))).alias("rows"),
+            F.count_if(~valid).cast("bigint").alias("rejected")).collect()  # one row per run date
+        curated = [r for r in counts if r.rows]
         if quarantine_path:
-            _write_quarantine(rejected, quarantine_path)
-        latest = latest_raw_per_key(RZ.envelopes(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
-        write_dim_media(project_dim_media(latest, load_ts), dim_path)
-        write_fact_engagement(project_fact_engagement(latest, load_ts), fact_path)
-        latest.unpersist()
-        rej = rejected.groupBy("execution_date").agg(
-            F.count(F.lit(1)).cast("bigint").alias("rejected"))
-        dim_n = read_dim_media(spark, dim_path).groupBy("execution_date").agg(
-            F.count(F.lit(1)).cast("bigint").alias("dim_rows"))
-        fact_n = read_fact_engagement(spark, fact_path).groupBy("execution_date").agg(
-            F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
-        out = (dim_n.join(fact_n, "execution_date", "inner").join(rej, "execution_date", "left")
-               .select("execution_date", "dim_rows", "fact_rows",
-                       F.coalesce("rejected", F.lit(0).cast("bigint")).alias("rejected")))
-        return spark.createDataFrame(out.collect(), out.schema)  # one row per run date
-    finally:
-        parsed.unpersist()
+            _write_quarantine(RZ.rejected_rows(typed), quarantine_path,
+                              [r.execution_date for r in curated if r.execution_date])
+        write_both(RZ.valid_rows(typed), load_ts, dim_path, fact_path)
+    # Both tables have one row per date and media.
+    return spark.createDataFrame([(r.execution_date, r.rows, r.rows, r.rejected) for r in curated],
+                                 "execution_date string, dim_rows bigint, fact_rows bigint, rejected bigint")
 
 
 def read_curated(spark: SparkSession, dim_path: str, fact_path: str,
@@ -140,12 +131,7 @@ def compact_raw_zone(listing: DataFrame, out_root: str, quarantine_path: str | N
     rewriting a date replaces only that date."""
     parsed = RZ.parse_documents(RZ.documents(RZ.scan_objects(listing)))
     if quarantine_path:
-        rejected = RZ.unique_objects(listing)
-        rejected = RZ.parse_documents(RZ.documents(rejected)).where(
-            F.col("reason").isNotNull()).select(
-            "execution_date", "object_key", "line_number", "reason",
-            F.char_length("doc").cast("bigint").alias("size_chars"))
-        _write_quarantine(rejected, quarantine_path)
+        RZ.write_quarantine(RZ.quarantine(listing), quarantine_path)
     valid = parsed.where(F.col("reason").isNull())
     winners = latest_raw_per_key(valid.select("doc", *RZ.envelope_columns(F.col("js")),
                                               "execution_date", "object_key", "line_number",

@@ -64,14 +64,14 @@ def late_landed_objects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def schema_drift_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Undeclared fields carried by valid documents, per run date and dotted field path."""
-    listing = RZ.scan_objects(raw_listing(spark, base_dir), unique=True)
+    listing = RZ.scan_objects(raw_listing(spark, base_dir))
     parsed = RZ.parse_documents(RZ.documents(listing))
     return RQ.schema_drift_fields(parsed.where(F.col("reason").isNull()))
 
 
 def raw_type_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declared fields holding a value of the wrong JSON type, per run date and field."""
-    listing = RZ.scan_objects(raw_listing(spark, base_dir), unique=True)
+    listing = RZ.scan_objects(raw_listing(spark, base_dir))
     return RQ.raw_type_mismatches(RZ.parse_documents(RZ.documents(listing)))
 
 

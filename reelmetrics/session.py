@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +70,14 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/reelmetrics/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder for tables that only this run reads; it is removed at the end."""
+    path = new_workspace(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

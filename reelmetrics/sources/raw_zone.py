@@ -7,11 +7,17 @@ coexist: `.../media_id=<id>/data.json` holds one envelope indented over many lin
 any other key (JSON Lines) holds one compact envelope per line.
 
 Parsing is narrow (no shuffle): each object becomes its documents, each document is parsed
-once to VARIANT and either yields a typed envelope row or a quarantine row with a reason.
+once to VARIANT and either yields a typed envelope row or a quarantine row with a reason. A
+listing may repeat objects. Their documents are told apart by object key and line number after
+parsing, so that no body is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,38 +53,49 @@ def list_raw_zone_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def restrict_to_date(listing: DataFrame, run_date: str | None) -> DataFrame:
-    """Keep the objects of one run date. The substring test reaches the Parquet scan as a
-    pushed filter; the exact test on the extracted date follows."""
-    if run_date is None:
+def restrict_to_dates(listing: DataFrame, run_dates: Sequence[str] | None) -> DataFrame:
+    """Keep the objects of some run dates (None: all). In a zone stored by run date only their
+    partitions are read. Otherwise the substring test reaches the Parquet scan as a pushed
+    filter; the exact test on the extracted date follows."""
+    if run_dates is None:
         return listing
-    return (listing.where(F.col("object_key").contains(f"execution_date={run_date}/"))
-            .where(execution_date_of(F.col("object_key")) == F.lit(run_date)))
+    if "execution_date" in listing.columns:
+        return listing.where(F.col("execution_date").isin(*run_dates))
+    named = [F.col("object_key").contains(f"execution_date={d}/") for d in run_dates]
+    return (listing.where(reduce(or_, named, F.lit(False)))
+            .where(execution_date_of(F.col("object_key")).isin(*run_dates)))
 
 
-def unique_objects(listing: DataFrame) -> DataFrame:
-    """One row per object: the listing may repeat an object whole."""
-    return listing.dropDuplicates(["object_key"])
+def restrict_to_date(listing: DataFrame, run_date: str | None) -> DataFrame:
+    """Keep the objects of one run date (None: all)."""
+    return restrict_to_dates(listing, None if run_date is None else [run_date])
 
 
 PARSE_PARTITIONS = "reelmetrics.parsePartitions"
 
 
-def scan_objects(listing: DataFrame, run_date: str | None = None, unique: bool = False,
+def scan_objects(listing: DataFrame, run_date: str | None = None,
                  parse_partitions: int | None = None) -> DataFrame:
-    """Objects to parse: those of one run date (or all), each once when `unique`.
+    """Objects to parse: those of one run date (or all), as often as they are listed.
 
     Parsing runs in the tasks of the scan. For a listing stored in fewer row groups than there
     are cores, `parse_partitions`, or the session setting reelmetrics.parsePartitions, names a
     number of partitions to deal the objects to first.
     """
     selected = restrict_to_date(listing, run_date)
-    if unique:
-        return unique_objects(selected)
     parts = parse_partitions or listing.sparkSession.conf.get(PARSE_PARTITIONS, None)
     return selected.repartition(int(parts)) if parts else selected
 
 
+DOCUMENT_KEY = ["object_key", "line_number"]
+
+
+def each_document_once(df: DataFrame) -> DataFrame:
+    """Drop the repeats that objects listed more than once cause. Use it on small columns, after
+    the text and the parsed value of the documents are gone."""
+    return df.dropDuplicates(DOCUMENT_KEY)
+
+
 def documents(listing: DataFrame) -> DataFrame:
     """Split objects into documents: execution_date, object_key, line_number,
     last_modified, doc (text).
@@ -126,24 +143,45 @@ def envelopes(parsed: DataFrame) -> DataFrame:
                         *envelope_columns(F.col("js")))
 
 
+def typed_documents(listing: DataFrame, run_date: str | None = None,
+                    more: Callable[[Column], list[Column]] = lambda js: []) -> DataFrame:
+    """Every document once, without its text: execution_date, object_key, line_number,
+    last_modified, reason (of the rejection, or null), size_chars and the envelope's fields.
+    `more` adds columns made from the parsed document."""
+    parsed = parse_documents(documents(scan_objects(listing, run_date)))
+    return each_document_once(parsed.select(
+        "execution_date", *DOCUMENT_KEY, "last_modified", "reason",
+        F.char_length("doc").cast("bigint").alias("size_chars"),
+        *envelope_columns(F.col("js")), *more(F.col("js"))))
+
+
+def valid_rows(typed: DataFrame) -> DataFrame:
+    """The valid envelopes among typed documents."""
+    return typed.where(F.col("reason").isNull()).drop("reason", "size_chars")
+
+
+def rejected_rows(typed: DataFrame) -> DataFrame:
+    """The rejected ones: execution_date, object_key, line_number, reason, size_chars (length in
+    characters)."""
+    return typed.where(F.col("reason").isNotNull()).select(
+        "execution_date", *DOCUMENT_KEY, "reason", "size_chars")
+
+
 def read_raw_zone(listing: DataFrame, run_date: str | None = None) -> DataFrame:
     """One typed row per valid envelope, keyed by (object_key, line_number).
 
     Repeated listings of an object are read once. Rejected documents are left out here and
     reported by `quarantine`.
     """
-    objs = scan_objects(listing, run_date, unique=True)
-    return envelopes(parse_documents(documents(objs))).select(*RAW_ZONE_COLUMNS)
+    parsed = parse_documents(documents(scan_objects(listing, run_date)))
+    return each_document_once(envelopes(parsed).select(*RAW_ZONE_COLUMNS))
 
 
 def quarantine(listing: DataFrame, run_date: str | None = None) -> DataFrame:
-    """One row per rejected document: execution_date, object_key, line_number, reason,
-    size_chars (its length in characters)."""
-    objs = scan_objects(listing, run_date, unique=True)
-    parsed = parse_documents(documents(objs))
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "execution_date", "object_key", "line_number", "reason",
-        F.char_length("doc").cast("bigint").alias("size_chars"))
+    """One row per rejected document, see `rejected_rows`."""
+    parsed = parse_documents(documents(scan_objects(listing, run_date)))
+    return each_document_once(rejected_rows(parsed.withColumn(
+        "size_chars", F.char_length("doc").cast("bigint"))))
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:

@@ -33,7 +33,7 @@ def to_objects(objs):
 @given(st.lists(obj, min_size=1, max_size=8))
 def test_valid_plus_rejected_equals_documents_and_keys_are_unique(spark, objs):
     lst = listing(spark, to_objects(objs))
-    docs = RZ.documents(RZ.unique_objects(lst)).count()
+    docs = RZ.each_document_once(RZ.documents(lst)).count()
     valid, rejected = RZ.read_raw_zone(lst).count(), RZ.quarantine(lst).count()
     assert valid + rejected == docs
     env = RZ.envelopes(RZ.parse_documents(RZ.documents(lst)))
