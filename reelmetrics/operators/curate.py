@@ -7,6 +7,7 @@ re-cased, parsed, rounded or filled. Both carry the one load timestamp of the ru
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ def _ts(load_ts: dt.datetime | str | Column) -> Column:
     return load_ts if isinstance(load_ts, Column) else timestamp_literal(load_ts)
 
 
-def project_dim_media(latest: DataFrame, load_ts: dt.datetime | str | Column) -> DataFrame:
-    """Media dimension rows (14 columns) from one-per-key envelopes."""
+def project_dim_media(latest: DataFrame, load_ts: dt.datetime | str | Column,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Media dimension rows (14 columns) from one-per-key envelopes. Columns named in `keep` are
+    carried along after them."""
     return latest.select(
         F.col("media_id"),
         F.col("name").alias("title"),
@@ -36,6 +39,7 @@ def project_dim_media(latest: DataFrame, load_ts: dt.datetime | str | Column) ->
         F.col("project_name"),
         _ts(load_ts).alias("load_timestamp"),
         F.col("execution_date"),
+        *keep,
     )
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelmetrics import tables
-from reelmetrics.functions.dates import iso_text, timestamp_literal, utc_now, validate_run_date
+from reelmetrics.functions.dates import utc_now, validate_run_date
 from reelmetrics.operators import ingest as I
 from reelmetrics.operators import runs as RUNS
 from reelmetrics.operators.dedup import latest_raw_per_key
@@ -19,6 +21,8 @@ from reelmetrics.sources import raw_zone as RZ
 
 log = logging.getLogger(__name__)
 
+NUMBERED_RUNS = StructType([StructField("run_number", IntegerType()), *RUN_STATUS_SCHEMA.fields])
+
 ENVELOPE_RESULT_COLUMNS = ["execution_date", "media_id", "name", "hashed_id", "media_type",
                            "status", "project_id", "load_count", "play_count", "play_rate",
                            "hours_watched", "engagement", "visitors"]
@@ -99,80 +103,103 @@ def ingest_error_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the ingest job ------------------------------------------------------------------
 
 
-def land_run_date(pages: DataFrame, stats: DataFrame, run_date: str, raw_root: str,
-                  ingested_at: str) -> tuple[bool, int, DataFrame]:
-    """Land one run date's envelopes; returns (catalog ok, landed rows, rejected items).
+UNEXPECTED = "Unexpected error: "
 
-    Nothing is landed when any catalog page of the date lacks a usable response.
-    """
+
+def complete_catalog(pages: DataFrame, run_date: str) -> DataFrame | None:
+    """The catalog items of a run date, or None when one of its pages has no usable response."""
     pages_d = _for_date(pages, run_date)
-    responses = I.catalog_responses(pages_d)
-    outcome = I.catalog_date_outcomes(responses).collect()  # one row per run date
-    if not outcome or not outcome[0].ok:
-        return False, 0, None
-    items = I.read_catalog_items(pages_d)
+    outcome = I.catalog_date_outcomes(I.catalog_responses(pages_d)).collect()  # one row per run date
+    return I.read_catalog_items(pages_d) if outcome and outcome[0].ok else None
+
+
+def land_items(items: DataFrame, stats: DataFrame, run_date: str, raw_root: str,
+               ingested_at: str) -> int:
+    """Land a run date's usable items as envelopes; returns their number."""
     ids = I.default_media_identity(items, keep=("item_text",))
-    lookups = I.stats_lookups(_for_date(stats, run_date))
-    env = I.build_envelopes(I.landing_items(ids), lookups, ingested_at)
-    obs = Observation("landed")
-    RZ.write_raw_zone(env.observe(obs, F.count(F.lit(1)).alias("rows")), raw_root)
-    return True, int(obs.get["rows"]), I.rejected_items(I.default_media_identity(items))
+    env = I.build_envelopes(I.landing_items(ids), I.stats_lookups(_for_date(stats, run_date)), ingested_at)
+    landed = Observation("landed")
+    RZ.write_raw_zone(env.observe(landed, F.count(F.lit(1)).alias("rows")), raw_root)
+    return int(landed.get["rows"])
+
+
+def _item_errors(items: DataFrame) -> list[str]:
+    """The error texts of all rejected items, in catalog order, as the run record lists them."""
+    place = F.struct("page_number", "position", "error")
+    return I.rejected_items(I.default_media_identity(items)).agg(
+        F.array_sort(F.collect_list(place))["error"].alias("errors")).first().errors
+
+
+def _first_line(error: Exception) -> str:
+    return next(iter(str(error).splitlines()), "") or type(error).__name__
 
 
 def ingest_run(spark: SparkSession, pages: DataFrame, stats: DataFrame, run_date: str,
                raw_root: str, status_path: str | None = None,
-               ingested_at=None) -> DataFrame:
+               ingested_at=None, run_number: int | None = None) -> DataFrame:
     """Ingest one run date from captured responses and return its status record.
 
     Steps: validate the date, land the usable items as envelopes (left-matched to their
     statistics), then build the single status row and append it to the run history at
-    `status_path`. A failed status write is logged and does not fail the run.
+    `status_path`. The errors of rejected items are recorded also when the run breaks off later;
+    what broke it comes last. A failed status write is logged and does not fail the run. A
+    `run_number` is stored as a further column.
     """
     validate_run_date(run_date)
     start = utc_now()
     ingested = ingested_at or start
     ingested_text = ingested.isoformat(timespec="microseconds") if hasattr(ingested, "isoformat") \
         else str(ingested)
-    unexpected = None
+    errors, failure, landed = [], None, 0
     try:
-        ok, landed, rejected = land_run_date(pages, stats, run_date, raw_root, ingested_text)
+        items = complete_catalog(pages, run_date)
+        if items is None:
+            failure = I.FETCH_FAILED + f"catalog of {run_date} has a page without a usable response"
+        else:
+            errors = _item_errors(items)
+            landed = land_items(items, stats, run_date, raw_root, ingested_text)
     except Exception as error:  # any failure of a run is part of its record
         log.exception("ingest of %s broke off", run_date)
-        ok, landed, rejected = False, 0, None
-        unexpected = f"Unexpected error: {str(error).splitlines()[0] if str(error) else type(error).__name__}"
+        failure = UNEXPECTED + _first_line(error)
     end = utc_now()
-    spark_ = spark
-    base = spark_.range(1).select(
-        F.lit(run_date).alias("execution_date"),
-        timestamp_literal(start).alias("_start"), timestamp_literal(end).alias("_end"))
-    if ok:
-        errs = rejected.agg(F.array_sort(F.collect_list(F.struct("page_number", "position",
-                                                                 "error"))).alias("_e"))
-        errors = F.coalesce(F.transform("_e", lambda e: e["error"]),
-                            F.array().cast("array<string>"))
-        row = base.crossJoin(errs).select(
-            "execution_date", F.lit("SUCCESS").alias("status"), F.lit(200).alias("status_code"),
-            F.lit(landed).cast("bigint").alias("media_processed"),
-            F.lit(landed).cast("bigint").alias("records_ingested"), errors.alias("errors"),
-            "_start", "_end")
+    record = (run_date, "FAILED" if failure else "SUCCESS", 500 if failure else 200, landed, landed,
+              errors + [failure] * bool(failure), start.isoformat(timespec="microseconds"),
+              end.isoformat(timespec="microseconds"), (end - start).total_seconds())
+    if run_number is None:
+        status = spark.createDataFrame([record], RUN_STATUS_SCHEMA)
     else:
-        msg = unexpected or I.FETCH_FAILED + f"catalog of {run_date} has a page without a usable response"
-        row = base.select(
-            "execution_date", F.lit("FAILED").alias("status"), F.lit(500).alias("status_code"),
-            F.lit(0).cast("bigint").alias("media_processed"),
-            F.lit(0).cast("bigint").alias("records_ingested"),
-            F.array(F.lit(msg)).alias("errors"), "_start", "_end")
-    status = row.select(
-        "execution_date", "status", F.col("status_code").cast("int").alias("status_code"),
-        "media_processed", "records_ingested", "errors",
-        iso_text(F.col("_start")).alias("start_time"), iso_text(F.col("_end")).alias("end_time"),
-        ((F.unix_micros("_end") - F.unix_micros("_start")).cast("double") / 1e6)
-        .alias("duration_seconds"))
+        status = spark.createDataFrame([(run_number, *record)], NUMBERED_RUNS)
     if status_path:
         write_run_status(status, status_path)
     return status
 
 
+def ingest_dates(spark: SparkSession, sources: Callable[[str], tuple[DataFrame, DataFrame]],
+                 run_dates: Sequence[str], root: str) -> DataFrame:
+    """Ingest run dates in ascending order, then repeat those whose run broke off; returns the run
+    history with a run_number.
+
+    `sources` opens the catalog pages and statistics for each run, so a repeated run reads them
+    anew. Envelopes land under `root/raw`. A date whose catalog is incomplete is not repeated: the
+    same responses would fail again.
+    """
+    broken, runs = [], 0
+
+    def run(run_date: str) -> bool:
+        nonlocal runs
+        runs += 1
+        status = ingest_run(spark, *sources(run_date), run_date, f"{root}/raw", f"{root}/run_status",
+                            run_number=runs)
+        return any(e.startswith(UNEXPECTED) for e in status.first().errors[-1:])
+
+    for run_date in sorted(run_dates):
+        if run(run_date):
+            broken.append(run_date)
+    for run_date in broken:
+        run(run_date)
+    return spark.read.schema(NUMBERED_RUNS).parquet(f"{root}/run_status")
+
+
 def write_run_status(status: DataFrame, path: str) -> bool:
     """Append run status records to the run history at `path`. Best effort: a failed
     write is logged and reported as False, and does not fail the run."""

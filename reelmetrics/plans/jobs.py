@@ -18,6 +18,7 @@ from reelmetrics.plans.context import default_load_ts, latest_valid_date, raw_li
 from reelmetrics.schemas import DIM_MEDIA_SCHEMA, FACT_ENGAGEMENT_SCHEMA, RAW_ZONE_COLUMNS
 from reelmetrics.session import apply_defaults, new_workspace, temporary_workspace
 from reelmetrics.sources import raw_zone as RZ
+from reelmetrics.tables import read_table
 
 NO_DATA = "No data to process"
 
@@ -26,15 +27,17 @@ class NoDataToProcess(RuntimeError):
     """The run date holds no valid envelope; nothing was written."""
 
 
-def _write_quarantine(rejected: DataFrame, path: str, dates: list[str]) -> None:
-    """Replace the quarantine partitions of the dates written. A date without rejected documents
-    gets an empty partition, so a rerun clears stale rejects too."""
-    found = [r.execution_date for r in rejected.select("execution_date").distinct().collect()]
+def write_quarantine(rejected: DataFrame, path: str, dates: list[str]) -> None:
+    """Replace the quarantine partitions of the dates with rejected documents, and empty those that
+    are stored for others of `dates`, so a rerun clears stale rejects too."""
+    day = "execution_date"  # all lists hold one entry per run date
+    found = [r[day] for r in rejected.select(day).distinct().collect()]
     if found:
         RZ.write_quarantine(rejected, path)
-    nothing = rejected.where(F.lit(False)).drop("execution_date").coalesce(1)
-    for d in sorted(set(dates) - set(found)):
-        nothing.write.mode("overwrite").parquet(f"{path}/execution_date={d}")
+    stored = read_table(rejected.sparkSession, path, rejected.schema).select(day).distinct()
+    nothing = rejected.where(F.lit(False)).drop(day).coalesce(1)
+    for r in stored.where(F.col(day).isin(sorted(set(dates) - set(found)))).collect():
+        nothing.write.mode("overwrite").parquet(f"{path}/{day}={r[day]}")
 
 
 def require_rows(valid_rows: int) -> None:
@@ -59,7 +62,7 @@ def curate(spark: SparkSession, listing: DataFrame, run_date: str, load_ts, dim_
                            F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
         require_rows(counts.valid)
         if quarantine_path:
-            _write_quarantine(RZ.rejected_rows(typed), quarantine_path, [run_date])
+            write_quarantine(RZ.rejected_rows(typed), quarantine_path, [run_date])
         dim_rows, fact_rows = write_both(RZ.valid_rows(typed), load_ts, dim_path, fact_path)
     stages = [("raw", counts.valid), ("rejected", counts.rejected),
               ("dim_media", dim_rows), ("fact_engagement", fact_rows)]
@@ -94,7 +97,7 @@ def curate_backfill(spark: SparkSession, listing: DataFrame, load_ts, dim_path:
             F.count_if(~valid).cast("bigint").alias("rejected")).collect()  # one row per run date
         curated = [r for r in counts if r.rows]
         if quarantine_path:
-            _write_quarantine(RZ.rejected_rows(typed), quarantine_path,
+            write_quarantine(RZ.rejected_rows(typed), quarantine_path,
                               [r.execution_date for r in curated if r.execution_date])
         write_both(RZ.valid_rows(typed), load_ts, dim_path, fact_path)
     # Both tables have one row per date and media.

@@ -89,6 +89,15 @@ DIM_MEDIA_SCHEMA = T.StructType([
     T.StructField("execution_date", T.StringType()),
 ])
 
+# Catalog fields that the dimension has from some run date on, next to those above.
+EXTENDED_DIM_MEDIA_SCHEMA = T.StructType([
+    *DIM_MEDIA_SCHEMA.fields,
+    T.StructField("section", T.StringType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("thumbnail_url", T.StringType()),
+    T.StructField("embed_code", T.StringType()),
+])
+
 FACT_ENGAGEMENT_SCHEMA = T.StructType([
     T.StructField("media_id", T.LongType()),
     T.StructField("media_name", T.StringType()),

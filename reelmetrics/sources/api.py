@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics.functions.dates import validate_run_date
 from reelmetrics.schemas import struct_of
+from reelmetrics.tables import read_table
 
 Transport = Callable[[str, dict], "tuple[int | None, str | None]"]
 TransportFactory = Callable[[], Transport]
@@ -77,10 +78,7 @@ def _next_id(spark: SparkSession, path: str, column: str, schema) -> int:
     """The first request id of a new fetch: one past the largest id already landed at `path`
     (0 for a new table). Ids within a fetch come from monotonically_increasing_id, so they
     are unique without coordination between tasks."""
-    try:
-        current = spark.read.schema(schema).parquet(path).agg(F.max(column)).first()[0]
-    except Exception:
-        current = None
+    current = read_table(spark, path, schema).agg(F.max(column)).first()[0]
     return 0 if current is None else int(current) + 1
 
 

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.functions import json_values as J
@@ -195,6 +195,11 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
 MAX_ENVELOPES_PER_OBJECT = 100_000
 
 
+def _lines(envelopes: DataFrame) -> DataFrameWriter:
+    return (envelopes.select("execution_date", F.col("envelope").alias("value")).write
+            .option("maxRecordsPerFile", MAX_ENVELOPES_PER_OBJECT).partitionBy("execution_date"))
+
+
 def write_raw_zone(envelopes: DataFrame, root: str) -> None:
     """Land envelopes as JSON Lines objects under `root/execution_date=D/`.
 
@@ -202,9 +207,16 @@ def write_raw_zone(envelopes: DataFrame, root: str) -> None:
     objects and never delete: a rerun's envelopes sit next to the earlier ones and win by
     their newer ingestion time when read.
     """
-    (envelopes.select("execution_date", F.col("envelope").alias("value"))
-     .write.mode("append").option("maxRecordsPerFile", MAX_ENVELOPES_PER_OBJECT)
-     .partitionBy("execution_date").text(root))
+    _lines(envelopes).mode("append").text(root)
+
+
+def replace_raw_zone(envelopes: DataFrame, root: str, run_dates: Sequence[str]) -> None:
+    """Land the envelopes of some run dates in place of what `root` holds for them. A date without
+    any keeps an empty object."""
+    missing = envelopes.sparkSession.createDataFrame([(d, "") for d in run_dates],
+                                                     "execution_date string, envelope string")
+    rows = envelopes.select("execution_date", "envelope").unionByName(missing)
+    (_lines(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root))
 
 
 def one_line(doc: Column) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmetrics.operators.runs import RUN_HISTORY_COLUMNS, run_history
 from reelmetrics.schemas import struct_of
-from reelmetrics.streaming.merge import read_table, replace_partitions, touched_partitions
+from reelmetrics.streaming.merge import replace_partitions, touched_partitions
+from reelmetrics.tables import read_table
 
 LOG_SCHEMA = struct_of(
     "log_id bigint, run_id bigint, execution_date string, logged_at timestamp, level string, "

@@ -12,7 +12,7 @@ from reelmetrics.operators.dedup import latest_raw_per_key
 from reelmetrics.operators.runs import run_history
 from reelmetrics.sources import raw_zone as RZ
 from reelmetrics.streaming import raw_zone_curate, run_monitor, stats_upsert
-from reelmetrics.streaming.merge import read_table
+from reelmetrics.tables import read_table
 
 D = "2024-03-08"
 
