@@ -21,7 +21,7 @@ _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # A word with its punctuation, and the word on the next line if no space stands between.
 _PLAIN = re.compile(rf"({_LETTERS})([.,;:!?]*)(?:\n({_LETTERS})([.,;:!?]*))?")
 _SPACE = "\u0120"  # how byte-level tokenizers write a space
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 600_000
 KEPT_LENGTH = 60
 
 
@@ -51,7 +51,7 @@ def kind_of(spec: dict) -> str | None:
 
 class _Words(dict):
     """Ids by word. Unknown words are encoded, and kept while there is room: the words met
-    first are the frequent ones."""
+    first are the frequent ones. Two words over a line end seldom meet again and are not kept."""
 
     def __init__(self, encode):
         super().__init__()
@@ -59,7 +59,7 @@ class _Words(dict):
 
     def __missing__(self, word: str):
         ids = self._encode(word)
-        if len(self) < KEPT_WORDS and len(word) <= KEPT_LENGTH:
+        if len(self) < KEPT_WORDS and len(word) <= KEPT_LENGTH and (len(word) < 2 or "\n" not in word):
             self[word] = ids
         return ids
 
@@ -135,11 +135,6 @@ def encoder(definition: str) -> Encoder:
     return _encoders[key]
 
 
-def forget_encoders() -> None:
-    """Free this worker's encoders and the words they know, for steps that no longer encode."""
-    _encoders.clear()
-
-
 def read_definition(path: str) -> str:
     """The tokenizer's JSON text, read where the query is built and sent along with the tasks,
     so that executors need no copy of the file. These files hold a few megabytes."""
