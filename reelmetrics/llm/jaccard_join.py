@@ -9,7 +9,8 @@
 4. Groups that share a prefix shingle and pass the filters on size and position are paired, and
    their members verified. A few central groups are paired with all others first. After that
    only members that are not yet in the same class are compared, so large groups of copies do
-   not give all their pairs. A bitmap of each set, in which every shingle flips one bit, bounds
+   not give all their pairs. As long as these would still be many, further rounds pair them with new
+   centres only, which merges the classes of a large group of near copies. A bitmap of each set, in which every shingle flips one bit, bounds
    from below by how many shingles two sets differ, and leaves few pairs that fail in the end.
 """
 
@@ -27,6 +28,7 @@ from reelmetrics.llm.components import connected_components
 from reelmetrics.llm.shingles import shingles
 
 CENTRES = 4
+OPEN_PAIRS = 50  # for each posting, what may be left for the last join
 BITMAP_WORDS = 8  # of 64 bits
 
 
@@ -120,6 +122,28 @@ def _near(percent: int) -> Column:
     return bits * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
 
 
+def _centre_pairs(posts: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of each node and a few centres of its shingles. Every turn has other
+    centres, and the same ones everywhere, so that a node meets those that most others meet. With
+    labels, only nodes of different classes are paired."""
+    kept = [c for c in posts.columns if c in ("node", "n", "place", "bitmap", "label")]
+    centres = posts.groupBy("shingle").agg(*(
+        F.min_by(F.struct(*kept), F.xxhash64("node", F.lit(i + CENTRES * turn))).alias(f"c{i}")
+        for i in range(CENTRES)))
+    apart = F.col("x.label") != F.col("y.label") if "label" in kept else F.lit(True)
+    return (posts.alias("x").join(centres.select(
+        "shingle", F.inline(F.array(*(f"c{i}" for i in range(CENTRES))))).alias("y"), "shingle")
+        .where(apart & _fits(percent) & _near(percent))
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
+
+
+def _open_pairs(spread: DataFrame) -> int:
+    """How many pairs of nodes share a shingle but no class."""
+    return (spread.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle")
+            .agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+            .agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0])
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) enough to connect every two nodes that a chain of similar nodes connects."""
     prefixes = stored(_prefixes(sets, percent), "prefixes")
@@ -131,24 +155,24 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
                     "prefix-groups")
     posts = stored(prefixes.join(groups.where("node = group").select("node", "bitmap"), "node"),
                    "postings")
-    # The same few centres everywhere, so that each group meets the ones that most others meet.
-    centres = posts.groupBy("shingle").agg(*(
-        F.min_by(F.struct("node", "n", "place", "bitmap"), F.xxhash64("node", F.lit(i))).alias(f"c{i}")
-        for i in range(CENTRES)))
-    near = (posts.alias("x").join(centres.select(
-        "shingle", F.inline(F.array(*(f"c{i}" for i in range(CENTRES))))).alias("y"), "shingle")
-        .where(_fits(percent) & _near(percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-    members = groups.select(F.col("node").alias("a"), F.col("group").alias("b"))
-    first = near.unionByName(members).where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    found = stored(_verified(first, sets, percent), "first-links")
+    members = groups.select(F.least("node", "group").alias("a"), F.greatest("node", "group").alias("b"))
+    tried = _centre_pairs(posts, 0, percent).unionByName(members).where("a != b").distinct()
+    labels = connected_components(stored(_verified(tried, sets, percent), "first-links"))
 
     # What is left: members of the same group or of paired groups, in different classes so far.
-    labels = connected_components(found)
-    placed = stored(groups.join(labels, "node", "left")
-                    .select("node", "prefix", "bitmap", F.coalesce("label", "node").alias("label")),
-                    "placed")
-    spread = prefixes.join(placed, "node")
+    turn = 0
+    while True:
+        placed = groups.join(labels, "node", "left").select(
+            "node", "prefix", "bitmap", F.coalesce("label", "node").alias("label"))
+        spread = stored(prefixes.join(placed, "node"), "postings")
+        if _open_pairs(spread) <= OPEN_PAIRS * spread.count():
+            break
+        turn += 1
+        more = stored(_verified(_centre_pairs(spread, turn, percent).distinct(), sets, percent), "more-links")
+        if more.isEmpty():
+            break
+        labels = connected_components(more.unionByName(
+            labels.select(F.col("node").alias("a"), F.col("label").alias("b"))))
     # Each pair comes up once, at the first shingle of both prefixes.
     met = F.array_intersect("x.prefix", "y.prefix")[0] == F.col("x.shingle")
     rest = (spread.alias("x").join(spread.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
@@ -157,7 +181,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     # The classes found so far stand in for the many links within them.
     return (labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-            .unionByName(_verified(rest.join(first, ["a", "b"], "left_anti"), sets, percent)))
+            .unionByName(_verified(rest, sets, percent)))
 
 
 def linked_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
