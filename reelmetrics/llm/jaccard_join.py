@@ -27,8 +27,8 @@ from reelmetrics.llm.common import having_key, id_and_text, map_batches, stored
 from reelmetrics.llm.components import connected_components
 from reelmetrics.llm.shingles import shingles
 
-CENTRES = 4
-OPEN_PAIRS = 50  # for each posting, what may be left for the last join
+CENTRES, MORE_CENTRES = 4, 16  # in the first round, and in each further one
+OPEN_PAIRS, OPEN_LINKS = 50, 4  # for each posting and each node, what may be left for the last join
 BITMAP_WORDS = 8  # of 64 bits
 
 
@@ -127,21 +127,23 @@ def _centre_pairs(posts: DataFrame, turn: int, percent: int) -> DataFrame:
     centres, and the same ones everywhere, so that a node meets those that most others meet. With
     labels, only nodes of different classes are paired."""
     kept = [c for c in posts.columns if c in ("node", "n", "place", "bitmap", "label")]
+    numbers = range(CENTRES) if turn == 0 else range(turn * MORE_CENTRES, (turn + 1) * MORE_CENTRES)
     centres = posts.groupBy("shingle").agg(*(
-        F.min_by(F.struct(*kept), F.xxhash64("node", F.lit(i + CENTRES * turn))).alias(f"c{i}")
-        for i in range(CENTRES)))
+        F.min_by(F.struct(*kept), F.xxhash64("node", F.lit(i))).alias(f"c{i}") for i in numbers))
     apart = F.col("x.label") != F.col("y.label") if "label" in kept else F.lit(True)
     return (posts.alias("x").join(centres.select(
-        "shingle", F.inline(F.array(*(f"c{i}" for i in range(CENTRES))))).alias("y"), "shingle")
+        "shingle", F.inline(F.array(*(f"c{i}" for i in numbers)))).alias("y"), "shingle")
         .where(apart & _fits(percent) & _near(percent))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
 
 
-def _open_pairs(spread: DataFrame) -> int:
-    """How many pairs of nodes share a shingle but no class."""
-    return (spread.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle")
-            .agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-            .agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0])
+def _open_pairs(spread: DataFrame) -> tuple[int, int]:
+    """How many pairs of nodes share a shingle but no class, and the most nodes of any shingle."""
+    total = F.sum("n")
+    pairs = (total * total - F.sum(F.col("n") * F.col("n"))) / 2
+    return tuple(spread.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle")
+                 .agg(pairs.alias("pairs"), total.alias("nodes"))
+                 .agg(F.coalesce(F.sum("pairs"), F.lit(0)), F.coalesce(F.max("nodes"), F.lit(0))).first())
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -160,17 +162,19 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     labels = connected_components(stored(_verified(tried, sets, percent), "first-links"))
 
     # What is left: members of the same group or of paired groups, in different classes so far.
-    turn = 0
+    turn, linked, nodes = 0, None, groups.count()
     while True:
         placed = groups.join(labels, "node", "left").select(
             "node", "prefix", "bitmap", F.coalesce("label", "node").alias("label"))
         spread = stored(prefixes.join(placed, "node"), "postings")
-        if _open_pairs(spread) <= OPEN_PAIRS * spread.count():
+        pairs, longest = _open_pairs(spread)
+        # The centres are a sample of each list, so they tell how many links the rest may hold.
+        few = linked is not None and linked * longest <= OPEN_LINKS * MORE_CENTRES * nodes
+        if few or pairs <= OPEN_PAIRS * spread.count():
             break
         turn += 1
         more = stored(_verified(_centre_pairs(spread, turn, percent).distinct(), sets, percent), "more-links")
-        if more.isEmpty():
-            break
+        linked = more.count()
         labels = connected_components(more.unionByName(
             labels.select(F.col("node").alias("a"), F.col("label").alias("b"))))
     # Each pair comes up once, at the first shingle of both prefixes.
