@@ -126,15 +126,12 @@ def _centre_pairs(posts: DataFrame, turn: int, percent: int) -> DataFrame:
     """Candidate pairs (a, b) of each node and a few centres of its shingles. Every turn has other
     centres, and the same ones everywhere, so that a node meets those that most others meet. With
     labels, only nodes of different classes are paired."""
-    kept = [c for c in posts.columns if c in ("node", "n", "place", "bitmap", "label")]
-    numbers = range(CENTRES) if turn == 0 else range(turn * MORE_CENTRES, (turn + 1) * MORE_CENTRES)
-    centres = posts.groupBy("shingle").agg(*(
-        F.min_by(F.struct(*kept), F.xxhash64("node", F.lit(i))).alias(f"c{i}") for i in numbers))
-    apart = F.col("x.label") != F.col("y.label") if "label" in kept else F.lit(True)
-    return (posts.alias("x").join(centres.select(
-        "shingle", F.inline(F.array(*(f"c{i}" for i in numbers)))).alias("y"), "shingle")
-        .where(apart & _fits(percent) & _near(percent))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
+    first = Window.partitionBy("shingle").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+    centres = (posts.drop("prefix").withColumn("rank", F.row_number().over(first))
+               .where(F.col("rank") <= (MORE_CENTRES if turn else CENTRES)))
+    apart = F.col("x.label") != F.col("y.label") if "label" in posts.columns else F.lit(True)
+    return (posts.alias("x").join(centres.alias("y"), "shingle").where(apart & _fits(percent) & _near(percent))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
 
 
 def _open_pairs(spread: DataFrame) -> tuple[int, int]:
