@@ -241,5 +241,6 @@ def remove_repeated(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What remains of all documents without the 400-byte strings that repeat."""
-    return remove_repeated(tables.load(spark, sf_dir, "documents")).drop("kept_text")
+    """What remains of all documents without the 400-byte strings that repeat. kept_text is null for
+    documents that stay as they are."""
+    return remove_repeated(tables.load(spark, sf_dir, "documents"))
