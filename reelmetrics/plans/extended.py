@@ -41,7 +41,7 @@ def store_extended(spark: SparkSession, listing: DataFrame, run_dates: list[str]
     with temporary_workspace(spark, "extended-documents") as work:
         typed = jobs.stored_at(RZ.typed_documents(
             RZ.restrict_to_dates(listing, run_dates), more=catalog_extras), work)
-        jobs.write_quarantine(RZ.rejected_rows(typed), quarantine_path, [])
+        jobs.replace_dates(RZ.rejected_rows(typed), quarantine_path, [])
         latest = latest_raw_per_key(RZ.valid_rows(typed))
         write_curated(project_dim_media(latest, load_ts, keep=NEW_COLUMNS), dim_path,
                       EXTENDED_DIM_MEDIA_SCHEMA.names)
@@ -59,7 +59,7 @@ def extend_dim_media(spark: SparkSession, base_dir: str, since: str | None = Non
     old = [d for d in dates if since is None or d < since]
     with temporary_workspace(spark, "dimension-documents") as work:
         typed = jobs.stored_at(RZ.typed_documents(RZ.restrict_to_dates(listing, old)), work)
-        jobs.write_quarantine(RZ.rejected_rows(typed), quarantine_path, [])
+        jobs.replace_dates(RZ.rejected_rows(typed), quarantine_path, [])
         write_dim_media(project_dim_media(latest_raw_per_key(RZ.valid_rows(typed)), load_ts), dim_path)
     store_extended(spark, listing, [d for d in dates if d not in old], load_ts, dim_path, quarantine_path)
     return read_extended_dim_media(spark, dim_path)

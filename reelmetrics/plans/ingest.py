@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -16,7 +17,7 @@ from reelmetrics.operators import runs as RUNS
 from reelmetrics.operators.dedup import latest_raw_per_key
 from reelmetrics.schemas import RUN_STATUS_SCHEMA
 from reelmetrics.session import apply_defaults, new_workspace
-from reelmetrics.sources import api
+from reelmetrics.sources import api, dated_zone
 from reelmetrics.sources import raw_zone as RZ
 
 log = logging.getLogger(__name__)
@@ -212,8 +213,14 @@ def write_run_status(status: DataFrame, path: str) -> bool:
 
 
 def landed_envelopes(spark: SparkSession, raw_root: str, run_date: str | None = None) -> DataFrame:
-    """The winning envelopes stored under a landed raw-zone folder, read back."""
-    listing = RZ.list_raw_zone_files(spark, raw_root)
+    """The winning envelopes stored under a landed raw-zone folder, read back. Runs that land
+    nothing leave no folder, which reads as no envelopes."""
+    try:
+        listing = RZ.list_raw_zone_files(spark, raw_root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        listing = spark.createDataFrame([], dated_zone.ZONE_SCHEMA).drop("execution_date")
     env = RZ.envelopes(RZ.parse_documents(RZ.documents(RZ.scan_objects(listing, run_date))))
     return latest_raw_per_key(env)
 
@@ -253,13 +260,19 @@ def ingest_all_captured_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(RUN_STATUS_SCHEMA).parquet(f"{root}/run_status")
 
 
-def ingest_live(spark: SparkSession, factory, run_date: str | None, root: str) -> DataFrame:
+def ingest_live(spark: SparkSession, factory: api.TransportFactory, run_date: str | None, root: str,
+                pages: Sequence[int] | None = None, page_attempts: int = 3,
+                stats_attempts: int = 2) -> DataFrame:
     """Ingest one run date (None: today in UTC) from the live API: land the catalog pages and the statistics
     lookups of its usable items under `root/captured/`, then ingest from the landed rows
-    into `root/raw`, appending the run status to `root/run_status`."""
+    into `root/raw`, appending the run status to `root/run_status`. `pages` names the catalog's page
+    numbers if they are known. A page without a usable answer fails the run, and then no
+    statistics are requested."""
     run_date = run_date or utc_now().date().isoformat()
-    pages = api.fetch_catalog_pages(spark, factory, run_date, f"{root}/captured/catalog_pages")
-    items = I.read_catalog_items(pages)
+    catalog = api.fetch_catalog_pages(spark, factory, run_date, f"{root}/captured/catalog_pages",
+                                      max_attempts=page_attempts, pages=pages)
+    items = I.read_catalog_items(catalog)
     ids = items.where(F.col("id").isNotNull()).select(F.col("id").alias("media_id"))
-    stats = api.fetch_stats(ids, factory, run_date, f"{root}/captured/stats_responses")
-    return ingest_run(spark, pages, stats, run_date, f"{root}/raw", f"{root}/run_status")
+    stats = api.fetch_stats(ids, factory, run_date, f"{root}/captured/stats_responses",
+                            max_attempts=stats_attempts)
+    return ingest_run(spark, catalog, stats, run_date, f"{root}/raw", f"{root}/run_status")

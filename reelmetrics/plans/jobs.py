@@ -27,15 +27,15 @@ class NoDataToProcess(RuntimeError):
     """The run date holds no valid envelope; nothing was written."""
 
 
-def write_quarantine(rejected: DataFrame, path: str, dates: list[str]) -> None:
-    """Replace the quarantine partitions of the dates with rejected documents, and empty those that
-    are stored for others of `dates`, so a rerun clears stale rejects too."""
+def replace_dates(rows: DataFrame, path: str, dates: list[str]) -> None:
+    """Replace the stored partitions of the dates in `rows`, and empty those that are stored for others
+    of `dates`. So a rerun clears stale rows too, such as documents rejected before."""
     day = "execution_date"  # all lists hold one entry per run date
-    found = [r[day] for r in rejected.select(day).distinct().collect()]
+    found = [r[day] for r in rows.select(day).distinct().collect()]
     if found:
-        RZ.write_quarantine(rejected, path)
-    stored = read_table(rejected.sparkSession, path, rejected.schema).select(day).distinct()
-    nothing = rejected.where(F.lit(False)).drop(day).coalesce(1)
+        RZ.write_by_date(rows, path)
+    stored = read_table(rows.sparkSession, path, rows.schema).select(day).distinct()
+    nothing = rows.where(F.lit(False)).drop(day).coalesce(1)
     for r in stored.where(F.col(day).isin(sorted(set(dates) - set(found)))).collect():
         nothing.write.mode("overwrite").parquet(f"{path}/{day}={r[day]}")
 
@@ -62,7 +62,7 @@ def curate(spark: SparkSession, listing: DataFrame, run_date: str, load_ts, dim_
                            F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
         require_rows(counts.valid)
         if quarantine_path:
-            write_quarantine(RZ.rejected_rows(typed), quarantine_path, [run_date])
+            replace_dates(RZ.rejected_rows(typed), quarantine_path, [run_date])
         dim_rows, fact_rows = write_both(RZ.valid_rows(typed), load_ts, dim_path, fact_path)
     stages = [("raw", counts.valid), ("rejected", counts.rejected),
               ("dim_media", dim_rows), ("fact_engagement", fact_rows)]
@@ -97,8 +97,8 @@ def curate_backfill(spark: SparkSession, listing: DataFrame, load_ts, dim_path:
             F.count_if(~valid).cast("bigint").alias("rejected")).collect()  # one row per run date
         curated = [r for r in counts if r.rows]
         if quarantine_path:
-            write_quarantine(RZ.rejected_rows(typed), quarantine_path,
-                              [r.execution_date for r in curated if r.execution_date])
+            replace_dates(RZ.rejected_rows(typed), quarantine_path,
+                          [r.execution_date for r in curated if r.execution_date])
         write_both(RZ.valid_rows(typed), load_ts, dim_path, fact_path)
     # Both tables have one row per date and media.
     return spark.createDataFrame([(r.execution_date, r.rows, r.rows, r.rejected) for r in curated],
@@ -134,7 +134,7 @@ def compact_raw_zone(listing: DataFrame, out_root: str, quarantine_path: str | N
     rewriting a date replaces only that date."""
     parsed = RZ.parse_documents(RZ.documents(RZ.scan_objects(listing)))
     if quarantine_path:
-        RZ.write_quarantine(RZ.quarantine(listing), quarantine_path)
+        RZ.write_by_date(RZ.quarantine(listing), quarantine_path)
     valid = parsed.where(F.col("reason").isNull())
     winners = latest_raw_per_key(valid.select("doc", *RZ.envelope_columns(F.col("js")),
                                               "execution_date", "object_key", "line_number",

@@ -69,7 +69,7 @@ def curate_late(spark: SparkSession, listing: DataFrame, since: dt.datetime | st
         changes = table_changes(tuple(stored), (
             project_dim_media(latest, load_ts), project_fact_engagement(latest, load_ts))).collect()
         # Objects are only added, so no date loses its last rejected document.
-        jobs.write_quarantine(RZ.rejected_rows(typed), quarantine_path, [])
+        jobs.replace_dates(RZ.rejected_rows(typed), quarantine_path, [])
         jobs.write_both(RZ.valid_rows(typed), load_ts, dim_path, fact_path)
     return spark.createDataFrame([(r.execution_date, late[r.execution_date], *r[1:]) for r in changes], CHANGES)
 

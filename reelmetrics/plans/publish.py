@@ -35,7 +35,7 @@ def publish(spark: SparkSession, root: str, valid: DataFrame, load_ts, rejected:
     folder = f"version={version}-{uuid.uuid4().hex[:8]}"
     dim_path, fact_path, quarantine_path = jobs.curated_paths(f"{root}/{folder}")
     if rejected is not None:
-        jobs.write_quarantine(rejected, quarantine_path, [])
+        jobs.replace_dates(rejected, quarantine_path, [])
     jobs.write_both(valid, load_ts, dim_path, fact_path)
     spark.createDataFrame([(version, folder)], COMMITS).coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return version

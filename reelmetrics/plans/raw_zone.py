@@ -26,7 +26,7 @@ def quarantine_raw_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     by run date, and return the stored rows."""
     rejected = RZ.quarantine(raw_listing(spark, base_dir))
     path = new_workspace(spark, "quarantine")
-    RZ.write_quarantine(rejected, path)
+    RZ.write_by_date(rejected, path)
     return spark.read.schema(rejected.schema).parquet(path).select(rejected.columns)
 
 

@@ -711,6 +711,26 @@ SELECT d.project_id, d.execution_date, count(*) AS media,
 FROM dim d JOIN fact f ON d.media_id = f.media_id AND d.execution_date = f.execution_date
 GROUP BY d.project_id, d.execution_date"""
 
+_LAST_KNOWN = ", ".join(
+    f"(SELECT arg_max(f.{c}, f.execution_date) FROM fact f WHERE f.media_id = d.media_id "
+    f"AND f.execution_date <= d.execution_date AND f.{c} IS NOT NULL) AS {c}"
+    for c in ("page_loads", "plays", "play_rate", "unique_visitors", "hours_watched", "engagement_pct"))
+
+CONTINUOUS_ENGAGEMENT_HISTORY = f"""WITH {CURATED_ALL},
+spans AS (
+  SELECT media_id, min(execution_date) AS first_date, max(execution_date) AS last_date FROM fact GROUP BY media_id
+),
+days AS (
+  SELECT media_id, strftime(unnest(generate_series(CAST(first_date AS DATE), CAST(last_date AS DATE),
+                                                   INTERVAL 1 DAY)), '%Y-%m-%d') AS execution_date
+  FROM spans
+)
+SELECT d.media_id, d.execution_date, s.media_id IS NOT NULL AS observed, m.title, m.project_id,
+       m.project_name, {_LAST_KNOWN}
+FROM days d
+LEFT JOIN fact s ON s.media_id = d.media_id AND s.execution_date = d.execution_date
+ASOF JOIN dim m ON m.media_id = d.media_id AND m.execution_date <= d.execution_date"""
+
 QUARANTINE_SUMMARY = f"""WITH {RAW_DOCUMENTS}
 SELECT execution_date, reason, count(*) AS documents, count(DISTINCT object_key) AS objects,
        CAST(coalesce(sum(length(doc)), 0) AS BIGINT) AS chars
@@ -738,6 +758,6 @@ def by_query() -> dict[str, str]:
         "stats_lookup_failures", "orphan_stats_requests", "run_history",
         "ingest_error_frequency", "curate_daily", "curate_backfill_all_dates",
         "raw_zone_compaction", "ingest_daily_run", "daily_refresh",
-        "project_engagement_trend", "quarantine_summary",
+        "project_engagement_trend", "quarantine_summary", "continuous_engagement_history",
     ]
     return {n: globals()[n.upper()] for n in names}

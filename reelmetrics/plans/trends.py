@@ -9,6 +9,7 @@ from reelmetrics.operators import clusters as C
 from reelmetrics.operators import history as H
 from reelmetrics.operators import reports as R
 from reelmetrics.operators import trends as TR
+from reelmetrics.operators.continuous import continuous_history
 from reelmetrics.operators.periods import period_gains
 from reelmetrics.plans.context import (curated_all_dates, curated_for_date, latest_envelopes,
                                        latest_valid_date, raw_listing)
@@ -164,3 +165,9 @@ def period_engagement_report(spark: SparkSession, base_dir: str, days: int | Non
     # Without any valid envelope there is no date and no row.
     as_of = as_of or latest_valid_date(listing) or "1970-01-01"
     return period_gains(latest_envelopes(listing), days, as_of)
+
+
+def continuous_engagement_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily attributes and measures of each media item without gaps, for trend charts: days on which
+    its ingest or statistics failed take the last known values."""
+    return continuous_history(latest_envelopes(raw_listing(spark, base_dir)))

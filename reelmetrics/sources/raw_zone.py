@@ -36,8 +36,8 @@ def execution_date_of(object_key: Column) -> Column:
     return F.when(d != "", d)
 
 
-def list_raw_zone_files(spark: SparkSession, root: str) -> DataFrame:
-    """List a landed raw-zone folder in the listing shape, one row per file.
+def list_raw_zone_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """List one or more landed raw-zone folders in the listing shape, one row per file.
 
     The object key is the file path; last_modified and size come from file metadata and
     the etag is the MD5 of the body, as object stores report it for single-part writes.
@@ -184,9 +184,9 @@ def quarantine(listing: DataFrame, run_date: str | None = None) -> DataFrame:
         "size_chars", F.char_length("doc").cast("bigint"))))
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Store rejected documents by run date; rewriting a date replaces only that date."""
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_by_date(rows: DataFrame, path: str) -> None:
+    """Store rows, such as rejected documents, by run date; rewriting a date replaces only that date."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("execution_date").parquet(path))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from reelmetrics.operators import reports as R
 from reelmetrics.operators import trends as TR
+from reelmetrics.operators.continuous import continuous_history
 from reelmetrics.plans import context as C
 from reelmetrics.plans import trends
 
@@ -77,3 +78,19 @@ def test_clusters_cover_every_media_once(spark, curated):
     dim = curated[1][0]
     assert sorted(r.media_id for r in out) == sorted(r.media_id for r in dim.collect())
     assert {r.cluster for r in out} <= set(range(4)) and len({r.cluster for r in out}) > 1
+
+
+def test_history_fills_days_without_a_snapshot(spark):
+    # Made-up snapshots: a missing day, a failed lookup, a counter that falls, and a folder without a date.
+    rows = [(1, "2024-02-28", "a", 10, 0.5), (1, "2024-03-01", None, None, 0.25), (1, "2024-03-02", "b", 7, None),
+            (2, "2024-03-01", "c", None, None), (2, "soon", "d", 1, 1.0)]
+    latest = spark.createDataFrame(
+        rows, "media_id bigint, execution_date string, name string, play_count bigint, engagement double").selectExpr(
+        "*", "7L AS project_id", "'P' AS project_name", "play_count AS load_count", "play_count AS visitors",
+        "0.1D AS play_rate", "1D AS hours_watched")
+    got = continuous_history(latest).select("media_id", "execution_date", "observed", "title", "plays", "engagement_pct")
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "2024-02-28", True, "a", 10, 0.5), (1, "2024-02-29", False, "a", 10, 0.5),
+        (1, "2024-03-01", True, None, 10, 0.25), (1, "2024-03-02", True, "b", 7, 0.25),
+        (2, "2024-03-01", True, "c", None, None)]
+    assert continuous_history(latest.limit(0)).isEmpty()

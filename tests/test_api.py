@@ -50,3 +50,45 @@ def test_fetch_stops_after_the_short_page(spark, scratch):
     pages = api.fetch_catalog_pages(spark, fake_factory(), D, f"{scratch}/pages",
                                     pages_per_batch=2, per_page=3)
     assert sorted({r.page_number for r in pages.collect()}) == [1, 2, 3, 4]
+
+
+def test_known_pages_are_requested_until_usable_or_used_up(spark, scratch):
+    # Made-up answers: page 4 comes at the third request, then the API has no more to say.
+    answers = {4: [(None, None), (200, '{"no": "array"}'), (200, '[{"id": 1}, {"name": "no id"}]'), (200, "[]")],
+               9: [(200, '[{"id": 1, "name": "later"}, {"id": 2}]')]}
+    stats = {1: [(404, ""), (200, '{"play_count": NaN}'), (200, '{"play_count": 6}')], 2: [(500, "")]}
+
+    def factory():
+        asked = {}
+
+        def transport(resource, params):
+            key = params.get("page") or int(resource.split("/")[2])
+            asked[key] = asked.get(key, 0) + 1
+            return dict(enumerate((answers if params else stats)[key], 1)).get(asked[key])
+        return transport
+
+    for run in (1, 2):
+        row = ING.ingest_live(spark, factory, D, scratch, [4, 9], 50, 50).first()
+        assert (row.status, row.records_ingested, len(row.errors)) == ("SUCCESS", 2, 1)
+        got = ING.landed_envelopes(spark, f"{scratch}/raw", D).collect()
+        assert sorted((r.media_id, r.name, r.play_count) for r in got) == [(1, "later", 6), (2, "unknown", None)]
+        pages, lookups = (spark.read.parquet(f"{scratch}/captured/{t}") for t in ("catalog_pages", "stats_responses"))
+        assert (pages.count(), lookups.count()) == (4 * run, 4 * run)
+        assert pages.select("page_id").distinct().count() == 4 * run
+
+
+def test_a_page_that_never_answers_lands_nothing(spark, scratch):
+    transport = lambda resource, params: (503, "down") if params.get("page") == 2 else (200, '[{"id": 1}]')
+    row = ING.ingest_live(spark, lambda: transport, D, scratch, [1, 2]).first()
+    assert (row.status, row.records_ingested) == ("FAILED", 0)
+    assert ING.landed_envelopes(spark, f"{scratch}/raw", D).isEmpty()
+    assert spark.read.schema(api.STATS_SCHEMA).parquet(f"{scratch}/captured/stats_responses").isEmpty()
+
+
+def test_the_catalog_is_a_data_source_with_a_partition_for_each_page(spark):
+    spark.dataSource.register(api.catalog_source(fake_factory()))
+    pages = (spark.read.format("media_catalog").option("runDate", D).option("pages", "1,2,3")
+             .option("perPage", 3).load())
+    assert pages.rdd.getNumPartitions() == 3
+    got = sorted((r.page_number, r.http_status) for r in pages.collect())
+    assert got == [(1, 200), (2, 200), (2, 429), (3, 200)]

@@ -80,6 +80,8 @@ CASES = {
     "project_engagement_trend": (trends.project_engagement_trend, S.PROJECT_ENGAGEMENT_TREND,
                                  False),
     "quarantine_summary": (raw_zone.quarantine_summary, S.QUARANTINE_SUMMARY, False),
+    "continuous_engagement_history": (trends.continuous_engagement_history,
+                                      S.CONTINUOUS_ENGAGEMENT_HISTORY, False),
 }
 
 SCALES = ["sf0.001", "odd"]
