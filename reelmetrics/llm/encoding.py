@@ -16,7 +16,7 @@ import zlib
 
 import numpy as np
 
-_SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # A word with its punctuation, and the word on the next line if no space stands between.
 _PLAIN = re.compile(rf"({_LETTERS})([.,;:!?]*)(?:\n({_LETTERS})([.,;:!?]*))?")
@@ -117,7 +117,7 @@ class Encoder:
         try:
             return self._first[first] + b"".join(map(self._later.__getitem__, later))
         except TypeError:
-            first, *later = _SAFE_CUT.split(text)
+            first, *later = SAFE_CUT.split(text)
             return self.whole(first) + b"".join(self._later[piece[1:]] for piece in later)
 
     def ids(self, texts: list[str]) -> list[bytes]:

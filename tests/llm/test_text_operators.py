@@ -20,7 +20,7 @@ from reelmetrics.llm.packing import first_fit_decreasing, pack_documents
 from reelmetrics.llm.quality import fit_quality, score_quality
 from reelmetrics.llm.repeated_strings import remove_repeated
 from reelmetrics.llm.sharding import permuted, shard_rows
-from reelmetrics.llm.token_counts import count_tokens
+from reelmetrics.llm.token_counts import TokenCounter, count_tokens
 from reelmetrics.llm.token_files import TokenFileReader, read_token_files, write_token_files
 from reelmetrics.llm.toxicity import fit_on_labels, fit_toxicity, score_toxicity
 
@@ -104,6 +104,19 @@ def test_token_counts(docs, pairs):
     assert got == sorted((i, len(t.encode()), len(encoder.whole(t)) // 4) for i, t in pairs)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_long_texts_are_cut_where_no_token_changes(path):
+    r = random.Random(4)
+    parts = ["word", "Caf\u00e9", "e\u0301a", " ", "  ", "\n", "\t ", "it's", "12,5", "...", "<|endoftext|>", "\u4e2d\u6587", "\u00a0"]
+    texts = ["".join(r.choice(parts) + r.choice(["", " ", " "]) for _ in range(r.randint(0, 300))) for _ in range(60)]
+    texts += ["", "x" * 5000, " " * 5000]
+    definition = read_definition(path)
+    encoder, counter = Encoder(definition), TokenCounter(definition, piece=40)
+    assert counter.counts(texts) == [len(encoder.whole(t)) // 4 for t in texts]
+    assert all("".join(counter.pieces(t)) == t for t in texts)
+    assert max(len(list(counter.pieces(t))) for t in texts) > 10
+
+
 def test_packing_places_every_token_once(docs, pairs):
     encoder = Encoder(read_definition(BYTES))
     rows = pack_documents(docs, BYTES, capacity=256, group_pieces=40).collect()
