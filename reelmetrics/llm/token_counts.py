@@ -65,7 +65,10 @@ class TokenCounter:
         return totals
 
 
-counter = lru_cache(maxsize=1)(TokenCounter)  # one for each worker process
+@lru_cache(maxsize=1)
+def counter(definition: str) -> TokenCounter:
+    """One counter per worker process."""
+    return TokenCounter(definition)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
