@@ -31,46 +31,57 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         batch.column(batch.schema.get_field_index("text")).to_pylist()) < TOXIC_FROM).tolist())
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """`name`, with underscores behind it while `docs` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row, that with the least id, of each class of near copies (five-word shingles,
     similarity 0.8). Rows may repeat or share an id; a null id comes after all others. Texts
     without words stay."""
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    classes = (linked_documents(keyed, 5, 80, "row_key").where("n_shingles > 0")
-               .groupBy(F.col("doc_id").alias("row_key"))
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    classes = (linked_documents(keyed, 5, 80, key).where("n_shingles > 0")
+               .groupBy(F.col("doc_id").alias(key))
                .agg(F.min("component_id").alias("class"), F.count("*").alias("rows")))
-    rows = stored(classes.join(keyed.select("row_key", "doc_id").distinct(), "row_key"), "near-copies")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "rows")
+    rows = stored(classes.join(keyed.select(key, "doc_id").distinct(), key), "near-copies")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key, "rows")
     first = stored(rows.groupBy("class").agg(F.min(order).alias("first"))
-                   .select("first.row_key", "first.rows"), "first-copies")
-    repeated = first.where("rows > 1").select("row_key")
-    others = rows.join(first.where("rows = 1"), "row_key", "left_anti").select("row_key")
-    single = keyed.join(others, "row_key", "left_anti")
-    return single.unionByName(having_key(keyed, repeated, "row_key").dropDuplicates(["row_key"])
+                   .select(f"first.{key}", "first.rows"), "first-copies")
+    repeated = first.where("rows > 1").select(key)
+    others = rows.join(first.where("rows = 1"), key, "left_anti").select(key)
+    single = keyed.join(others, key, "left_anti")
+    return single.unionByName(having_key(keyed, repeated, key).dropDuplicates([key])
                               ).select(docs.columns)
 
 
-def with_cut_texts(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """`docs` with the texts in `changed` (doc_id, which is the text_key of `docs`, and kept_text)
-    in place of their own. Rows of which only white space remains go."""
-    changed = stored(changed.withColumnRenamed("doc_id", "text_key"), "cut-texts")
-    same = docs.join(changed.select("text_key"), "text_key", "left_anti")
+def with_cut_texts(docs: DataFrame, key: str, changed: DataFrame) -> DataFrame:
+    """`docs` with the texts in `changed` (doc_id, which is the column `key` of `docs`, and kept_text)
+    in place of their own, and without `key`. Rows of which only white space remains go."""
+    kept = free_name(docs, "kept_text")
+    changed = stored(changed.select(F.col("doc_id").alias(key), F.col("kept_text").alias(kept)), "cut-texts")
+    same = docs.join(changed.select(key), key, "left_anti")
     # Nothing remains of repeated texts, so the others have one row each.
-    left = changed.where(F.trim(F.translate("kept_text", "\t\r\n", "   ")) != "")
-    cut = (docs.drop("text", "n_chars").join(left, "text_key").withColumnRenamed("kept_text", "text")
+    left = changed.where(F.trim(F.translate(kept, "\t\r\n", "   ")) != "")
+    cut = (docs.drop("text", "n_chars").join(left, key).withColumnRenamed(kept, "text")
            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)))
-    return same.drop("text_key").unionByName(cut.drop("text_key"))
+    return same.drop(key).unionByName(cut.drop(key))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of over 50 words that occur more than once, and then without
     the 400-byte strings that do, as texts with long words or none have; n_chars follows the text.
     A document of which only white space remains goes, and so do all copies of a repeated text."""
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    docs = stored(with_cut_texts(keyed, remove_passages(keyed, 51, "text_key")), "cut-passages")
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    return with_cut_texts(keyed, remove_repeated(keyed, id_col="text_key").where(
-        "kept_text is not null").select("doc_id", "kept_text")).select(docs.columns)
+    columns, key = docs.columns, free_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    docs = stored(with_cut_texts(keyed, key, remove_passages(keyed, 51, key)), "cut-passages")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    return with_cut_texts(keyed, key, remove_repeated(keyed, id_col=key).where(
+        "kept_text is not null").select("doc_id", "kept_text")).select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
