@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_strings, drop_near_copies
 from reelmetrics.llm.repeated_passages import remove_passages
@@ -46,6 +47,18 @@ def test_cut_texts_find_their_rows_without_unique_ids(spark, table):
     assert all(r.n_chars == len(r.text) for r in kept)
 
 
+def test_further_columns_keep_their_values_whatever_their_names(spark, table):
+    shared = prose(9, 90)
+    docs = table([(i, f"{prose(30 + i, 60)}\n{shared}") for i in range(3)] + [(3, prose(40, 60))])
+    for name in ("row_key", "text_key", "kept_text", "class", "rows"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    for stage in (drop_near_copies, cut_repeated_strings):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted((r.doc_id, r.row_key, r.text_key, r.kept_text, r["class"], r.rows) for r in kept.collect()) == [
+            (i, f"row_key{i}", f"text_key{i}", f"kept_text{i}", f"class{i}", f"rows{i}") for i in range(4)]
+
+
 def test_passages_of_over_fifty_words_are_cut(spark, table):
     own = [prose(i, 60) for i in range(20, 26)]
     long, short = prose(77, 51), prose(78, 50)
