@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmetrics.llm.common import by_bytes, id_and_text, stored
+from reelmetrics.llm.common import by_bytes, id_and_text, not_broadcast, stored
 
 _LETTERS = re.compile("[a-zÀ-ÿ]+")
 SHORTEST_GRAM, LONGEST_GRAM = 2, 5
@@ -77,7 +77,7 @@ def _telling_grams(words: DataFrame, frequent: int) -> DataFrame:
     counts = grams.groupBy("gram").agg(F.count("*").alias("seen"))
     size = F.char_length("gram")
     turn = F.when(F.col("seen") <= frequent, size).otherwise(2 * LONGEST_GRAM + 1 - size)
-    listed = grams.join(counts, "gram").groupBy("word").agg(F.sort_array(F.collect_list(
+    listed = grams.join(not_broadcast(counts), "gram").groupBy("word").agg(F.sort_array(F.collect_list(
         F.struct("place", turn.alias("turn"), "seen", "gram"))).alias("grams"))
     one = listed.select("word", F.filter("grams", lambda g, i: (i == 0) | (
         g["place"] != F.col("grams")[F.greatest(i - 1, F.lit(0))]["place"])).alias("grams"))
@@ -96,7 +96,7 @@ def near_words(words: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     grams = stored(_telling_grams(words, frequent), "telling-grams")
     x, y = grams.alias("x"), grams.alias("y")
     sizes = F.abs(F.char_length("x.word") - F.char_length("y.word")) <= 1
-    pairs = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.word") < F.col("y.word")) & sizes
+    pairs = (x.join(not_broadcast(y), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.word") < F.col("y.word")) & sizes
                     & (F.levenshtein("x.word", "y.word", 1) == 1))
              .select(F.col("x.word").alias("word"), F.col("y.word").alias("near")).distinct())
     pairs = stored(pairs, "near-words")
@@ -109,7 +109,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         ahead = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = stored(steps.join(ahead, "root", "left").select(
+        steps = stored(steps.join(not_broadcast(ahead), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if steps.where("moved").isEmpty():
             return steps.select("word", "root")
@@ -133,14 +133,14 @@ def spelling_variants(docs: DataFrame, min_letters: int = 6, min_count: int = 5,
         raise ValueError("times must be 2 or more")
     counts = word_counts(id_and_text(docs, text_col, text_col))
     words = stored(counts.where((F.char_length("word") >= min_letters) & (F.col("n") >= min_count)), "words")
-    near = near_words(words.select("word"), frequent).join(
-        words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = near_words(words.select("word"), frequent).join(not_broadcast(
+        words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))), "near")
     best = F.min(F.struct((-F.col("near_n")).alias("minus"), "near"))
     usual = near.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     enough = -F.col("best.minus") >= times * F.col("n")
-    found = stored(words.join(usual, "word", "left").select(
+    found = stored(words.join(not_broadcast(usual), "word", "left").select(
         "word", F.when(enough, F.col("best.near")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(enough, -F.col("best.minus")).alias("form_n")), "forms")
-    return found.join(_roots(found.where("form is not null")), "word", "left").select(
+    return found.join(not_broadcast(_roots(found.where("form is not null"))), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -65,6 +65,23 @@ def test_only_ascii_letters_are_lowered():
     assert S.letter_runs(S.lowered("ÀB×c d1E ß_ñÑ Ωx")) == ["Àb×c", "d", "e", "ß", "ñÑ", "x"]
 
 
+def test_no_table_of_words_is_broadcast(spark, monkeypatch):
+    # Small tables, which Spark would broadcast if it could choose.
+    plans, stored = [], S.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(S, "stored", noted)
+    docs = spark.createDataFrame([("editing " * 30 + "editng " * 5,)], "text string")
+    found = S.spelling_variants(docs)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert {r.word: r.root for r in found.collect()} == {"editing": "editing", "editng": "editing"}
+    assert sum("SortMergeJoin" in p for p in plans) >= 5
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_no_words(spark):
     assert S.spelling_variants(spark.createDataFrame([], "text string")).collect() == []
     with pytest.raises(ValueError):
