@@ -70,6 +70,19 @@ def test_catalog_items_and_identity(spark):
     assert ids[(3, 1)] == (5, "unknown", True)
 
 
+def test_no_task_gets_the_whole_catalog_of_a_date(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if Spark could not tell that there are few run dates
+    try:
+        items = I.read_catalog_items(catalog(spark))
+        plan = items._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert items.count() == 7
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_page_health_and_stats_parsing(spark):
     health = {r.page_number: r for r in I.catalog_page_health(catalog(spark)).collect()}
     assert (health[2].attempts, health[2].failed_attempts, health[2].items) == (2, 1, 2)
