@@ -16,6 +16,14 @@ from reelmetrics.functions.dates import timestamp_literal
 from reelmetrics.schemas import DIM_MEDIA_COLUMNS, FACT_ENGAGEMENT_COLUMNS
 
 
+# The envelope columns that each table is made from.
+DIM_MEDIA_SOURCES = ["media_id", "name", "hashed_id", "description", "created", "updated", "duration", "media_type",
+                     "status", "archived", "project_id", "project_name", "execution_date"]
+FACT_ENGAGEMENT_SOURCES = ["media_id", "name", "load_count", "play_count", "play_rate", "hours_watched",
+                           "engagement", "visitors", "execution_date"]
+CURATED_SOURCES = list(dict.fromkeys(DIM_MEDIA_SOURCES + FACT_ENGAGEMENT_SOURCES))
+
+
 def _ts(load_ts: dt.datetime | str | Column) -> Column:
     return load_ts if isinstance(load_ts, Column) else timestamp_literal(load_ts)
 

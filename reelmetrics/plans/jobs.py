@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelmetrics import tables
 from reelmetrics.functions.dates import day_after, utc_now, validate_run_date
 from reelmetrics.operators import reports as R
-from reelmetrics.operators.curate import (project_dim_media, project_fact_engagement,
-                                          write_dim_media, write_fact_engagement)
+from reelmetrics.operators.curate import (DIM_MEDIA_SOURCES, FACT_ENGAGEMENT_SOURCES, project_dim_media,
+                                          project_fact_engagement, write_dim_media, write_fact_engagement)
 from reelmetrics.operators.dedup import latest_raw_per_key
 from reelmetrics.plans import ingest as ING
 from reelmetrics.plans.context import default_load_ts, latest_valid_date, raw_listing, run_dates_desc
@@ -57,9 +57,10 @@ def curate(spark: SparkSession, listing: DataFrame, run_date: str, load_ts, dim_
     """
     validate_run_date(run_date)
     with temporary_workspace(spark, "typed-documents") as work:
-        typed = stored_at(RZ.typed_documents(listing, run_date), work)
-        counts = typed.agg(F.count_if(F.col("reason").isNull()).alias("valid"),
-                           F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
+        typed = stored_at(RZ.typed_as_listed(listing, run_date), work)
+        counts = RZ.each_document_once(typed.select(*RZ.DOCUMENT_KEY, "reason")).agg(
+            F.count_if(F.col("reason").isNull()).alias("valid"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
         require_rows(counts.valid)
         if quarantine_path:
             replace_dates(RZ.rejected_rows(typed), quarantine_path, [run_date])
@@ -76,11 +77,13 @@ def stored_at(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_both(valid: DataFrame, load_ts, dim_path: str, fact_path: str) -> tuple[int, int]:
-    """Write the newest envelope of each date and media to both tables; returns their rows."""
-    latest = latest_raw_per_key(valid)
+    """Write the newest envelope of each date and media to both tables; returns their rows. `valid`
+    is read for each table, so it should be stored."""
+    dim = project_dim_media(latest_raw_per_key(valid, DIM_MEDIA_SOURCES), load_ts)
+    fact = project_fact_engagement(latest_raw_per_key(valid, FACT_ENGAGEMENT_SOURCES), load_ts)
     n, seen = F.count(F.lit(1)).alias("rows"), (Observation("dim"), Observation("fact"))
-    write_dim_media(project_dim_media(latest, load_ts).observe(seen[0], n), dim_path)
-    write_fact_engagement(project_fact_engagement(latest, load_ts).observe(seen[1], n), fact_path)
+    write_dim_media(dim.observe(seen[0], n), dim_path)
+    write_fact_engagement(fact.observe(seen[1], n), fact_path)
     return seen[0].get["rows"], seen[1].get["rows"]
 
 
@@ -90,11 +93,12 @@ def curate_backfill(spark: SparkSession, listing: DataFrame, load_ts, dim_path:
     per table); returns per-date row counts. Dates holding only rejected documents are skipped
     without stopping the others."""
     with temporary_workspace(spark, "typed-documents") as work:
-        typed = stored_at(RZ.typed_documents(listing), work)
+        typed = stored_at(RZ.typed_as_listed(listing), work)
         valid = F.col("reason").isNull()
-        counts = typed.groupBy("execution_date").agg(
-            F.count_distinct(F.when(valid, F.col("media_id"))).alias("rows"),
-            F.count_if(~valid).cast("bigint").alias("rejected")).collect()  # one row per run date
+        media, document = F.when(valid, F.col("media_id")), F.when(~valid, F.struct(*RZ.DOCUMENT_KEY))
+        counts = typed.select("execution_date", media.alias("media"), document.alias("document")).distinct().groupBy(
+            "execution_date").agg(F.count("media").alias("rows"), F.count("document").alias("rejected")
+                                  ).collect()  # one row per run date
         curated = [r for r in counts if r.rows]
         if quarantine_path:
             replace_dates(RZ.rejected_rows(typed), quarantine_path,

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.dates import timestamp_literal
-from reelmetrics.operators.curate import project_dim_media, project_fact_engagement
+from reelmetrics.operators.curate import (CURATED_SOURCES, project_dim_media, project_fact_engagement,
+                                          write_dim_media, write_fact_engagement)
 from reelmetrics.operators.dedup import latest_raw_per_key
 from reelmetrics.plans import jobs
 from reelmetrics.plans.context import default_load_ts, latest_valid_date, raw_listing
@@ -62,15 +63,16 @@ def curate_late(spark: SparkSession, listing: DataFrame, since: dt.datetime | st
         return spark.createDataFrame([], CHANGES)
     dates = sorted(late)
     with temporary_workspace(spark, "late-documents") as work:
-        typed = jobs.stored_at(RZ.typed_documents(RZ.restrict_to_dates(listing, dates)), work)
-        latest = latest_raw_per_key(RZ.valid_rows(typed))
+        typed = jobs.stored_at(RZ.typed_as_listed(RZ.restrict_to_dates(listing, dates)), f"{work}/typed")
+        latest = jobs.stored_at(latest_raw_per_key(RZ.valid_rows(typed), CURATED_SOURCES), f"{work}/latest")
         stored = [t.where(F.col("execution_date").isin(dates)) for t in (
             jobs.read_dim_media(spark, dim_path), jobs.read_fact_engagement(spark, fact_path))]
         changes = table_changes(tuple(stored), (
             project_dim_media(latest, load_ts), project_fact_engagement(latest, load_ts))).collect()
         # Objects are only added, so no date loses its last rejected document.
         jobs.replace_dates(RZ.rejected_rows(typed), quarantine_path, [])
-        jobs.write_both(RZ.valid_rows(typed), load_ts, dim_path, fact_path)
+        write_dim_media(project_dim_media(latest, load_ts), dim_path)
+        write_fact_engagement(project_fact_engagement(latest, load_ts), fact_path)
     return spark.createDataFrame([(r.execution_date, late[r.execution_date], *r[1:]) for r in changes], CHANGES)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import document_object, envelope, lines_object, listing
 from reelmetrics.operators.curate import project_dim_media, project_fact_engagement
+from reelmetrics.operators.dedup import latest_raw_per_key
 from reelmetrics.plans import extended, jobs, late, publish
 from reelmetrics.plans.context import latest_envelopes
 from reelmetrics.schemas import DIM_MEDIA_COLUMNS
@@ -158,3 +159,28 @@ def test_readers_see_both_tables_of_one_version(spark, scratch):
 def test_fact_of_changed_media_has_the_newest_values(zone):
     fact = project_fact_engagement(latest_envelopes(zone, A), SINCE)
     assert {(r.media_id, r.plays) for r in fact.collect()} == {(1, 11), (2, 20), (3, None)}
+
+
+def test_typed_documents_are_not_shuffled_before_they_are_stored(spark, zone):
+    twice = zone.unionByName(zone)
+    typed = RZ.typed_as_listed(twice)
+    assert "hashpartitioning" not in plan(typed)
+    once = RZ.typed_documents(twice)
+    assert typed.count() == 2 * RZ.typed_as_listed(zone).count() >= 2 * once.count()
+    assert sorted(map(str, RZ.rejected_rows(typed).collect())) == sorted(map(str, RZ.rejected_rows(once).collect()))
+
+
+def test_only_the_named_columns_of_winners_are_shuffled(spark, zone):
+    valid = RZ.valid_rows(RZ.typed_as_listed(zone))
+    names = latest_raw_per_key(valid, ["name"])
+    assert names.columns == ["execution_date", "media_id", "name"]
+    assert "description" in plan(latest_raw_per_key(valid)) and "description" not in plan(names)
+    every = latest_raw_per_key(valid).select(*names.columns)
+    assert sorted(map(str, names.collect())) == sorted(map(str, every.collect()))
+
+
+def test_objects_listed_once_are_read_without_a_shuffle(spark, zone):
+    once = zone.dropDuplicates(["object_key"]).localCheckpoint()
+    rows = RZ.read_raw_zone(once, listed_once=True)
+    assert "hashpartitioning" not in plan(rows)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, RZ.read_raw_zone(zone).collect()))
