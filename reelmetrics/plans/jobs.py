@@ -140,10 +140,9 @@ def compact_raw_zone(listing: DataFrame, out_root: str, quarantine_path: str | N
     if quarantine_path:
         RZ.write_by_date(RZ.quarantine(listing), quarantine_path)
     valid = parsed.where(F.col("reason").isNull())
-    winners = latest_raw_per_key(valid.select("doc", *RZ.envelope_columns(F.col("js")),
-                                              "execution_date", "object_key", "line_number",
-                                              "last_modified"))
-    (winners.select("execution_date", RZ.one_line(F.col("doc")).alias("value"))
+    winners = latest_raw_per_key(valid.select(RZ.one_line(F.col("doc")).alias("value"), *RZ.envelope_columns(
+        F.col("js")), "execution_date", "object_key", "line_number", "last_modified"), ["value"])
+    (winners.select("execution_date", "value")
      .hint("rebalance", "execution_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", RZ.MAX_ENVELOPES_PER_OBJECT)
      .partitionBy("execution_date").text(out_root))
@@ -186,7 +185,7 @@ def raw_zone_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     listing = raw_listing(spark, base_dir)
     root = new_workspace(spark, "compaction")
     compact_raw_zone(listing, f"{root}/raw", f"{root}/quarantine")
-    back = RZ.read_raw_zone(RZ.list_raw_zone_files(spark, f"{root}/raw"))
+    back = RZ.read_raw_zone(RZ.list_raw_zone_files(spark, f"{root}/raw"), listed_once=True)
     return back.select(*[c for c in RAW_ZONE_COLUMNS
                          if c not in ("object_key", "line_number", "last_modified")])
 
