@@ -29,7 +29,7 @@ def newest_commit(spark: SparkSession, root: str) -> tuple[int, str | None]:
 
 def publish(spark: SparkSession, root: str, valid: DataFrame, load_ts, rejected: DataFrame | None = None) -> int:
     """Write both tables of the next version from valid envelopes and switch readers to it; returns
-    its number. A run that breaks off leaves the published version as it is, and the next run starts
+    its number. Both inputs are read more than once, so they should be stored. A run that breaks off leaves the published version as it is, and the next run starts
     in a new folder."""
     version = newest_commit(spark, root)[0] + 1
     folder = f"version={version}-{uuid.uuid4().hex[:8]}"
