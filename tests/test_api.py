@@ -92,3 +92,13 @@ def test_the_catalog_is_a_data_source_with_a_partition_for_each_page(spark):
     assert pages.rdd.getNumPartitions() == 3
     got = sorted((r.page_number, r.http_status) for r in pages.collect())
     assert got == [(1, 200), (2, 200), (2, 429), (3, 200)]
+
+
+def test_a_long_catalog_shares_tasks():
+    def parts(last):
+        reader = api._CatalogReader({"runDate": "2024-03-08", "pages": ",".join(map(str, range(1, last + 1)))}, None)
+        return [p.value for p in reader.partitions()]
+
+    assert [len(p) for p in parts(30)] == [1] * 30
+    long = parts(30_001)
+    assert len(long) <= api.MOST_PAGE_TASKS and sum(long, []) == list(range(1, 30_002))
