@@ -7,12 +7,13 @@ columns of the documents table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics import tables
-from reelmetrics.llm.common import having_key, keep_rows, stored
+from reelmetrics.llm.common import having_key, keep_rows, stored, stored_alone
 from reelmetrics.llm.decontamination import without_items
 from reelmetrics.llm.jaccard_join import linked_documents
 from reelmetrics.llm.packing import pack_documents
@@ -45,10 +46,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     without words stay."""
     key = free_name(docs, "row_key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    classes = (linked_documents(keyed, 5, 80, key).where("n_shingles > 0")
-               .groupBy(F.col("doc_id").alias(key))
-               .agg(F.min("component_id").alias("class"), F.count("*").alias("rows")))
-    rows = stored(classes.join(keyed.select(key, "doc_id").distinct(), key), "near-copies")
+
+    def members() -> DataFrame:
+        classes = (linked_documents(keyed, 5, 80, key).where("n_shingles > 0")
+                   .groupBy(F.col("doc_id").alias(key))
+                   .agg(F.min("component_id").alias("class"), F.count("*").alias("rows")))
+        return classes.join(keyed.select(key, "doc_id").distinct(), key)
+
+    rows = stored_alone(members, "near-copies")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key, "rows")
     first = stored(rows.groupBy("class").agg(F.min(order).alias("first"))
                    .select(f"first.{key}", "first.rows"), "first-copies")
@@ -59,11 +64,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
                               ).select(docs.columns)
 
 
-def with_cut_texts(docs: DataFrame, key: str, changed: DataFrame) -> DataFrame:
-    """`docs` with the texts in `changed` (doc_id, which is the column `key` of `docs`, and kept_text)
-    in place of their own, and without `key`. Rows of which only white space remains go."""
+def with_cut_texts(docs: DataFrame, key: str, change: Callable[[], DataFrame]) -> DataFrame:
+    """`docs` with the texts that `change` returns (doc_id, which is the column `key` of `docs`, and
+    kept_text) in place of their own, and without `key`. Rows of which only white space remains go."""
     kept = free_name(docs, "kept_text")
-    changed = stored(changed.select(F.col("doc_id").alias(key), F.col("kept_text").alias(kept)), "cut-texts")
+    changed = stored_alone(lambda: change().select(F.col("doc_id").alias(key), F.col("kept_text").alias(kept)),
+                           "cut-texts")
     same = docs.join(changed.select(key), key, "left_anti")
     # Nothing remains of repeated texts, so the others have one row each.
     left = changed.where(F.trim(F.translate(kept, "\t\r\n", "   ")) != "")
@@ -78,10 +84,10 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document of which only white space remains goes, and so do all copies of a repeated text."""
     columns, key = docs.columns, free_name(docs, "text_key")
     keyed = docs.withColumn(key, F.xxhash64("text"))
-    docs = stored(with_cut_texts(keyed, key, remove_passages(keyed, 51, key)), "cut-passages")
-    keyed = docs.withColumn(key, F.xxhash64("text"))
-    return with_cut_texts(keyed, key, remove_repeated(keyed, id_col=key).where(
-        "kept_text is not null").select("doc_id", "kept_text")).select(columns)
+    docs = stored_alone(lambda: with_cut_texts(keyed, key, lambda: remove_passages(keyed, 51, key)), "cut-passages")
+    left = docs.withColumn(key, F.xxhash64("text"))
+    return with_cut_texts(left, key, lambda: remove_repeated(left, id_col=key).where(
+        "kept_text is not null")).select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

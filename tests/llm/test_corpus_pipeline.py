@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import os
 import random
 from collections import Counter
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_strings, drop_near_copies
 from reelmetrics.llm.repeated_passages import remove_passages
+from reelmetrics.session import checkpoint_root
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars int"
 
@@ -59,6 +61,18 @@ def test_further_columns_keep_their_values_whatever_their_names(spark, table):
             (i, f"row_key{i}", f"text_key{i}", f"kept_text{i}", f"class{i}", f"rows{i}") for i in range(4)]
 
 
+def test_stages_leave_only_the_tables_that_their_result_reads(spark, table):
+    work = f"{checkpoint_root(spark).removeprefix('file:')}/reelmetrics"
+    shared = prose(9, 90)
+    docs = table([(i, f"{prose(50 + i, 60)}\n{shared}") for i in range(4)])
+    os.makedirs(work, exist_ok=True)
+    for stage in (drop_near_copies, cut_repeated_strings):
+        before = set(os.listdir(work))
+        kept = stage(spark, docs, "")
+        assert len(set(os.listdir(work)) - before) == 2
+        assert kept.count() == 4
+
+
 def test_passages_of_over_fifty_words_are_cut(spark, table):
     own = [prose(i, 60) for i in range(20, 26)]
     long, short = prose(77, 51), prose(78, 50)
