@@ -83,6 +83,13 @@ def test_no_task_gets_the_whole_catalog_of_a_date(spark):
         spark.conf.set(limit, before)
 
 
+def test_catalog_pages_move_as_text_only(spark, monkeypatch):
+    moved, choose = [], I.keep_first
+    monkeypatch.setattr(I, "keep_first", lambda df, *rest: moved.append(dict(df.dtypes)) or choose(df, *rest))
+    assert I.read_catalog_items(catalog(spark)).count() > 0
+    assert len(moved) == 1 and "body" in moved[0] and "variant" not in moved[0].values()
+
+
 def test_page_health_and_stats_parsing(spark):
     health = {r.page_number: r for r in I.catalog_page_health(catalog(spark)).collect()}
     assert (health[2].attempts, health[2].failed_attempts, health[2].items) == (2, 1, 2)
