@@ -42,6 +42,7 @@ def catalog_plans(spark, monkeypatch):
     ING.orphan_stats_requests,
     ING.ingest_all_captured_dates,
     ING.ingest_daily_run,
+    ING.ingest_run_status,
 ])
 def test_no_task_of_a_job_gets_the_whole_catalog_of_a_date(spark, base, catalog_plans, job):
     assert job(spark, base).count() > 0
