@@ -5,6 +5,7 @@ import pytest
 from builders import document_object, envelope, listing
 from reelmetrics.operators import ingest as I
 from reelmetrics.plans import ingest as ING
+from reelmetrics.plans import jobs
 from test_ingest import catalog, stats
 
 
@@ -43,6 +44,7 @@ def catalog_plans(spark, monkeypatch):
     ING.ingest_all_captured_dates,
     ING.ingest_daily_run,
     ING.ingest_run_status,
+    jobs.daily_refresh,
 ])
 def test_no_task_of_a_job_gets_the_whole_catalog_of_a_date(spark, base, catalog_plans, job):
     assert job(spark, base).count() > 0
