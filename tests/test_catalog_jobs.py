@@ -5,7 +5,7 @@ import pytest
 from builders import document_object, envelope, listing
 from reelmetrics.operators import ingest as I
 from reelmetrics.plans import ingest as ING
-from reelmetrics.plans import jobs
+from reelmetrics.plans import jobs, stored_reports
 from test_ingest import catalog, stats
 
 
@@ -49,3 +49,12 @@ def catalog_plans(spark, monkeypatch):
 def test_no_task_of_a_job_gets_the_whole_catalog_of_a_date(spark, base, catalog_plans, job):
     assert job(spark, base).count() > 0
     assert catalog_plans and not any("SortMergeJoin" in p for p in catalog_plans)
+
+
+def test_catching_up_stores_documents_without_moving_them(spark, base, monkeypatch):
+    stored, store = [], jobs.stored_at
+    monkeypatch.setattr(jobs, "stored_at", lambda df, path: stored.append(plan(df)) or store(df, path))
+    rows = {r.execution_date: (r.ingested, r.total_videos)
+            for r in stored_reports.catch_up_refresh(spark, base).collect()}
+    assert rows == {"2024-03-07": (False, 1), "2024-03-08": (True, 5)}
+    assert len(stored) == 1 and "hashpartitioning" not in stored[0]
